@@ -90,3 +90,32 @@ COOLDOWN_HOURS = 48
 # Directories (stores, vendors, countries) are broadcast only when their row
 # count is proven below this bound; above it the join shuffles.
 DIRECTORY_BROADCAST_MAX_ROWS = 200_000
+
+# Alert routing.  Role addresses are deployment settings; these invented
+# example.com addresses stand in for them.  The owner receives any alert whose
+# first recipient is unknown and is always the last copy.
+ROUTING_OWNER = "monitoring-owner@example.com"
+ROUTING_COUNTRY_LEADS = {
+    "ae": "lead-ae@example.com",
+    "sa": "lead-sa@example.com",
+    "eg": "lead-eg@example.com",
+    "bh": "lead-bh@example.com",
+}
+ROUTING_SENIOR_ESCALATION = "senior-escalation@example.com"
+ROUTING_COMMERCIAL = "commercial@example.com"
+ROUTING_ATTENDANCE_ESCALATION = "attendance-escalation@example.com"
+# Monitors whose tier-3 alerts also copy the commercial team.
+COMMERCIAL_MONITORS = ("skips", "defects", "fefo", "missing_inventory")
+
+# Primary view of each monitor on the status tiles; unlisted monitors use their unnamed view.
+PRIMARY_VIEWS = {"attendance": "overall_today", "pick_rate": "store_today", "putaway_rate": "store_today", "skips": "store"}
+# The monitors a sweep runs, as shown on the status tiles.
+MONITOR_NAMES = (
+    "attendance", "pick_rate", "putaway_rate", "skips", "defects", "fefo", "adjustments",
+    "putaway_delay", "missing_inventory", "stocktake", "audit",
+)
+# Tier-3 metric cut per monitor, for ranking top drivers.
+CRITICAL_CUTS = {
+    "attendance": 8.0, "skips": 0.20, "defects": 0.80, "fefo": 1.00, "adjustments": 0.50,
+    "putaway_delay": 50.0, "missing_inventory": 0.30, "stocktake": 50.0,
+}

@@ -240,3 +240,131 @@ def tier3_calendar(ledger: DataFrame, end: dt.date = config.DEFAULT_REPORT_DAY,
     return calendar.join(counts, ["agent", "day"], "left").select(
         "agent", "day", F.coalesce(F.col("tier3_alerts"), F.lit(0)).cast("long").alias("tier3_alerts")
     )
+
+
+# ---------------------------------------------------------------- user actions and status
+
+
+def alert_status(ledger: DataFrame, actions: DataFrame) -> DataFrame:
+    """Current status of every logged alert: the latest user action, else ``breach``.
+
+    Actions carry the alert id.  Only the first draft of an alert counts (a
+    second draft is refused); send and dismiss may follow in any order, and
+    the newest valid action sets the status.
+    """
+    acts = actions.where(F.col("alert_id").isNotNull() & F.col("action_type").isin("draft", "sent", "dismissed"))
+    drafts = (
+        acts.where(F.col("action_type") == "draft")
+        .groupBy("alert_id")
+        .agg(F.min(F.struct("created_at", "id", "draft_id")).alias("d"))
+        .select("alert_id", F.col("d.id").alias("draft_action"), F.col("d.draft_id").alias("first_draft_id"))
+    )
+    valid = acts.join(drafts, "alert_id", "left").where(
+        (F.col("action_type") != "draft") | (F.col("id") == F.col("draft_action"))
+    )
+    latest = valid.groupBy("alert_id").agg(
+        F.max_by(F.struct("action_type", "created_at"), F.struct("created_at", "id")).alias("a"),
+        F.first("first_draft_id", ignorenulls=True).alias("first_draft_id"),
+    )
+    joined = ledger.join(latest, ledger["id"] == latest["alert_id"], "left")
+    return joined.select(
+        "id", "agent", "sub_tab", "ds_code", "row_key", "tier", "drafted_at",
+        F.coalesce(F.col("a.action_type"), F.lit("breach")).alias("status"),
+        F.coalesce(F.col("first_draft_id"), F.col("draft_id")).alias("draft_id"),
+        F.col("a.created_at").alias("status_at"),
+    )
+
+
+def action_history(actions: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` newest user actions per monitor and alert key, newest first (``rank`` 1)."""
+    w = Window.partitionBy("agent", "row_key").orderBy(F.col("created_at").desc(), F.col("id").desc())
+    return (
+        actions.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= n)
+        .select("agent", "row_key", F.col("rank").cast("int").alias("rank"), "id", "action_type", "alert_id", "draft_id", "created_at")
+    )
+
+
+def monitor_tier_counts(
+    ledger: DataFrame, registry: DataFrame, last_runs: DataFrame | None, now: dt.datetime, hours: float = 48
+) -> DataFrame:
+    """Per monitor of ``registry``: alerts of the window on its primary view by tier and in total, last run and state.
+
+    The primary view is the monitor's entry in ``config.PRIMARY_VIEWS``, else
+    its unnamed view.  Without alerts the tier counts are NULL, the total is 0
+    and the state is ``idle``.
+    """
+    pairs = []
+    for agent, view in config.PRIMARY_VIEWS.items():
+        pairs += [F.lit(agent), F.lit(view)]
+    primary = F.element_at(F.create_map(*pairs), F.col("agent"))
+    on_primary = F.when(primary.isNull(), F.col("sub_tab").isNull()).otherwise(F.col("sub_tab") == primary)
+    counts = (
+        ledger.where(in_window(F.col("drafted_at"), now, hours) & F.coalesce(on_primary, F.lit(False)))
+        .groupBy("agent")
+        .agg(
+            *[F.count_if(F.col("tier") == k).alias(f"tier{k}") for k in (1, 2, 3)],
+            F.count(F.lit(1)).alias("total"),
+            F.max("tier").alias("max_tier"),
+        )
+    )
+    out = registry.join(counts, "agent", "left")
+    if last_runs is not None:
+        out = out.join(
+            last_runs.select("agent", F.col("started_at").alias("last_run_at"), F.col("error_message").alias("last_error")),
+            "agent",
+            "left",
+        )
+    else:
+        out = out.withColumn("last_run_at", F.lit(None).cast("timestamp")).withColumn("last_error", F.lit(None).cast("string"))
+    return out.select(
+        "agent",
+        *[F.col(f"tier{k}").cast("long").alias(f"tier{k}") for k in (1, 2, 3)],
+        F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
+        "max_tier",
+        F.when(F.col("max_tier").isNull(), F.lit("idle")).otherwise(F.concat(F.lit("tier "), F.col("max_tier"))).alias("state"),
+        "last_run_at",
+        "last_error",
+    )
+
+
+def top_driver_tiers(ledger: DataFrame, n: int = 3, share_min: float = 10.0) -> DataFrame:
+    """Per monitor and UTC log day: stores ranked by their share of the day's metric total.
+
+    Tier 3 when a store is among the top ``n`` by share with ``share_min``
+    percent or more *and* over the monitor's critical cut; tier 2 when one of
+    the two holds; tier 1 otherwise.  A store's value for the day is its
+    largest logged metric.
+    """
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("drafted_at").cast("timestamp_ntz")))
+    per_store = (
+        ledger.where(F.col("metric_value").isNotNull() & (F.col("metric_value") >= 0))
+        .withColumn("day", day)
+        .groupBy("agent", "day", "ds_code")
+        .agg(F.max("metric_value").alias("metric_value"))
+    )
+    totals = Window.partitionBy("agent", "day")
+    share = F.round(F.lit(100.0) * F.col("metric_value") / F.sum("metric_value").over(totals), 2)
+    ranked = per_store.withColumn("share_pct", share).withColumn(
+        "share_rank",
+        F.row_number().over(totals.orderBy(F.col("share_pct").desc_nulls_last(), F.col("ds_code").asc())),
+    )
+    pairs = []
+    for agent, cut in config.CRITICAL_CUTS.items():
+        pairs += [F.lit(agent), F.lit(float(cut))]
+    cut = F.element_at(F.create_map(*pairs), F.col("agent"))
+    top = (F.col("share_rank") <= n) & F.coalesce(F.col("share_pct") >= share_min, F.lit(False))
+    over = F.coalesce(F.col("metric_value") >= cut, F.lit(False))
+    tier = F.when(top & over, F.lit(3)).when(top | over, F.lit(2)).otherwise(F.lit(1))
+    return ranked.select(
+        "agent", "day", "ds_code", "metric_value", "share_pct", F.col("share_rank").cast("int").alias("share_rank"),
+        cut.alias("critical_cut"), tier.cast("int").alias("tier"),
+    )
+
+
+def latest_thresholds(history: DataFrame) -> DataFrame:
+    """The newest stored rolling cuts per monitor, country and volume bucket."""
+    cols = [c for c in history.columns if c not in ("agent", "country", "bucket")]
+    return history.groupBy("agent", "country", "bucket").agg(
+        F.max_by(F.struct(*cols), F.struct("computed_at", "day")).alias("t")
+    ).select("agent", "country", "bucket", "t.*")

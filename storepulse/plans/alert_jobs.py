@@ -39,3 +39,80 @@ def store_alert_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def tier3_calendar(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY) -> DataFrame:
     return al.tier3_calendar(Tables(spark, root).alert_ledger, end)
+
+
+def alert_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients and copies of every logged alert by its monitor's role policy."""
+    from storepulse.operators import notify
+    from storepulse.sources.directories import clean_store_directory
+
+    t = Tables(spark, root)
+    return notify.route_alerts(t.alert_ledger, clean_store_directory(t.stores)).select(
+        "id", "agent", "sub_tab", "ds_code", "tier", "country", "routing_role", "recipients", "copies"
+    )
+
+
+def alert_notification_outbox(spark: SparkSession, root: str, outbox_path: str | None = None) -> DataFrame:
+    """Draft a notification for every logged alert without a draft and write them to the outbox by log day.
+
+    Each day's partition of the outbox is replaced, so a rerun does not duplicate drafts.
+    """
+    from storepulse.operators import notify
+    from storepulse.sources.directories import clean_store_directory, warehouse_path
+
+    t = Tables(spark, root)
+    routed = notify.route_alerts(t.alert_ledger, clean_store_directory(t.stores))
+    drafts = al._cut_lineage(notify.notification_outbox(routed), spark)
+    path = outbox_path or warehouse_path(spark, "outbox")
+    drafts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return drafts
+
+
+def alert_detail(spark: SparkSession, root: str, monitor: str = "attendance", view: str | None = "overall_today") -> DataFrame:
+    from storepulse.operators import notify
+    from storepulse.sources.directories import clean_store_directory
+
+    t = Tables(spark, root)
+    return notify.alert_detail(t.alert_ledger, clean_store_directory(t.stores), monitor, view)
+
+
+def monitor_tier_counts(spark: SparkSession, root: str, now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
+    """Status tiles: per monitor, alerts of the last 48 hours on its primary view."""
+    registry = spark.createDataFrame([(m,) for m in config.MONITOR_NAMES], "agent string")
+    return al.monitor_tier_counts(Tables(spark, root).alert_ledger, registry, None, now)
+
+
+def top_driver_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return al.top_driver_tiers(Tables(spark, root).alert_ledger)
+
+
+def latest_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Newest rolling pick-rate cuts per country and bucket, from the cut history of every report day."""
+    from pyspark.sql import functions as F
+
+    from storepulse.plans import store_jobs
+
+    history = store_jobs.rolling_pick_cuts(spark, root).select(
+        F.lit("pick_rate").alias("agent"), "country", "bucket", "day", "n", "p10", "p20", "p50",
+        F.col("day").cast("timestamp").alias("computed_at"),
+    )
+    return al.latest_thresholds(history)
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import sweep
+
+    return sweep.run_summary(spark, root)
+
+
+def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run of each monitor over the run records of the last three nightly sweeps."""
+    from storepulse.plans import sweep
+
+    return sweep.latest_run(sweep.run_history(spark, root))
+
+
+def daily_monitor_sweep(spark: SparkSession, root: str) -> DataFrame:
+    from storepulse.plans import sweep
+
+    return sweep.daily_monitor_sweep(spark, root)
