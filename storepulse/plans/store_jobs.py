@@ -302,3 +302,29 @@ def audit_tiers(spark: SparkSession, root: str) -> DataFrame:
 def dist_audit_score(spark: SparkSession, root: str) -> DataFrame:
     return sm.newest_audit_day_scores(Tables(spark, root).audits)
 
+
+
+# ---------------------------------------------------------------- stock-count jobs
+
+
+def stocktake_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and day with five jobs or more: job and line completion and the adherence gap."""
+    from storepulse.operators import inventory as inv
+
+    return inv.stocktake_adherence(Tables(spark, root).stock_counts)
+
+
+def dist_stocktake_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration sample: the adherence gap of every store-day with five jobs or more."""
+    return stocktake_adherence(spark, root).select("country", "day", "ds_code", F.col("adherence_gap_pct").alias("value"))
+
+
+def daily_store_scorecard(spark: SparkSession, root: str, putaway: DataFrame | None = None) -> DataFrame:
+    """One row per store and day with attendance: staffing, picking, inbound, stock counts and defects side by side.
+
+    ``putaway`` (a putaway activity feed) fills the inbound columns; without it they are 0.
+    """
+    from storepulse.operators.scorecard import daily_store_scorecard as card
+
+    t = Tables(spark, root)
+    return card(t.attendance, t.stores, t.picking, t.stock_counts, t.complaints, putaway)
