@@ -20,6 +20,9 @@ from storepulse.operators import store_metrics as sm
 from storepulse.operators import tiering as tr
 from storepulse.sources.tables import Tables, country_list
 
+# An inclusive (first, last) range of days.
+DayWindow = tuple[dt.date, dt.date]
+
 
 # ---------------------------------------------------------------- sources
 
@@ -66,14 +69,14 @@ def store_directory_load(spark: SparkSession, root: str, target: str | None = No
 # ---------------------------------------------------------------- staffing
 
 
-def attendance_store(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def attendance_store(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return att.attendance_store(t.attendance, t.stores)
 
 
-def attendance_tiers(spark: SparkSession, root: str) -> DataFrame:
+def attendance_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
     """Absence gated and tiered per country, day and segment."""
-    rows = attendance_store(spark, root)
+    rows = attendance_store(spark, root, window)
     return tr.gate_and_tier(rows, tr.ATTENDANCE_RULE, ["country", "day", "segment"], ["ds_code"]).select(
         "country", "day", "segment", "ds_code", "absent_pct", "absent_count", "tier"
     )
@@ -87,8 +90,8 @@ def dist_attendance(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- picking
 
 
-def pick_rate_store(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def pick_rate_store(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return pk.pick_rate_store(t.picking, t.stores)
 
 
@@ -107,11 +110,22 @@ def rolling_pick_cuts(spark: SparkSession, root: str) -> DataFrame:
     return tr.rolling_pick_cuts(rates, country_list(t.stores))
 
 
-def peer_pick_tiers(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def peer_pick_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    """Store pick rates tiered against their bucket's rolling cuts; with ``window``, for those report days only.
+
+    The cuts of a report day look back seven days, so the feed is read from
+    seven days before the window's first day.
+    """
+    days = {}
+    read = None
+    if window is not None:
+        first, last = window
+        days = {"first_day": first, "last_day": last}
+        read = (first - dt.timedelta(days=7), last)
+    t = Tables(spark, root, read)
     rates = pk.pick_rate_store(t.picking, t.stores)
-    cuts = tr.rolling_pick_cuts(rates, country_list(t.stores))
-    return tr.peer_tiers(rates, cuts, qty="outbound_qty", seconds="outbound_time").select(
+    cuts = tr.rolling_pick_cuts(rates, country_list(t.stores), **days)
+    return tr.peer_tiers(rates, cuts, qty="outbound_qty", seconds="outbound_time", **days).select(
         "country", "day", "ds_code", "bucket", "iph", "tier"
     )
 
@@ -133,24 +147,24 @@ def approx_pick_rate_percentiles(spark: SparkSession, root: str, accuracy: int =
 # ---------------------------------------------------------------- skips
 
 
-def skip_rate_store(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def skip_rate_store(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return sm.skip_rate_store(t.skips, t.picking, t.stores)
 
 
-def skips_by_picker(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def skips_by_picker(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return sm.skips_by_picker(t.skips, t.stores)
 
 
-def skip_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return tr.gate_and_tier(skip_rate_store(spark, root), tr.SKIP_RULE, ["country", "day"], ["ds_code"]).select(
+def skip_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return tr.gate_and_tier(skip_rate_store(spark, root, window), tr.SKIP_RULE, ["country", "day"], ["ds_code"]).select(
         "country", "day", "ds_code", "skip_pct", "skips", "tier"
     )
 
 
-def picker_skip_tiers(spark: SparkSession, root: str) -> DataFrame:
-    rows = skips_by_picker(spark, root)
+def picker_skip_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    rows = skips_by_picker(spark, root, window)
     return tr.gate_and_tier(rows, tr.PICKER_SKIP_RULE, ["country", "day"], ["ds_code", "picker"]).select(
         "country", "day", "ds_code", "picker", "skips", "tier"
     )
@@ -172,13 +186,13 @@ def dist_skip_rate(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- complaints
 
 
-def defect_rate(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def defect_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return sm.defect_rate(t.complaints, t.picking)
 
 
-def defect_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return tr.gate_and_tier(defect_rate(spark, root), tr.DEFECT_RULE, ["country", "day"], ["ds_code"]).select(
+def defect_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return tr.gate_and_tier(defect_rate(spark, root, window), tr.DEFECT_RULE, ["country", "day"], ["ds_code"]).select(
         "country", "day", "ds_code", "defect_rate_pct", "def_orders", "tier"
     )
 
@@ -192,8 +206,8 @@ def dist_defect_rate(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- expiry and sales
 
 
-def store_sales(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def store_sales(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return sm.store_sales(t.site_sales, t.stores)
 
 
@@ -201,13 +215,13 @@ def latest_expiry_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return sm.latest_expiry_snapshot(Tables(spark, root).expiry_log)
 
 
-def fefo_rate(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def fefo_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return sm.fefo_rate(sm.latest_expiry_snapshot(t.expiry_log), sm.store_sales(t.site_sales, t.stores))
 
 
-def fefo_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return tr.gate_and_tier(fefo_rate(spark, root), tr.FEFO_RULE, ["country", "day"], ["ds_code"]).select(
+def fefo_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return tr.gate_and_tier(fefo_rate(spark, root, window), tr.FEFO_RULE, ["country", "day"], ["ds_code"]).select(
         "country", "day", "ds_code", "fefo_pct_orders", "skus_breached", "tier"
     )
 
@@ -234,15 +248,15 @@ def stock_variance_value(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def missing_inventory(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def missing_inventory(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return sm.missing_inventory(
         sm.stock_variance_value(t.stock_counts, t.unit_costs), sm.store_sales(t.site_sales, t.stores)
     )
 
 
-def missing_inventory_tiers(spark: SparkSession, root: str) -> DataFrame:
-    rows = missing_inventory(spark, root)
+def missing_inventory_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    rows = missing_inventory(spark, root, window)
     return tr.gate_and_tier(rows, tr.MISSING_INVENTORY_RULE, ["country", "day"], ["ds_code"]).select(
         "country", "day", "ds_code", "missing_value_pct", "tier"
     )
@@ -263,12 +277,12 @@ def dist_missing_inventory(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- putaway backlog
 
 
-def putaway_sla_breach(spark: SparkSession, root: str) -> DataFrame:
-    return sm.putaway_sla_breach(Tables(spark, root).backlog)
+def putaway_sla_breach(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return sm.putaway_sla_breach(Tables(spark, root, window).backlog)
 
 
-def putaway_breach_tiers(spark: SparkSession, root: str) -> DataFrame:
-    rows = putaway_sla_breach(spark, root)
+def putaway_breach_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    rows = putaway_sla_breach(spark, root, window)
     return tr.gate_and_tier(
         rows, tr.PUTAWAY_BREACH_RULE, ["country", "day"], ["ds_code", "storage_class"]
     ).select("country", "day", "ds_code", "storage_class", "breach_qty", "tier")
@@ -307,11 +321,11 @@ def dist_audit_score(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stock-count jobs
 
 
-def stocktake_adherence(spark: SparkSession, root: str) -> DataFrame:
+def stocktake_adherence(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
     """Per store and day with five jobs or more: job and line completion and the adherence gap."""
     from storepulse.operators import inventory as inv
 
-    return inv.stocktake_adherence(Tables(spark, root).stock_counts)
+    return inv.stocktake_adherence(Tables(spark, root, window).stock_counts)
 
 
 def dist_stocktake_gap(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The daily monitor sweep: every store and staff monitor for one report day.
 
-One lazy plan per monitor (metric -> gates -> tiers), all unioned into one
+One lazy plan per monitor (metric -> gates -> tiers), each reading only the
+days its views need (the report day, the day before, or the pick-rate
+monitor's seven-day look-back), all unioned into one
 alert envelope, then the 48-hour cooldown against the ledger and one append.
 Re-running a sweep for the same ``now`` is safe: alert ids derive from the run
 id and key, the run's own earlier rows are left out of the cooldown, and the
@@ -59,15 +61,17 @@ def _on(df: DataFrame, *days: dt.date) -> DataFrame:
 
 def _attendance(spark, root, day):
     both = (day, day - dt.timedelta(days=1))
-    metrics = _on(J.attendance_store(spark, root), *both).withColumn("sub_tab", _today_yesterday(F.col("segment"), day))
-    tiered = _on(J.attendance_tiers(spark, root), *both).withColumn("sub_tab", _today_yesterday(F.col("segment"), day))
+    window = (both[1], both[0])
+    metrics = _on(J.attendance_store(spark, root, window), *both).withColumn("sub_tab", _today_yesterday(F.col("segment"), day))
+    tiered = _on(J.attendance_tiers(spark, root, window), *both).withColumn("sub_tab", _today_yesterday(F.col("segment"), day))
     return metrics, tiered
 
 
 def _pick_rate(spark, root, day):
     both = (day, day - dt.timedelta(days=1))
-    metrics = _on(J.pick_rate_store(spark, root), *both).withColumn("sub_tab", _today_yesterday("store", day))
-    tiered = _on(J.peer_pick_tiers(spark, root), *both).withColumn("sub_tab", _today_yesterday("store", day))
+    window = (both[1], both[0])
+    metrics = _on(J.pick_rate_store(spark, root, window), *both).withColumn("sub_tab", _today_yesterday("store", day))
+    tiered = _on(J.peer_pick_tiers(spark, root, window), *both).withColumn("sub_tab", _today_yesterday("store", day))
     return metrics, tiered
 
 
@@ -76,15 +80,15 @@ def _single(metric_job, tier_job, view: str | None, offset: int):
         d = day - dt.timedelta(days=offset)
         tag = F.lit(view).cast("string")
         return (
-            _on(metric_job(spark, root), d).withColumn("sub_tab", tag),
-            _on(tier_job(spark, root), d).withColumn("sub_tab", tag),
+            _on(metric_job(spark, root, (d, d)), d).withColumn("sub_tab", tag),
+            _on(tier_job(spark, root, (d, d)), d).withColumn("sub_tab", tag),
         )
 
     return build
 
 
 def _stocktake(spark, root, day):
-    rows = _on(inv.stocktake_adherence(Tables(spark, root).stock_counts), day)
+    rows = _on(inv.stocktake_adherence(Tables(spark, root, (day, day)).stock_counts), day)
     tiered = tr.gate_and_tier(rows, tr.STOCKTAKE_RULE, ["country", "day"], ["ds_code"])
     tag = F.lit(None).cast("string")
     return rows.withColumn("sub_tab", tag), tiered.withColumn("sub_tab", tag)

@@ -7,6 +7,7 @@ Parquet column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,17 +35,55 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+# The day column of each daily fact feed; a day window filters on it at the scan.
+DAY_COLUMNS = {
+    "attendance": "created_date",
+    "picking": "date",
+    "skips": "date_",
+    "complaints": "complain_date",
+    "expiry_log": "date_",
+    "site_sales": "created_date_uae",
+    "backlog": "date",
+    "stock_counts": "created_date",
+}
+
+
+def day_window_filter(df: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows whose day (a date, or a timestamp's UTC day) lies in ``[first, last]``.
+
+    Timestamps are compared with UTC instants rather than through a derived
+    day, so the bounds reach the Parquet scan as pushed filters.
+    """
+    if dict(df.dtypes)[column] == "date":
+        return df.where(F.col(column).between(F.lit(first), F.lit(last)))
+    utc = dt.timezone.utc
+    lo = dt.datetime.combine(first, dt.time(0, 0), tzinfo=utc)
+    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(0, 0), tzinfo=utc)
+    return df.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
+
+
 class Tables:
-    """Lazy access to the feeds under one root folder."""
+    """Lazy access to the feeds under one root folder.
+
+    With ``window=(first, last)`` every daily fact feed is read for those days
+    only (dimensions, costs, audits and the alert ledger are read whole), so a
+    job for one report day scans that day's files and row groups, not the
+    whole history.  A job's result for a day inside the window is the same as
+    without it when each day's metric depends on that day's facts alone.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, window: tuple[dt.date, dt.date] | None = None):
         self.spark = spark
         self.root = root
+        self.window = window
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self.window is not None and name in DAY_COLUMNS:
+            df = day_window_filter(df, DAY_COLUMNS[name], *self.window)
+        return df
 
     def has(self, name: str) -> bool:
         return has_table(self.root, name)
