@@ -89,13 +89,27 @@ class Tables:
         return has_table(self.root, name)
 
 
+# Row counts of dimensions already measured, by session, plan and input files.
+_DIM_ROWS: dict[tuple, int] = {}
+
+
+def _dim_rows(df: DataFrame, max_rows: int) -> int:
+    """Rows of ``df`` (counted up to ``max_rows + 1``), remembered while its plan and input files stay the same."""
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _DIM_ROWS:
+        _DIM_ROWS[key] = df.limit(max_rows + 1).count()
+    return _DIM_ROWS[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = config.DIRECTORY_BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension for broadcast only when its row count is proven below ``max_rows``.
 
-    The count runs on the (small) dimension alone.  Above the bound the frame is
+    The count runs on the (small) dimension alone and stops past the bound;
+    it is remembered for the same plan over the same files, so the many joins
+    of one sweep count the directory once.  Above the bound the frame is
     returned unmarked and Spark plans a shuffle join instead.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if _dim_rows(df, max_rows) <= max_rows else df
 
 
 def store_dim(stores: DataFrame) -> DataFrame:
