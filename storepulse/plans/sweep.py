@@ -165,7 +165,7 @@ def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors=MONI
     """
     t = Tables(spark, root)
     names = bounded_broadcast(store_dim(t.stores).select("ds_code", "ds_name"))
-    candidates, runs, errors = [], [], []
+    candidates, runs, tallies, errors = [], [], [], []
     for m in monitors:
         try:
             metrics, tiered = m.build(spark, root, day)
@@ -175,21 +175,24 @@ def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors=MONI
             errors.append((m.agent, f"{type(exc).__name__}: {str(exc)[:400]}"))
             continue
         candidates.append(env)
-        scanned = metrics.agg(F.count(F.lit(1)).alias("rows_scanned")).withColumn("agent", F.lit(m.agent))
-        tiers = env.agg(*[F.count_if(F.col("tier") == k).alias(f"t{k}_count") for k in (1, 2, 3)]).withColumn(
-            "agent", F.lit(m.agent)
-        )
-        runs.append(scanned.join(tiers, "agent"))
+        # One narrow row per metric row and per candidate; counted below in one aggregation.
+        runs.append(metrics.select(F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
+        runs.append(env.select("agent", F.coalesce("tier", F.lit(0)).alias("tier")))
+        tallies.append(m.agent)
     cand = candidates[0]
     for c in candidates[1:]:
         cand = cand.unionByName(c)
-    run_rows = runs[0]
+    marks = runs[0]
     for r in runs[1:]:
-        run_rows = run_rows.unionByName(r)
-    # Two views of one monitor (skips by store and by picker) form one run.
-    run_rows = run_rows.groupBy("agent").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("rows_scanned", "t1_count", "t2_count", "t3_count")]
-    ).withColumn("error_message", F.lit(None).cast("string"))
+        marks = marks.unionByName(r)
+    # Every monitor that built gets a run row even with no rows; two views of
+    # one monitor (skips by store and by picker) form one run.
+    agents = spark.createDataFrame([(a,) for a in dict.fromkeys(tallies)], "agent string")
+    counts = marks.groupBy("agent").agg(
+        F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
+        *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
+    )
+    run_rows = F.broadcast(agents).join(counts, "agent", "left").withColumn("error_message", F.lit(None).cast("string"))
     if errors:
         err = spark.createDataFrame(errors, "agent string, error_message string")
         run_rows = run_rows.unionByName(err, allowMissingColumns=True)
