@@ -147,21 +147,52 @@ STOCKTAKE_RULE = TierRule(
 
 
 def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[int], *, names: Sequence[str] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ps: Sequence[int],
+    *,
+    names: Sequence[str] | None = None,
+    bins: int = 64,
 ) -> DataFrame:
     """Per group: n and the sorted value at zero-based index ``round_half_even(p/100 * (n-1))``, no interpolation.
 
-    Values are counted first, so equal values collapse before ranking, and the
-    percentile is found by searching the running count: the smallest value
-    whose cumulative count exceeds the index.  The window is partitioned by the
-    group keys only over distinct values, and the final search is one
-    aggregate on that same partitioning.
+    Exact at any group size without ranking a whole group in one task:
+
+    1. equal values collapse to (value, count) first;
+    2. a mergeable quantile sketch per group gives ``bins - 1`` cut values, and
+       each distinct value falls into the bin of the cuts at or below it;
+    3. per group, a running count over its (at most ``bins``) bins gives each
+       bin's offset; the running count of values inside a bin plus the offset
+       is the value's global cumulative count;
+    4. the percentile is the smallest value whose cumulative count exceeds
+       the index.
+
+    The sketch only balances the bins, so the result is exact whatever its
+    accuracy.  Windows are partitioned by group and bin, and a bin holds about
+    ``1/bins`` of a group's distinct values.  The per-group cuts (one row per
+    group) are left to adaptive execution, which broadcasts them once their
+    measured size is small and otherwise splits skewed join partitions;
+    counting them up front would run the whole input plan twice.
     """
     names = list(names or [f"p{p}" for p in ps])
+    keys = list(keys)
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_all))
+    fractions = [i / bins for i in range(1, bins)]
+    cuts = counted.groupBy(*keys).agg(F.percentile_approx(value, fractions, 4 * bins).alias("_cuts"))
+    binned = counted.join(cuts, keys).select(
+        *keys, value, "_c", F.size(F.filter("_cuts", lambda x: x <= F.col(value))).alias("_bin")
+    )
+    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_bc"))
+    w_bins = Window.partitionBy(*keys).orderBy("_bin")
+    offsets = per_bin.select(
+        *keys,
+        "_bin",
+        F.coalesce(F.sum("_bc").over(w_bins.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    w_run = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = binned.join(offsets, [*keys, "_bin"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(w_run))
     aggs = [F.max("_n").cast("long").alias("n")]
     for p, name in zip(ps, names):
         idx = F.bround(F.lit(p / 100.0) * (F.col("_n") - 1), 0)
