@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import config
-from storepulse.functions.columns import rate_per_hour
+from storepulse.functions.columns import rate_per_hour, utc_day
 from storepulse.sources.tables import store_countries
 
 
@@ -89,7 +89,7 @@ def putaway_rate_store(putaway: DataFrame, stores: DataFrame) -> DataFrame:
     bucket unless a caller supplies one.
     """
     rows = putaway_country(putaway, stores)
-    agg = rows.groupBy("country", F.to_date("date").alias("day"), F.col("dist_partner_code").alias("ds_code")).agg(
+    agg = rows.groupBy("country", utc_day("date").alias("day"), F.col("dist_partner_code").alias("ds_code")).agg(
         F.sum("completed_count").alias("putaway_qty"),
         F.sum("total_sec").alias("putaway_time"),
         F.countDistinct("id_user").alias("jobs"),
@@ -109,7 +109,7 @@ def putaway_rate_worker(putaway: DataFrame, stores: DataFrame) -> DataFrame:
     """Per country, day, store and putaway user: items put away, seconds and unrounded items per hour."""
     rows = putaway_country(putaway, stores).where(F.col("id_user").isNotNull())
     agg = rows.groupBy(
-        "country", F.to_date("date").alias("day"), F.col("dist_partner_code").alias("ds_code"), "id_user"
+        "country", utc_day("date").alias("day"), F.col("dist_partner_code").alias("ds_code"), "id_user"
     ).agg(F.sum("completed_count").alias("putaway_qty"), F.sum("total_sec").alias("putaway_time"))
     return agg.where(F.col("putaway_time") > 0).select(
         "country",

@@ -154,9 +154,13 @@ def exact_percentiles(
     *,
     names: Sequence[str] | None = None,
     bins: int = 64,
+    rank: str = "index",
 ) -> DataFrame:
     """Per group: n and the sorted value at zero-based index ``round_half_even(p/100 * (n-1))``, no interpolation.
 
+    With ``rank="nearest"`` the value is instead the one at 1-based rank
+    ``ceil(p/100 * n)`` (the nearest-rank percentile), computed in integers.
+
     Exact at any group size without ranking a whole group in one task:
 
     1. equal values collapse to (value, count) first;
@@ -195,7 +199,10 @@ def exact_percentiles(
     ranked = binned.join(offsets, [*keys, "_bin"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(w_run))
     aggs = [F.max("_n").cast("long").alias("n")]
     for p, name in zip(ps, names):
-        idx = F.bround(F.lit(p / 100.0) * (F.col("_n") - 1), 0)
+        if rank == "nearest":
+            idx = F.floor((F.lit(p) * F.col("_n") + F.lit(99)) / F.lit(100)) - 1
+        else:
+            idx = F.bround(F.lit(p / 100.0) * (F.col("_n") - 1), 0)
         aggs.append(F.min(F.when(F.col("_cum") > idx, F.col(value))).alias(name))
     return ranked.groupBy(*keys).agg(*aggs)
 

@@ -39,3 +39,10 @@ def test_integer_values(spark):
     df = spark.createDataFrame([("x", v) for v in (5, 1, 4, 2, 3, 3)], "g string, v long")
     row = exact_percentiles(df, ["g"], "v", [50, 99], bins=4).first()
     assert (row.n, row.p50, row.p99) == (6, 3, 5)
+
+
+def test_nearest_rank_option(spark):
+    df = spark.createDataFrame([("x", float(v)) for v in range(1, 21)], "g string, v double")
+    row = exact_percentiles(df, ["g"], "v", [5, 50, 95, 100], rank="nearest", bins=4).first()
+    # ceil(p/100 * 20): ranks 1, 10, 19, 20.
+    assert (row.p5, row.p50, row.p95, row.p100) == (1.0, 10.0, 19.0, 20.0)
