@@ -98,4 +98,5 @@ def daily_store_scorecard(
         z("defective_orders").alias("defective_orders"),
         pct(z("defective_orders"), z("orders"), 2).alias("defect_rate_pct"),
     )
-    return out.orderBy(F.col("orders").desc_nulls_last(), F.col("ds_code"), F.col("day"))
+    # No global sort: a table has no row order, and a report sorts what it reads.
+    return out

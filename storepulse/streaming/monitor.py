@@ -57,7 +57,10 @@ def monitor_batch(
         views = [d for d in days if d in (today, today - dt.timedelta(days=1))]
         if not views:
             return
-        rates = spark.read.parquet(rates_path)
+        # The cuts of the views' days look back seven days; older day partitions are pruned.
+        rates = spark.read.parquet(rates_path).where(
+            F.col("day").between(F.lit(min(views) - dt.timedelta(days=7)), F.lit(max(views)))
+        )
         cuts = tr.rolling_pick_cuts(rates, countries, first_day=min(views), last_day=max(views))
         tiered = tr.peer_tiers(
             rates.where(F.col("day").isin(views)), cuts, qty="outbound_qty", seconds="outbound_time",
