@@ -252,3 +252,43 @@ def attendance_vendor(
             F.col("stores_affected").cast("long").alias("stores_affected"),
         )
     )
+
+
+def vendor_match_rate(
+    attendance: DataFrame,
+    stores: DataFrame,
+    workers: DataFrame,
+    vendor_directory: DataFrame,
+) -> DataFrame:
+    """Per country: temp staff and how many were attributed to a vendor by name, by id prefix, or not at all.
+
+    A data-quality report on the attribution behind the vendor absence view.
+    Each person (employee id) counts once per country, with the best method
+    any of their rows reached (name before id prefix before unknown), so
+    spelling drift in one punch does not split a person.
+    """
+    vendors = vendor_directory.where(F.col("in_scope") == 1).select(
+        "id_vendor", "shortcode", "vendor_type", F.lit(1).alias("is_active")
+    )
+    temp_rows = attendance.where(_is_temp() & F.col("employee_id").isNotNull())
+    attributed = vendor_attribution(temp_rows, workers, vendors)
+    dim = bounded_broadcast(store_dim(stores).select(F.col("ds_code").alias("wh_code"), "country"))
+    best = (
+        F.when(F.col("match_method") == "name", F.lit(2))
+        .when(F.col("match_method") == "id_prefix", F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    people = attributed.join(dim, "wh_code").groupBy("country", "employee_id").agg(F.max(best).alias("m"))
+    counts = people.groupBy("country").agg(
+        F.count(F.lit(1)).alias("temp_staff"),
+        F.count_if(F.col("m") == 2).alias("by_name"),
+        F.count_if(F.col("m") == 1).alias("by_id_prefix"),
+        F.count_if(F.col("m") == 0).alias("unknown"),
+    )
+    return counts.select(
+        "country",
+        *[F.col(c).cast("long").alias(c) for c in ("temp_staff", "by_name", "by_id_prefix", "unknown")],
+        pct("by_name", "temp_staff", 1).alias("name_pct"),
+        pct("by_id_prefix", "temp_staff", 1).alias("id_prefix_pct"),
+        pct("unknown", "temp_staff", 1).alias("unknown_pct"),
+    )

@@ -75,3 +75,11 @@ def alert_status(spark: SparkSession, root: str, actions: DataFrame) -> DataFram
 
 def action_history(spark: SparkSession, root: str, actions: DataFrame, n: int = 20) -> DataFrame:
     return al.action_history(actions, n)
+
+
+def vendor_match_rate(
+    spark: SparkSession, root: str, workers: DataFrame, vendors_raw: DataFrame, excluded_ids=()
+) -> DataFrame:
+    """Per country: temp staff attributed to a staffing vendor by name, by id prefix, or not at all."""
+    t = Tables(spark, root)
+    return att.vendor_match_rate(t.attendance, t.stores, workers, load_vendors(vendors_raw, excluded_ids))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from storepulse.operators.alerts import alert_status
+from storepulse.operators.attendance import vendor_match_rate
 from storepulse.operators.kpis import kpi_fulfilment_p95
 from storepulse.operators.picking import putaway_rate_store
 
@@ -98,3 +99,41 @@ def test_exact_fulfilment_p95_is_the_nearest_rank_minute(spark):
     assert got["ae"].value == 19  # 1-based rank ceil(0.95 * 20) of minutes 1..20
     approx = {r.country: r.value for r in kpi_fulfilment_p95(timeline).collect()}
     assert approx["sa"] == 7 and 19 <= approx["ae"] <= 20
+
+
+def test_vendor_match_rate_counts_each_person_once_by_best_method(spark):
+    day = dt.date(2026, 4, 2)
+    # Made-up temp staff: matched by name, by id prefix only, unmatched, a name match on one punch only,
+    # a core worker (not temp) and a temp row without an employee id.
+    punches = [
+        ("DSAE000001", "ABC0001", "Ana Lima", "Picker Temp", "Punched Properly", day),
+        ("DSAE000001", "ABC0001", " ana  lima", "Picker Temp", "No Punch", day + dt.timedelta(days=1)),
+        ("DSAE000001", "ABC0002", "Bo Chen", "picker TEMP", "Punched Properly", day),
+        ("DSAE000001", "XYZ0003", "Cy Diaz", "Temp Loader", "No Punch", day),
+        ("DSAE000001", "XYZ0004", "Di Eve", "Temp Loader", "Punched Properly", day),
+        ("DSAE000001", "XYZ0004", "DI EVE", "Temp Loader", "Punched Properly", day + dt.timedelta(days=1)),
+        ("DSAE000001", "E0005", "Ed Fox", "Picker", "Punched Properly", day),
+        ("DSAE000001", None, "Fa Gu", "Picker Temp", "Punched Properly", day),
+        ("DSSA000002", "ABC0006", "Gil Ho", "Temp Picker", "Week Off", day),
+    ]
+    attendance = spark.createDataFrame(
+        [(w, e, n, d, s, None, c) for w, e, n, d, s, c in punches],
+        "wh_code string, employee_id string, name string, HR_Desig string, punch_status string, "
+        "valid_in_time timestamp, created_date date",
+    )
+    workers = spark.createDataFrame(
+        [("Ana", "Lima", 1001, 1), ("Di", "Eve", 1002, 1), ("Gil", "Ho", 1002, 0)],
+        "first_name string, last_name string, id_vendor long, is_active int",
+    )
+    directory = spark.createDataFrame(
+        [(1001, "ABC01", "ABC Staffing", "abc@example.com", "External", 1),
+         (1002, "QRS01", "QRS Staffing", "qrs@example.com", "External", 1)],
+        "id_vendor long, shortcode string, vendor_name string, vendor_email string, vendor_type string, in_scope int",
+    )
+    got = {r.country: r for r in vendor_match_rate(attendance, _stores(spark), workers, directory).collect()}
+    ae, sa = got["ae"], got["sa"]
+    # ae: ABC0001 by name (its first row), ABC0002 by prefix, XYZ0003 unknown, XYZ0004 by name.
+    assert (ae.temp_staff, ae.by_name, ae.by_id_prefix, ae.unknown) == (4, 2, 1, 1)
+    assert (ae.name_pct, ae.id_prefix_pct, ae.unknown_pct) == (50.0, 25.0, 25.0)
+    # sa: the only name match is an inactive account, so the id prefix decides.
+    assert (sa.temp_staff, sa.by_name, sa.by_id_prefix, sa.unknown) == (1, 0, 1, 0)
