@@ -62,3 +62,24 @@ def test_kpi_snapshot_reports_missing_feeds_as_errors(spark):
     assert len(kpis) == 10
     errors = {r.kpi for r in snap.where(F.col("error").isNotNull()).select("kpi").distinct().collect()}
     assert errors == {"fulfilment_p95", "delivery_p95"}
+
+
+def test_kpi_snapshot_rows_equal_each_kpi_job(spark):
+    root = data_dir("odd")
+    snap = kpi_jobs.network_kpi_snapshot(spark, root).where(F.col("error").isNull())
+    wiring = {
+        "defect_rate": (kpi_jobs.kpi_defect_rate, "value", "defective_orders", "orders"),
+        "skip_rate": (kpi_jobs.kpi_skip_rate, "value", "skipped", "picked"),
+        "absenteeism": (kpi_jobs.kpi_absenteeism, "value", "absent", "rostered"),
+        "stocktake_adherence": (kpi_jobs.kpi_stocktake_adherence, "value", "completed", "eligible"),
+    }
+    for kpi, (job, value, num, den) in wiring.items():
+        got = sorted(
+            (r.country, r.day, r.value, r.numerator, r.denominator)
+            for r in snap.where(F.col("kpi") == kpi).collect()
+        )
+        want = sorted(
+            (r.country, r.day, None if r[value] is None else float(r[value]), float(r[num]), float(r[den]))
+            for r in job(spark, root).collect()
+        )
+        assert got == want, kpi
