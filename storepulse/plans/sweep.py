@@ -36,6 +36,12 @@ class Monitor:
     Both frames carry ``sub_tab`` (NULL for single-view monitors) and
     ``ds_code``; the tiered frame also ``tier`` and the metric column.
     ``entity`` names an extra grain column (a picker, say) that joins the key.
+
+    ``rows`` builds the same (metric rows, tiered rows) with a ``day`` column
+    for every day of an inclusive range at once, and ``offsets`` says which
+    days a report day's views cover (report day minus each offset).  Monitors
+    whose rows are not a function of their day alone (the audit monitor looks
+    back to any earlier audit) have neither.
     """
 
     agent: str
@@ -43,6 +49,8 @@ class Monitor:
     build: Callable[[SparkSession, str, dt.date], tuple[DataFrame, DataFrame]]
     key_has_view: bool = True
     entity: str | None = None
+    rows: Callable[[SparkSession, str, dt.date, dt.date], tuple[DataFrame, DataFrame]] | None = None
+    offsets: tuple[int, ...] | None = None
 
 
 def _days(day: dt.date) -> tuple[Column, Column]:
@@ -94,6 +102,20 @@ def _stocktake(spark, root, day):
     return rows.withColumn("sub_tab", tag), tiered.withColumn("sub_tab", tag)
 
 
+def _range_rows(metric_job, tier_job):
+    """A range builder from two jobs that take a day window."""
+
+    def rows(spark, root, first, last):
+        return metric_job(spark, root, (first, last)), tier_job(spark, root, (first, last))
+
+    return rows
+
+
+def _stocktake_rows(spark, root, first, last):
+    rows = inv.stocktake_adherence(Tables(spark, root, (first, last)).stock_counts)
+    return rows, tr.gate_and_tier(rows, tr.STOCKTAKE_RULE, ["country", "day"], ["ds_code"])
+
+
 def _audit(spark, root, day):
     as_of = day - dt.timedelta(days=1)
     scores = sm.audit_scores(Tables(spark, root).audits, as_of=as_of)
@@ -107,17 +129,39 @@ def _audit(spark, root, day):
 
 
 MONITORS: tuple[Monitor, ...] = (
-    Monitor("attendance", "absent_pct", _attendance),
-    Monitor("pick_rate", "iph", _pick_rate),
-    Monitor("skips", "skip_pct", _single(J.skip_rate_store, J.skip_tiers, "store", 1)),
-    Monitor("skips", "skips", _single(J.skips_by_picker, J.picker_skip_tiers, "picker", 1), entity="picker"),
-    Monitor("defects", "defect_rate_pct", _single(J.defect_rate, J.defect_tiers, None, 1)),
-    Monitor("fefo", "fefo_pct_orders", _single(J.fefo_rate, J.fefo_tiers, None, 1)),
-    Monitor("missing_inventory", "missing_value_pct", _single(J.missing_inventory, J.missing_inventory_tiers, None, 1)),
     Monitor(
-        "putaway_delay", "breach_qty", _single(J.putaway_sla_breach, J.putaway_breach_tiers, None, 0), key_has_view=False
+        "attendance", "absent_pct", _attendance,
+        rows=_range_rows(J.attendance_store, J.attendance_tiers), offsets=(0, 1),
+    ),
+    Monitor(
+        "pick_rate", "iph", _pick_rate,
+        rows=_range_rows(J.pick_rate_store, J.peer_pick_tiers), offsets=(0, 1),
+    ),
+    Monitor(
+        "skips", "skip_pct", _single(J.skip_rate_store, J.skip_tiers, "store", 1),
+        rows=_range_rows(J.skip_rate_store, J.skip_tiers), offsets=(1,),
+    ),
+    Monitor(
+        "skips", "skips", _single(J.skips_by_picker, J.picker_skip_tiers, "picker", 1), entity="picker",
+        rows=_range_rows(J.skips_by_picker, J.picker_skip_tiers), offsets=(1,),
+    ),
+    Monitor(
+        "defects", "defect_rate_pct", _single(J.defect_rate, J.defect_tiers, None, 1),
+        rows=_range_rows(J.defect_rate, J.defect_tiers), offsets=(1,),
     ),
-    Monitor("stocktake", "adherence_gap_pct", _stocktake),
+    Monitor(
+        "fefo", "fefo_pct_orders", _single(J.fefo_rate, J.fefo_tiers, None, 1),
+        rows=_range_rows(J.fefo_rate, J.fefo_tiers), offsets=(1,),
+    ),
+    Monitor(
+        "missing_inventory", "missing_value_pct", _single(J.missing_inventory, J.missing_inventory_tiers, None, 1),
+        rows=_range_rows(J.missing_inventory, J.missing_inventory_tiers), offsets=(1,),
+    ),
+    Monitor(
+        "putaway_delay", "breach_qty", _single(J.putaway_sla_breach, J.putaway_breach_tiers, None, 0),
+        key_has_view=False, rows=_range_rows(J.putaway_sla_breach, J.putaway_breach_tiers), offsets=(0,),
+    ),
+    Monitor("stocktake", "adherence_gap_pct", _stocktake, rows=_stocktake_rows, offsets=(0,)),
     Monitor("audit", "score1", _audit),
 )
 
@@ -199,23 +243,88 @@ def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors=MONI
     return cand, run_rows
 
 
+def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monitors=MONITORS) -> DataFrame:
+    """Per report day and monitor: metric rows scanned and candidates per tier before the cooldown, or the error.
+
+    A monitor with a range builder is built once over all the days the report
+    days cover, and each row is credited to every report day whose views
+    include its day (a small mapping joined by broadcast), so several nightly
+    runs cost one plan per monitor rather than one per night.
+    """
+    mapping_rows, marks, built, errors = [], [], [], []
+    for m in monitors:
+        try:
+            if m.rows is not None and m.offsets is not None:
+                days = [r - dt.timedelta(days=o) for r in report_days for o in m.offsets]
+                metrics, tiered = m.rows(spark, root, min(days), max(days))
+                pairs = spark.createDataFrame(
+                    [(r, r - dt.timedelta(days=o)) for r in report_days for o in m.offsets],
+                    "report_day date, day date",
+                )
+                metrics = metrics.join(F.broadcast(pairs), "day")
+                tiered = tiered.join(F.broadcast(pairs), "day")
+            else:
+                parts = []
+                for r in report_days:
+                    mr, tr_ = m.build(spark, root, r)
+                    parts.append((mr.withColumn("report_day", F.lit(r)), tr_.withColumn("report_day", F.lit(r))))
+                metrics, tiered = parts[0]
+                for mr, tr_ in parts[1:]:
+                    metrics, tiered = metrics.unionByName(mr), tiered.unionByName(tr_)
+            metrics.schema
+            tiered.schema
+        except Exception as exc:
+            errors += [(r, m.agent, f"{type(exc).__name__}: {str(exc)[:400]}") for r in report_days]
+            continue
+        marks.append(metrics.select("report_day", F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
+        marks.append(tiered.select("report_day", F.lit(m.agent).alias("agent"), F.coalesce(F.col("tier").cast("int"), F.lit(0)).alias("tier")))
+        built.append(m.agent)
+    runs = spark.createDataFrame(
+        [(r, a) for r in report_days for a in dict.fromkeys(built)], "report_day date, agent string"
+    )
+    out = runs.withColumn("error_message", F.lit(None).cast("string"))
+    if marks:
+        all_marks = marks[0]
+        for mk in marks[1:]:
+            all_marks = all_marks.unionByName(mk)
+        counts = all_marks.groupBy("report_day", "agent").agg(
+            F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
+            *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
+        )
+        out = F.broadcast(runs).join(counts, ["report_day", "agent"], "left").withColumn(
+            "error_message", F.lit(None).cast("string")
+        )
+    if errors:
+        err = spark.createDataFrame(errors, "report_day date, agent string, error_message string")
+        out = out.unionByName(err, allowMissingColumns=True)
+    return out
+
+
 def run_summary(
     spark: SparkSession, root: str, day: dt.date = config.DEFAULT_REPORT_DAY, now: dt.datetime = config.DEFAULT_NOW
 ) -> DataFrame:
     """Per monitor run: metric rows scanned and candidates per tier before the cooldown, with start, end and error."""
-    _, runs = sweep_candidates(spark, root, day)
-    run_id = _run_id(now)
-    start = al._utc_ts(now)
-    return runs.select(
-        F.concat_ws(":", F.lit(run_id), F.col("agent")).alias("id"),
+    return _summaries(spark, root, {day: now})
+
+
+def _summaries(spark: SparkSession, root: str, runs: dict[dt.date, dt.datetime]) -> DataFrame:
+    """Run records of one run per report day, the run of day ``d`` started at ``runs[d]``."""
+    counts = run_counts(spark, root, sorted(runs))
+    starts = spark.createDataFrame([(d, _run_id(t)) for d, t in runs.items()], "report_day date, run_id string")
+    start_col = None
+    for d, t in runs.items():
+        cond = F.col("report_day") == F.lit(d)
+        start_col = F.when(cond, al._utc_ts(t)) if start_col is None else start_col.when(cond, al._utc_ts(t))
+    return counts.join(F.broadcast(starts), "report_day").select(
+        F.concat_ws(":", F.col("run_id"), F.col("agent")).alias("id"),
         "agent",
-        start.alias("started_at"),
-        start.alias("completed_at"),
+        start_col.alias("started_at"),
+        start_col.alias("completed_at"),
         F.coalesce("rows_scanned", F.lit(0)).cast("long").alias("rows_scanned"),
         *[F.coalesce(f"t{k}_count", F.lit(0)).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
         F.lit(0).cast("long").alias("drafts_created"),
         "error_message",
-        F.lit(day).alias("report_day"),
+        "report_day",
     )
 
 
@@ -276,15 +385,9 @@ def daily_monitor_sweep(
 
 
 def run_history(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 3) -> DataFrame:
-    """Run records of one nightly sweep per day over the ``days`` ending ``end``."""
-    parts = []
-    for i in range(days):
-        d = end - dt.timedelta(days=days - 1 - i)
-        parts.append(run_summary(spark, root, d, dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0, 0))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Run records of one nightly sweep per day over the ``days`` ending ``end``, each started at midnight after its day."""
+    report_days = [end - dt.timedelta(days=days - 1 - i) for i in range(days)]
+    return _summaries(spark, root, {d: dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0, 0)) for d in report_days})
 
 
 def latest_run(runs: DataFrame) -> DataFrame:

@@ -83,3 +83,16 @@ def test_kpi_snapshot_rows_equal_each_kpi_job(spark):
             for r in job(spark, root).collect()
         )
         assert got == want, kpi
+
+
+def test_run_history_equals_one_summary_per_night(spark):
+    root = data_dir("sf0.001")
+    end = dt.date(2026, 4, 30)
+    history = sorted(tuple(r) for r in sweep.run_history(spark, root, end, 3).collect())
+    nightly = []
+    for back in (2, 1, 0):
+        day = end - dt.timedelta(days=back)
+        start = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0, 0))
+        nightly += [tuple(r) for r in sweep.run_summary(spark, root, day, start).collect()]
+    assert history == sorted(nightly)
+    assert len({r[1] for r in history}) == 9
