@@ -46,13 +46,16 @@ def test_batch_plan_has_no_python_and_no_keyless_window_or_join(spark, module, n
 
 
 def _partition_spec(window_line: str) -> str:
-    """The partition keys of a ``Window [exprs], [partition](, [order])`` or ``WindowGroupLimit [partition], ...`` line."""
-    if "WindowGroupLimit [" in window_line:
-        m = re.search(r"WindowGroupLimit \[([^\[\]]*)\]", window_line)
-    else:
-        m = re.search(r"\], \[([^\[\]]*)\](?:, \[[^\[\]]*\])?\s*$", window_line)
-    assert m, window_line
-    return m.group(1).strip()
+    """The partition keys of a ``Window`` or ``WindowGroupLimit`` plan line, empty when it has none.
+
+    Spark prints ``Window [exprs], [partition], [order]`` and leaves out an
+    empty list, so the keys are the first list after the expressions that
+    holds no sort direction.
+    """
+    groups = re.findall(r"\[([^\[\]]*)\]", window_line.split("Window", 1)[1])
+    if "WindowGroupLimit [" not in window_line:
+        groups = groups[1:]
+    return next((g.strip() for g in groups[:2] if not re.search(r" (ASC|DESC)\b", g)), "")
 
 
 def test_window_line_parsing(spark):
