@@ -88,8 +88,18 @@ def _next_pointers(c: DataFrame, window_us: int) -> DataFrame:
 
 
 def _cut_lineage(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Materialise an iteration's frame: a reliable checkpoint where the cluster names a folder, else a cache."""
-    if spark.sparkContext.getCheckpointDir():
+    """Materialise an iteration's frame: a reliable checkpoint where the cluster names a folder, else a cache.
+
+    The folder is the session's ``spark.checkpoint.dir``; the context's own
+    checkpoint folder is set from it when only the session names one.  Without
+    either, the frame is cached and a lost executor recomputes it from lineage.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
 
