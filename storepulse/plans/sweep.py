@@ -251,7 +251,7 @@ def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monit
     include its day (a small mapping joined by broadcast), so several nightly
     runs cost one plan per monitor rather than one per night.
     """
-    mapping_rows, marks, built, errors = [], [], [], []
+    marks, built, errors = [], [], []
     for m in monitors:
         try:
             if m.rows is not None and m.offsets is not None:
