@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.alerts import alert_status
 from storepulse.operators.attendance import vendor_match_rate
+from storepulse.operators.inventory import inventory_valuation
 from storepulse.operators.kpis import kpi_fulfilment_p95
 from storepulse.operators.picking import putaway_rate_store
 
@@ -137,3 +138,30 @@ def test_vendor_match_rate_counts_each_person_once_by_best_method(spark):
     assert (ae.name_pct, ae.id_prefix_pct, ae.unknown_pct) == (50.0, 25.0, 25.0)
     # sa: the only name match is an inactive account, so the id prefix decides.
     assert (sa.temp_staff, sa.by_name, sa.by_id_prefix, sa.unknown) == (1, 0, 1, 0)
+
+
+def test_inventory_valuation_uses_the_newest_positive_cost(spark):
+    from decimal import Decimal
+
+    # Made-up stock lines: one SKU over two sites of a store, a SKU without a cost, another country's cost.
+    inventory = spark.createDataFrame(
+        [("DSAE000001", "sku1", "WAE000001", 10, "AE"), ("DSAE000001", "sku1", "WAE000009", 5, " ae"),
+         ("DSAE000001", "sku2", "WAE000001", 4, "AE"), ("DSAE000001", "sku3", "WAE000001", 1, "ARE"),
+         ("DSSA000002", "sku1", "WSA000002", 2, "SA")],
+        "warehouse string, zsku string, location string, qty long, country_code string",
+    )
+    # Made-up costs: a newer month wins; zero, negative and NULL costs never count; sa has no cost for sku1.
+    costs = spark.createDataFrame(
+        [("sku1", "AE", 202601, Decimal("2.0000")), ("sku1", "AE", 202603, Decimal("3.5000")),
+         ("sku1", "AE", 202604, Decimal("0.0000")), ("sku2", "AE", 202602, Decimal("-1.0000")),
+         ("sku2", "AE", 202601, None), ("sku3", "AE", 202602, Decimal("1.2500")),
+         ("sku1", "EG", 202604, Decimal("9.0000"))],
+        "sku string, country_code string, year_month int, cost_price decimal(18,4)",
+    )
+    got = {r.ds_code: r for r in inventory_valuation(inventory, costs).collect()}
+    ae, sa = got["DSAE000001"], got["DSSA000002"]
+    # ae: sku1 15 units at 3.5, sku2 4 units uncosted, sku3 1 unit at 1.25.
+    assert (ae.country, ae.units, ae.costed_units) == ("ae", 20, 16)
+    assert ae.stock_value == 15 * 3.5 + 1.25
+    assert ae.cost_coverage_pct == 80.0
+    assert (sa.country, sa.units, sa.costed_units, sa.stock_value, sa.cost_coverage_pct) == ("sa", 2, 0, 0.0, 0.0)
