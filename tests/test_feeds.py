@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.alerts import alert_status
 from storepulse.operators.attendance import vendor_match_rate
-from storepulse.operators.inventory import inventory_valuation
+from storepulse.operators.inventory import adjustment_rate, inventory_valuation
 from storepulse.operators.kpis import kpi_fulfilment_p95
 from storepulse.operators.picking import putaway_rate_store
 
@@ -165,3 +165,31 @@ def test_inventory_valuation_uses_the_newest_positive_cost(spark):
     assert ae.stock_value == 15 * 3.5 + 1.25
     assert ae.cost_coverage_pct == 80.0
     assert (sa.country, sa.units, sa.costed_units, sa.stock_value, sa.cost_coverage_pct) == ("sa", 2, 0, 0.0, 0.0)
+
+
+def test_adjustment_rate_over_stock_value(spark):
+    from decimal import Decimal
+
+    # Made-up valuation, store countries and adjustment lines.
+    valuation = spark.createDataFrame(
+        [("ae", "DSAE000001", Decimal("200.0000"))], "country string, ds_code string, stock_value_dec decimal(18,4)"
+    )
+    countries = spark.createDataFrame([("DSAE000001", "ae"), ("DSAE000003", "ae")], "ds_code string, country string")
+    d1, d2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
+    adjustments = spark.createDataFrame(
+        [("DSAE000001", None, d1, "a", 3, 0, Decimal("1.5000"), Decimal("0.0000")),
+         ("DSAE000001", None, d1, "b", 0, 2, Decimal("0.0000"), Decimal("2.0050")),
+         ("DSAE000001", None, d2, "a", 0, 0, Decimal("0.0000"), Decimal("0.0000")),  # nothing moved: no row
+         ("DSAE000003", None, d1, "a", 1, 0, Decimal("4.0000"), None),  # no valued stock: percent is NULL
+         ("DSXX000009", None, d1, "a", 1, 0, Decimal("4.0000"), None)],  # unknown store: dropped
+        "wh_code string, warehouse_name string, put_date date, sku string, positive_variance_units long, "
+        "negative_variance_units long, positive_variance_value decimal(18,4), negative_variance_value decimal(18,4)",
+    )
+    got = {(r.ds_code, r.day): r for r in adjustment_rate(adjustments, valuation, countries).collect()}
+    assert set(got) == {("DSAE000001", d1), ("DSAE000003", d1)}
+    a = got[("DSAE000001", d1)]
+    assert (a.up_units, a.down_units, a.up_value, a.down_value) == (3, 2, 1.5, 2.01)
+    assert a.adj_value == 3.51 and a.stock_value == 200.0
+    assert a.adj_pct == 1.755  # 100 * 3.51 / 200, three places
+    b = got[("DSAE000003", d1)]
+    assert b.adj_value == 4.0 and b.stock_value is None and b.adj_pct is None
