@@ -354,7 +354,8 @@ def top_driver_tiers(ledger: DataFrame, n: int = 3, share_min: float = 10.0) ->
         .agg(F.max("metric_value").alias("metric_value"))
     )
     totals = Window.partitionBy("agent", "day")
-    share = F.round(F.lit(100.0) * F.col("metric_value") / F.sum("metric_value").over(totals), 2)
+    # A day whose values are all 0 has no shares (NULL), rather than failing on a zero total.
+    share = F.round(F.try_divide(F.lit(100.0) * F.col("metric_value"), F.sum("metric_value").over(totals)), 2)
     ranked = per_store.withColumn("share_pct", share).withColumn(
         "share_rank",
         F.row_number().over(totals.orderBy(F.col("share_pct").desc_nulls_last(), F.col("ds_code").asc())),

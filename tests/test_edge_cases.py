@@ -96,3 +96,20 @@ def test_run_history_equals_one_summary_per_night(spark):
         nightly += [tuple(r) for r in sweep.run_summary(spark, root, day, start).collect()]
     assert history == sorted(nightly)
     assert len({r[1] for r in history}) == 9
+
+
+def test_top_drivers_with_an_all_zero_day(spark):
+    from storepulse.operators.alerts import top_driver_tiers
+
+    t = dt.datetime(2026, 4, 2, 8, tzinfo=dt.timezone.utc)
+    # Made-up ledger rows: one day where every logged value is 0, one day with a clear top store.
+    ledger = spark.createDataFrame(
+        [(1, "skips", "DSAE000001", 0.0, t), (2, "skips", "DSAE000002", 0.0, t),
+         (3, "skips", "DSAE000001", 90.0, t + dt.timedelta(days=1)), (4, "skips", "DSAE000002", 10.0, t + dt.timedelta(days=1))],
+        "id long, agent string, ds_code string, metric_value double, drafted_at timestamp",
+    )
+    got = {(r.day, r.ds_code): r for r in top_driver_tiers(ledger).collect()}
+    zero = [r for (d, _), r in got.items() if d == dt.date(2026, 4, 2)]
+    assert len(zero) == 2 and all(r.share_pct is None for r in zero)
+    top = got[(dt.date(2026, 4, 3), "DSAE000001")]
+    assert (top.share_pct, top.share_rank) == (90.0, 1)
