@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, token_files as files
+from storepulse.llm import bpe, exact_dedup, pii, url_filter as urls
+from storepulse.llm import token_files as files
 from storepulse.llm.shared import shared_folder
 
 
@@ -39,3 +40,44 @@ def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+#: Whole domains first, then the exceptions among their pages.
+URL_RULES = [
+    urls.Rule("allow", "org"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+]
+#: Words in host names of trades that a training corpus does without.
+UNWANTED_HOSTS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam"]
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every page's URL by rules, and by the list of addresses found on hosts of unwanted trades."""
+    pages = table(spark, sf_dir, "pages")
+    return urls.filter_urls(pages, urls.with_host_terms(pages, UNWANTED_HOSTS), URL_RULES)
+
+
+#: The kinds that plain patterns define; the others need context or a checksum of their own.
+PLAIN_KINDS = ("email", "ip", "card", "phone")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count personal data in every text and list its places."""
+    found = pii.find_personal_data(table(spark, sf_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda x: x["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(of(*PLAIN_KINDS)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of equal texts and whether it is the one that stays."""
+    return exact_dedup.copy_groups(table(spark, sf_dir, "documents"))
