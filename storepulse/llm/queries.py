@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, exact_dedup, pii, url_filter as urls
+from storepulse.llm import bpe, exact_dedup, packing, pii, url_filter as urls
 from storepulse.llm import token_files as files
-from storepulse.llm.shared import shared_folder
+from storepulse.llm.shared import shared_folder, stored
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,19 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts and whether it is the one that stays."""
     return exact_dedup.copy_groups(table(spark, sf_dir, "documents"))
+
+
+#: Tokens in a training sequence.
+SEQUENCE_LENGTH = 2048
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack every document's tokens into training sequences."""
+    return pack_documents(table(spark, sf_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Each piece's place in its document and in a sequence, with a checksum of its ids."""
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_LENGTH)
+    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(pieces, SEQUENCE_LENGTH, ["doc_id", "piece", "start"])
