@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, exact_dedup, packing, pii, url_filter as urls
+from storepulse.llm import bpe, exact_dedup, near_duplicates as near, packing, pii, url_filter as urls
 from storepulse.llm import token_files as files
 from storepulse.llm.shared import shared_folder, stored
 
@@ -97,3 +97,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_LENGTH)
     pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack(pieces, SEQUENCE_LENGTH, ["doc_id", "piece", "start"])
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, over all documents."""
+    return near.near_duplicate_groups(table(spark, sf_dir, "documents"))

@@ -27,8 +27,12 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYT
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:
-    """The column's texts; null counts as empty."""
-    return pc.fill_null(batch[column].cast(pa.large_string()), "")
+    """The column's texts; null counts as empty.
+
+    They are copied to buffers of their own, as some string functions misread
+    those of a slice.
+    """
+    return pc.fill_null(batch[column].cast(pa.large_string()).take(pa.array(np.arange(len(batch)))), "")
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
