@@ -10,8 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, exact_dedup, near_duplicates as near, packing, pii, url_filter as urls
+from storepulse.llm import bpe, exact_dedup, packing, pii, quality_classifier
+from storepulse.llm import near_duplicates as near
+from storepulse.llm import quality_rules as rules
 from storepulse.llm import token_files as files
+from storepulse.llm import url_filter as urls
+from storepulse.llm.labelled import held_out, training_texts
 from storepulse.llm.shared import shared_folder, stored
 
 
@@ -102,3 +106,20 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates, over all documents."""
     return near.near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every text's quality with word vectors of the whole corpus."""
+    docs = table(spark, sf_dir, "documents")
+    vectors, network = quality_classifier.train_quality(docs, training_texts(docs, table(spark, sf_dir, "labels"), "quality"))
+    return with_prediction(quality_classifier.score_quality(docs, vectors, network), least=0.3)
+
+
+def with_prediction(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the quality rules to every text."""
+    docs = table(spark, sf_dir, "documents")
+    return rules.judge_quality(docs, rules.train_rules(training_texts(docs, table(spark, sf_dir, "labels"), "quality")))
