@@ -6,8 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS_PER_ITEM = 16
-#: A filter is broadcast up to this many blocks (about 100 MB in memory); beyond it Spark joins by shuffle.
-BROADCAST_BLOCKS = 2_000_000
+#: Tables of one or two numbers a row, such as filters, are broadcast up to this many rows (about 100 MB in memory).
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(rows: DataFrame, most: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows; otherwise Spark joins it by shuffle.
+
+    ``most`` bounds the number of rows where that is known without counting.
+    """
+    return F.broadcast(rows) if (rows.count() if most is None else most) <= BROADCAST_ROWS else rows
 
 
 def block_count(items: int) -> int:
@@ -33,7 +41,6 @@ def word_of(bits: Column) -> Column:
 
 def may_hold(rows: DataFrame, hashed: str, words: DataFrame, blocks: int, name: str) -> DataFrame:
     """Add ``name``: whether the filter ``words`` (``block``, ``word``) may hold the row's hash; false for a null hash."""
-    words = F.broadcast(words) if blocks <= BROADCAST_BLOCKS else words
     mask = word_of(bits_of(F.col(hashed)))
     found = F.coalesce(F.col("word").bitwiseAND(mask) == mask, F.lit(False))
-    return rows.withColumn("block", block_of(F.col(hashed), blocks)).join(words, "block", "left").withColumn(name, found).drop("block", "word")
+    return rows.withColumn("block", block_of(F.col(hashed), blocks)).join(broadcast_if_small(words, blocks), "block", "left").withColumn(name, found).drop("block", "word")

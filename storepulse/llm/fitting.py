@@ -25,14 +25,18 @@ class Adam:
             x -= self.rate * (a / (1 - 0.9**self.steps)) / (np.sqrt(b / (1 - 0.999**self.steps)) + 1e-8)
 
 
-def calibrated(scores: np.ndarray, labels: np.ndarray, steps: int = 400) -> tuple[float, float]:
-    """Slope and shift that turn raw scores into probabilities with the least log loss; the slope stays positive."""
+def calibrated(scores: np.ndarray, labels: np.ndarray, even: bool = False, steps: int = 400) -> tuple[float, float]:
+    """Slope and shift that turn raw scores into probabilities with the least log loss; the slope stays positive.
+
+    With ``even``, both labels count as equally frequent.
+    """
+    weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) if even else 1.0
     scale = float(np.abs(scores).mean()) or 1.0
     x = scores / scale
     slope, shift = np.zeros(1), np.zeros(1)
     optimiser = Adam([slope, shift], 0.05)
     for _ in range(steps):
-        error = sigmoid(x * np.exp(slope) + shift) - labels
+        error = (sigmoid(x * np.exp(slope) + shift) - labels) * weight
         optimiser.step([np.array([(error * x * np.exp(slope)).mean()]), np.array([error.mean()])])
     return float(np.exp(slope[0]) / scale), float(shift[0])
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.bloom import BROADCAST_BLOCKS, bits_of, block_count, block_of, may_hold, word_of
+from storepulse.llm.bloom import bits_of, block_count, block_of, broadcast_if_small, may_hold, word_of
 from storepulse.llm.components import components
 from storepulse.llm.shared import stored
 from storepulse.llm.shingles import set_signatures, shingle_sets, sketches
@@ -189,9 +189,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = stored(same.select("doc_id", "first").distinct(), "copies")
 
     # Of equal sets, one looks for partners.
-    copies = same.select("doc_id")
-    copies = F.broadcast(copies) if copies.count() <= BROADCAST_BLOCKS else copies
-    keys = usable.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    keys = usable.join(broadcast_if_small(same.select("doc_id")), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
     families = stored(families_of(keys), "families")
 
     needed = families.select("doc_id").distinct()
@@ -210,5 +208,5 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the least ``doc_id``; all columns stay."""
     groups = near_duplicate_groups(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, exact_dedup, packing, pii, quality_classifier
+from storepulse.llm import bpe, exact_dedup, packing, pii, quality_classifier, toxicity
 from storepulse.llm import near_duplicates as near
 from storepulse.llm import quality_rules as rules
 from storepulse.llm import token_files as files
@@ -123,3 +123,14 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the quality rules to every text."""
     docs = table(spark, sf_dir, "documents")
     return rules.judge_quality(docs, rules.train_rules(training_texts(docs, table(spark, sf_dir, "labels"), "quality")))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every text's toxicity."""
+    docs = table(spark, sf_dir, "documents")
+    return with_prediction(toxicity.score_toxicity(docs, toxicity_model(docs, sf_dir)), least=0.5)
+
+
+def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.InsultModel:
+    """Learn from those of ``docs`` that ``labels`` covers."""
+    return toxicity.train_toxicity(training_texts(docs, table(docs.sparkSession, sf_dir, "labels"), "toxic"))
