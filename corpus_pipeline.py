@@ -8,6 +8,7 @@ last, which places every document's tokens in training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.llm import exact_dedup, near_duplicates, pii, queries, toxicity
 from storepulse.llm.shared import stored
@@ -29,8 +30,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    return pii.hide_personal_data(docs)
+    """Replace personal data in the texts by its kind, and count their characters anew."""
+    hidden = pii.hide_personal_data(docs)
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
