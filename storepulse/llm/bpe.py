@@ -13,6 +13,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from storepulse.llm.encoding import byte_characters
 from storepulse.llm.text import blocks, texts_of
 
 #: Chunks of text that one task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: White space as Unicode defines it; Python's own class also has the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No pair has this rank.
@@ -140,6 +141,12 @@ class WordTokenizer:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This process's tokenizer, which keeps what it remembers from one task to the next."""
+    return WordTokenizer(path)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Replace ``text`` by ``ids``, the tokens of the whole text, next to ``doc_id``.
 
@@ -148,7 +155,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokenizer(tokenizer)
+        known = word_tokenizer(tokenizer)
         for block in blocks(batches, "text"):
             ids = known.encode(texts_of(block, "text").to_pylist())
             yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -161,7 +168,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``decoded``, the tokens of ``ids`` joined by spaces, to ``doc_id`` and ``ids``.  Null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokenizer(tokenizer)
+        known = word_tokenizer(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 block = batch.slice(at, 500)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces that the memory of one encoder holds before it starts afresh.
-REMEMBERED = 1_000_000
+#: Pieces that an encoder's newer and older memory hold each.
+REMEMBERED = 600_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -27,12 +28,14 @@ class TextEncoder(dict):
 
     A byte-level tokenizer never joins characters across a space that stands
     before a word, so texts are cut there and each distinct piece is encoded
-    once and remembered.  Texts that contain a special token's own string, and
+    once and remembered, until twice as many new ones have come without it.  Texts that contain a special token's own string, and
     all texts of other kinds of tokenizer, are encoded whole.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.closings: dict[str, bytes] = {"": b""}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -48,27 +51,40 @@ class TextEncoder(dict):
         )
         self.special = [x["content"] for x in parts["added_tokens"]]
         self.characters = byte_characters()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.cut = re.compile(r" (?=\S)").split
-        # A plain Latin word with closing punctuation: the two are encoded apart from each other.
-        self.plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)").fullmatch
+        # Plain Latin words, each with closing marks, and perhaps a line break between two: all are encoded apart.
+        word = r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@[-`{-~]{0,8})"
+        self.plain = re.compile(rf"{word}(?:\n{word})?").fullmatch
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         """Ids of a piece with the space before it."""
-        if plain := self.plain(piece):
-            word, end = plain.groups()
-            if end:
-                ids = self[word] + self.whole(end)
-            else:
-                shown = f" {word}".encode().decode("latin-1").translate(self.characters)
-                ids = np.array([x.id for x in self.model.tokenize(shown)], "<u4").tobytes()
-        else:
-            ids = self.whole(f" {piece}")
+        ids = self.older.get(piece) or self.fresh(piece)
         self[piece] = ids
         return ids
 
+    def fresh(self, piece: str) -> bytes:
+        plain = self.plain(piece)
+        if not plain:
+            return self.whole(f" {piece}")
+        word, closing, next_word, next_closing = plain.groups()
+        ids = self.word(f" {word}") + self.closing(closing)
+        if next_word:
+            ids += self.closing("\n") + self.word(next_word) + self.closing(next_closing)
+        return ids
+
+    def word(self, word: str) -> bytes:
+        shown = word.encode().decode("latin-1").translate(self.characters)
+        return b"".join([self.id_bytes[x.id] for x in self.model.tokenize(shown)])
+
+    def closing(self, marks: str) -> bytes:
+        if marks not in self.closings:
+            self.closings[marks] = self.whole(marks)
+        return self.closings[marks]
+
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; null counts as empty."""
         if not text:
@@ -76,6 +92,13 @@ class TextEncoder(dict):
         if not self.by_piece or any(x in text for x in self.special):
             return self.whole(text)
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         first, *rest = self.cut(text)
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """This process's encoder, which keeps what it remembers from one task to the next."""
+    return TextEncoder(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storepulse.llm.configurations import pack_histogram
-from storepulse.llm.encoding import TextEncoder
+from storepulse.llm.encoding import text_encoder
 from storepulse.llm.text import blocks
 
 #: Pieces of one length are ranked in groups of about this many.
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for block in blocks(batches, "text"):
             rows: list[tuple[int, int, int, int, bytes]] = []

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.encoding import TextEncoder
+from storepulse.llm.encoding import text_encoder
 from storepulse.llm.text import blocks
 
 INDEX = "index.json"
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        name, encoder = f"shard-{uuid.uuid4().hex}", TextEncoder(tokenizer)
+        name, encoder = f"shard-{uuid.uuid4().hex}", text_encoder(tokenizer)
         documents = tokens = 0
         first = None
         for block in blocks(batches, "text"):
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
 
 def vocabulary_size(tokenizer: str) -> int:
-    return TextEncoder(tokenizer).tokenizer.get_vocab_size()
+    return text_encoder(tokenizer).tokenizer.get_vocab_size()
 
 
 def mapped(store: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
