@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -104,8 +105,9 @@ class WordTokenizer:
         split = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split.replace(r"\s", SPACE)).findall
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
-        self.tokens = {i: x for x, i in model["vocab"].items()} | {i: x for x, i in self.special.items()}
-        self.chunks: dict[str, list[int]] = {}
+        tokens = {i: x for x, i in model["vocab"].items()} | {i: x for x, i in self.special.items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+        self.chunks: dict[str, bytes] = {}
 
     def parts(self, chunk: str) -> list[int | bytes]:
         """A chunk's special ids, and its words as bytes."""
@@ -125,20 +127,23 @@ class WordTokenizer:
         words = list({y for x in found.values() for y in x if isinstance(y, bytes)})
         ids = dict(zip(words, self.merges.encode(words))) if words else {}
         for chunk, parts in found.items():
-            self.chunks[chunk] = [i for x in parts for i in (ids[x] if isinstance(x, bytes) else (x,))]
+            self.chunks[chunk] = np.array([i for x in parts for i in (ids[x] if isinstance(x, bytes) else (x,))], np.int32).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.LargeListArray:
         """Ids of each text.  No word crosses a space or line break, so what lies between them is encoded once."""
         split = [x.replace("\n", " ").split(" ") for x in texts]
         if len(self.chunks) > REMEMBERED:
             self.chunks.clear()
         self.learn(set().union(*split) - self.chunks.keys())
-        known = self.chunks.__getitem__
-        return [[i for ids in map(known, x) for i in ids] for x in split]
+        ids = [b"".join(map(self.chunks.__getitem__, x)) for x in split]
+        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    def decode(self, ids: list[int]) -> str:
-        """The ids' tokens joined by spaces, special ones too."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Each row's tokens joined by spaces, special ones too; null ids give an empty text."""
+        offsets = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))]
+        tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.tokens.take(ids.flatten()))
+        return pc.binary_join(tokens, " ")
 
 
 @cache
@@ -158,7 +163,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         known = word_tokenizer(tokenizer)
         for block in blocks(batches, "text"):
             ids = known.encode(texts_of(block, "text").to_pylist())
-            yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([block["doc_id"], ids.cast(pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     schema = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))])
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
@@ -172,7 +177,6 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 block = batch.slice(at, 500)
-                texts = pa.array([known.decode(x or []) for x in block["ids"].to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([block["doc_id"], block["ids"], texts], ["doc_id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([block["doc_id"], block["ids"], known.decode(block["ids"]).cast(pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, StructType([*encoded.select("doc_id", "ids").schema, StructField("decoded", StringType())]))
