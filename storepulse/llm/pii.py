@@ -101,10 +101,12 @@ def starts_of(pieces: Column) -> Column:
     )
     before = running_totals(F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda a, b: a + b)))
 
-    def shifted(run: Column, i: Column) -> Column:
-        return F.transform(F.slice(running_totals(run), F.lit(1), F.size(run)), lambda at: at + F.get(before, i))
+    def shifted(run: Column, first: Column) -> Column:
+        return F.transform(running_totals(run), lambda at: at + first)
 
-    return F.flatten(F.transform(runs, shifted))
+    # Each run's totals end where the next run starts; the last entry of all is the text's end.
+    starts = F.zip_with(runs, F.slice(before, F.lit(1), F.size(runs)), lambda run, first: F.slice(shifted(run, first), F.lit(1), F.size(run)))
+    return F.flatten(starts)
 
 
 def with_pieces(text: Column, kind: Kind) -> Column:

@@ -46,7 +46,7 @@ def canonical(host: Column, path: Column) -> Column:
 
 def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest fitting rule as a struct of ``rule`` and ``verdict``; null where none fits."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=lambda x: len(x.host + x.path)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
