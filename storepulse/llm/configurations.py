@@ -16,8 +16,9 @@ import numpy as np
 
 #: Rounds of pricing.
 ROUNDS = 40
-#: How strongly a length's price falls with the share of it that is held.
-RATE = 2.0
+#: How strongly a length's price falls with the share of it that is held.  The next rate is tried where one leaves room to spare.
+RATES = (2.0, 0.0)
+SPARE = 1.002
 #: A configuration gets bins for this share of what its scarcest length still needs.
 STRIDE = 0.5
 
@@ -38,7 +39,7 @@ def dearest_sets(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list
     return choice.tolist()
 
 
-def solve(lengths: np.ndarray, needed: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
+def solve(lengths: np.ndarray, needed: np.ndarray, capacity: int, rate: float) -> dict[tuple[int, ...], float]:
     """An approximate solution of the linear program: bins for each configuration, given by its places in ``lengths``.
 
     Each knapsack prices one configuration for every length, the dearest that contains it.
@@ -47,9 +48,13 @@ def solve(lengths: np.ndarray, needed: np.ndarray, capacity: int) -> dict[tuple[
     open_need = needed.astype(float).tolist()
     solution: dict[tuple[int, ...], float] = {}
     for _ in range(ROUNDS):
-        prices = lengths * np.exp(RATE * (np.array(open_need) / needed - 1))
+        prices = lengths * np.exp(rate * (np.array(open_need) / needed - 1))
         choice = dearest_sets(lengths, prices, capacity)
+        # Short lengths fill up bins of longer ones before they get bins of their own.
+        longest = max((size for size, need in zip(sizes, open_need) if need >= 1), default=0)
         for first in range(len(sizes) - 1, -1, -1):
+            if sizes[first] * 2 < longest:
+                break
             items, room = [first], capacity - sizes[first]
             while choice[room] >= 0:
                 items.append(choice[room])
@@ -69,14 +74,29 @@ def pack_histogram(lengths: np.ndarray, needed: np.ndarray, capacity: int) -> li
     Returns pairs of one bin's lengths and the number of such bins.  No length
     exceeds ``capacity`` or is below 1.
     """
+    if not len(lengths):
+        return []
+    least = float((lengths * needed).sum()) / capacity
+    fewest: dict[tuple[int, ...], int] = {}
+    for rate in RATES:
+        packed = rounded(lengths, needed, capacity, solve(lengths, needed, capacity, rate))
+        if not fewest or sum(packed.values()) < sum(fewest.values()):
+            fewest = packed
+        if sum(fewest.values()) <= SPARE * least + 1:
+            break
+    return [(list(contents), bins) for contents, bins in fewest.items()]
+
+
+def rounded(lengths: np.ndarray, needed: np.ndarray, capacity: int, solution: dict[tuple[int, ...], float]) -> dict[tuple[int, ...], int]:
+    """Whole bins of the solution, and the items that they leave where they fit best."""
     left = needed.astype(np.int64).copy()
     packed: dict[tuple[int, ...], int] = {}
-    for items, bins in solve(lengths, needed, capacity).items() if len(lengths) else ():
+    for items, bins in solution.items():
         if bins >= 1:
             np.subtract.at(left, list(items), int(bins))
             packed[tuple(lengths[list(items)].tolist())] = int(bins)
     place_best_fit(lengths, left, capacity, packed)
-    return [(list(contents), bins) for contents, bins in packed.items()]
+    return packed
 
 
 def place_best_fit(lengths: np.ndarray, left: np.ndarray, capacity: int, packed: dict[tuple[int, ...], int]) -> None:
