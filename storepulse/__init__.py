@@ -1,4 +1,4 @@
-"""storepulse: store-operations metrics, severity tiers and alerting on Spark.
+"""storepulse: store metrics, severity tiers and alerting on Spark.
 
 Feeds of a network of delivery-only grocery stores (attendance, picking,
 skips, complaints, expiry checks, sales, stock counts, putaway backlog and

@@ -51,7 +51,7 @@ def daily_store_scorecard(
         F.sum(F.coalesce("outbound_time_picking", F.lit(0))).alias("pick_seconds"),
     )
     counts = stock_counts.groupBy(F.col("partner_warehouse_code").alias("ds_code"), F.col("created_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("lines_counted"),
+        F.count_if(F.coalesce(F.col("job_line_status") != "not_counted", F.lit(False))).alias("lines_counted"),
         F.sum("variance_").alias("net_variance"),
         F.sum(F.when(F.col("variance_") > 0, F.col("variance_")).otherwise(0)).alias("positive_variance"),
         F.sum(F.when(F.col("variance_") < 0, F.col("variance_")).otherwise(0)).alias("negative_variance"),
@@ -87,7 +87,7 @@ def daily_store_scorecard(
         z("logged_in").alias("logged_in"),
         z("orders").alias("orders"), z("items_picked").alias("items_picked"), z("pickers").alias("pickers"),
         ratio_half_up(z("items_picked"), z("orders"), 2, mult=1).alias("items_per_order"),
-        ratio_half_up(z("items_picked"), z("pickers"), 0, mult=1).alias("items_per_picker"),
+        ratio_half_up(z("items_picked"), z("present"), 0, mult=1).alias("items_per_present"),
         ratio_half_up(z("items_picked"), z("pick_seconds"), 0, mult=3600).alias("iph"),
         (z("inbound_units") if inbound is not None else F.lit(0).cast("long")).alias("inbound_units"),
         (z("inbound_users") if inbound is not None else F.lit(0).cast("long")).alias("inbound_users"),

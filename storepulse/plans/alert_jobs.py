@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse import config
@@ -64,7 +65,14 @@ def alert_notification_outbox(spark: SparkSession, root: str, outbox_path: str |
     routed = notify.route_alerts(t.alert_ledger, clean_store_directory(t.stores))
     drafts = al._cut_lineage(notify.notification_outbox(routed), spark)
     path = outbox_path or warehouse_path(spark, "outbox")
-    drafts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    try:
+        # A rerun adds what is new and leaves earlier notifications as they are.
+        fresh = al._cut_lineage(drafts.join(spark.read.parquet(path).select("alert_id"), "alert_id", "left_anti").select(*drafts.columns), spark)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fresh = drafts
+    fresh.write.mode("append").partitionBy("day").parquet(path)
     return drafts
 
 
@@ -83,7 +91,8 @@ def monitor_tier_counts(spark: SparkSession, root: str, now: dt.datetime = confi
 
 
 def top_driver_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return al.top_driver_tiers(Tables(spark, root).alert_ledger)
+    """Per monitor and day, the top three stores by share of the total that are also over the monitor's critical cut."""
+    return al.top_driver_tiers(Tables(spark, root).alert_ledger).where("tier = 3")
 
 
 def latest_thresholds(spark: SparkSession, root: str) -> DataFrame:

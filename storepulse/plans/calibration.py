@@ -90,7 +90,7 @@ def calibration_report(
             s.schema
             parts.append(s)
         except Exception as exc:
-            errors.append((monitor, f"{type(exc).__name__}: {str(exc)[:400]}"))
+            errors.append((monitor, f"{type(exc).__name__}: {str(exc)}"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

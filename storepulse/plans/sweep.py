@@ -15,6 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +160,7 @@ MONITORS: tuple[Monitor, ...] = (
     ),
     Monitor(
         "putaway_delay", "breach_qty", _single(J.putaway_sla_breach, J.putaway_breach_tiers, None, 0),
-        key_has_view=False, rows=_range_rows(J.putaway_sla_breach, J.putaway_breach_tiers), offsets=(0,),
+        key_has_view=False, entity="storage_class", rows=_range_rows(J.putaway_sla_breach, J.putaway_breach_tiers), offsets=(0,),
     ),
     Monitor("stocktake", "adherence_gap_pct", _stocktake, rows=_stocktake_rows, offsets=(0,)),
     Monitor("audit", "score1", _audit),
@@ -216,7 +217,7 @@ def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors=MONI
             env = alert_records(tiered, m, names)
             env.schema
         except Exception as exc:
-            errors.append((m.agent, f"{type(exc).__name__}: {str(exc)[:400]}"))
+            errors.append((m.agent, f"{type(exc).__name__}: {exc}"))
             continue
         candidates.append(env)
         # One narrow row per metric row and per candidate; counted below in one aggregation.
@@ -274,7 +275,7 @@ def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monit
             metrics.schema
             tiered.schema
         except Exception as exc:
-            errors += [(r, m.agent, f"{type(exc).__name__}: {str(exc)[:400]}") for r in report_days]
+            errors += [(r, m.agent, f"{type(exc).__name__}: {exc}") for r in report_days]
             continue
         marks.append(metrics.select("report_day", F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
         marks.append(tiered.select("report_day", F.lit(m.agent).alias("agent"), F.coalesce(F.col("tier").cast("int"), F.lit(0)).alias("tier")))
@@ -350,8 +351,10 @@ def daily_monitor_sweep(
     try:
         appended = spark.read.parquet(ledger_path).where(F.col("run_id") != run_id)
         state = state.unionByName(appended.select(*ALERT_LEDGER.fieldNames()))
-    except Exception:
-        appended = None
+    except AnalysisException as error:
+        # The first sweep finds no log yet; any other failure must not switch the cooldown off.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
 
     cand, runs = sweep_candidates(spark, root, day)
     kept = al.alert_cooldown(cand, state, now)

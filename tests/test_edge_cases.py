@@ -113,3 +113,31 @@ def test_top_drivers_with_an_all_zero_day(spark):
     assert len(zero) == 2 and all(r.share_pct is None for r in zero)
     top = got[(dt.date(2026, 4, 3), "DSAE000001")]
     assert (top.share_pct, top.share_rank) == (90.0, 1)
+
+
+def test_outbox_keeps_earlier_notifications(spark, scratch_dir):
+    from storepulse.plans import alert_jobs
+
+    path, root = f"{scratch_dir}/outbox", data_dir("sf0.001")
+    drafts = alert_jobs.alert_notification_outbox(spark, root, path)
+    ids = sorted(r.alert_id for r in drafts.collect())
+    alert_jobs.alert_notification_outbox(spark, root, path)
+    assert sorted(r.alert_id for r in spark.read.parquet(path).collect()) == ids
+
+
+def test_putaway_alerts_of_each_storage_class_have_their_own_key():
+    monitor = next(m for m in sweep.MONITORS if m.agent == "putaway_delay")
+    assert monitor.entity == "storage_class"
+
+
+def test_sweep_raises_when_its_log_cannot_be_read(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    # Made up: a log folder that holds no Parquet.
+    os.makedirs(f"{scratch_dir}/broken/run_id=x")
+    with open(f"{scratch_dir}/broken/run_id=x/part-0.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        sweep.daily_monitor_sweep(spark, data_dir("sf0.001"), ledger_path=f"{scratch_dir}/broken", runs_path=f"{scratch_dir}/broken-runs")
