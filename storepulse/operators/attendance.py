@@ -232,7 +232,8 @@ def attendance_vendor(
     stores_hit = flagged.select("country", "day", "id_vendor", "wh_code").distinct().groupBy(
         "country", "day", "id_vendor"
     ).agg(F.count(F.lit(1)).alias("stores_affected"))
-    names = bounded_broadcast(vendors.select("id_vendor", "shortcode", "vendor_name", "vendor_email"))
+    # Staff matched by name to a vendor out of scope go here.
+    names = bounded_broadcast(vendors.where(F.col("in_scope") == 1).select("id_vendor", "shortcode", "vendor_name", "vendor_email"))
     return (
         counts.where(F.col("rostered") > 0)
         .join(stores_hit, ["country", "day", "id_vendor"])

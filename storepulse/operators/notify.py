@@ -29,6 +29,11 @@ def _clean_list(*items: Column) -> Column:
     return F.array_distinct(F.transform(kept, lambda x: F.lower(F.trim(x))))
 
 
+def _filled(text: Column) -> Column:
+    """``text``, or NULL when it is blank."""
+    return F.when(F.trim(text) != "", text)
+
+
 def _country_lead(country: Column) -> Column:
     pairs = []
     for code, address in config.ROUTING_COUNTRY_LEADS.items():
@@ -53,8 +58,9 @@ def route_alerts(alerts: DataFrame, store_dir: DataFrame, vendor_dir: DataFrame
 
     ``store_dir`` is a cleaned store directory (ds_code, country, am_email and
     optional lead and logistics addresses); ``vendor_dir`` maps a vendor short
-    code to its address.  A missing first recipient falls back to the owner,
-    who is also always the last copy.
+    code to its address, which serves where the alert itself names none.  A
+    missing first recipient falls back to the owner, who is also always the
+    last copy; for an audit alert the owner stands in for the area manager.
     """
     keep = ["ds_code", "country", "am_name", "am_email"]
     optional = [c for c in ("lead_email", "logistics_email") if c in store_dir.columns]
@@ -80,8 +86,8 @@ def route_alerts(alerts: DataFrame, store_dir: DataFrame, vendor_dir: DataFrame
     logistics_mail = F.col("logistics_email") if "logistics_email" in optional else F.col("_p")["logistics_email"]
 
     to = (
-        F.when(role == "vendor", _clean_list(F.col("_p")["vendor_email"], F.col("dir_vendor_email")))
-        .when(role == "audit", _clean_list(F.col("am_email"), lead_mail, logistics_mail))
+        F.when(role == "vendor", _clean_list(F.coalesce(_filled(F.col("_p")["vendor_email"]), F.col("dir_vendor_email"))))
+        .when(role == "audit", _clean_list(F.coalesce(_filled(F.col("am_email")), owner), lead_mail, logistics_mail))
         .otherwise(_clean_list(F.col("am_email")))
     )
     to = F.when(F.size(to) > 0, to).otherwise(F.array(owner))

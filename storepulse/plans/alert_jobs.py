@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse import config
 from storepulse.operators import alerts as al
@@ -42,13 +43,18 @@ def tier3_calendar(spark: SparkSession, root: str, end: dt.date = config.DEFAULT
     return al.tier3_calendar(Tables(spark, root).alert_ledger, end)
 
 
-def alert_routing(spark: SparkSession, root: str) -> DataFrame:
-    """Recipients and copies of every logged alert by its monitor's role policy."""
+def alert_routing(spark: SparkSession, root: str, vendor_directory: DataFrame | None = None) -> DataFrame:
+    """Recipients and copies of every logged alert by its monitor's role policy.
+
+    ``vendor_directory`` is the output of ``vendor_directory_load``; vendors that share a short code count as one.
+    """
     from storepulse.operators import notify
     from storepulse.sources.directories import clean_store_directory
 
     t = Tables(spark, root)
-    return notify.route_alerts(t.alert_ledger, clean_store_directory(t.stores)).select(
+    if vendor_directory is not None:
+        vendor_directory = vendor_directory.groupBy("shortcode").agg(F.min_by("vendor_email", "id_vendor").alias("vendor_email"))
+    return notify.route_alerts(t.alert_ledger, clean_store_directory(t.stores), vendor_directory).select(
         "id", "agent", "sub_tab", "ds_code", "tier", "country", "routing_role", "recipients", "copies"
     )
 
@@ -84,10 +90,12 @@ def alert_detail(spark: SparkSession, root: str, monitor: str = "attendance", vi
     return notify.alert_detail(t.alert_ledger, clean_store_directory(t.stores), monitor, view)
 
 
-def monitor_tier_counts(spark: SparkSession, root: str, now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
-    """Status tiles: per monitor, alerts of the last 48 hours on its primary view."""
+def monitor_tier_counts(
+    spark: SparkSession, root: str, runs: DataFrame | None = None, now: dt.datetime = config.DEFAULT_NOW
+) -> DataFrame:
+    """Status tiles: per monitor, alerts of the last 48 hours on its primary view, and its last of the recorded ``runs``."""
     registry = spark.createDataFrame([(m,) for m in config.MONITOR_NAMES], "agent string")
-    return al.monitor_tier_counts(Tables(spark, root).alert_ledger, registry, None, now)
+    return al.monitor_tier_counts(Tables(spark, root).alert_ledger, registry, None if runs is None else latest_run(runs), now)
 
 
 def top_driver_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +105,6 @@ def top_driver_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Newest rolling pick-rate cuts per country and bucket, from the cut history of every report day."""
-    from pyspark.sql import functions as F
-
     from storepulse.plans import store_jobs
 
     history = store_jobs.rolling_pick_cuts(spark, root).select(
@@ -114,11 +120,11 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return sweep.run_summary(spark, root)
 
 
-def latest_run(spark: SparkSession, root: str) -> DataFrame:
-    """The newest run of each monitor over the run records of the last three nightly sweeps."""
+def latest_run(runs: DataFrame) -> DataFrame:
+    """The most recently started run of each monitor in the recorded ``runs``, finished or not."""
     from storepulse.plans import sweep
 
-    return sweep.latest_run(sweep.run_history(spark, root))
+    return sweep.latest_run(runs)
 
 
 def daily_monitor_sweep(spark: SparkSession, root: str) -> DataFrame:

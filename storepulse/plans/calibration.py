@@ -42,15 +42,20 @@ OWN_RULES = {
 }
 
 
-def default_samples(spark: SparkSession, root: str, extra: dict | None = None) -> dict[str, Callable[[], DataFrame]]:
-    """Sample builders per monitor; ``extra`` adds or replaces builders (for feeds such as putaway)."""
+def default_samples(
+    spark: SparkSession, root: str, extra: dict | None = None, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 8
+) -> dict[str, Callable[[], DataFrame]]:
+    """Sample builders per monitor; ``extra`` adds or replaces builders (for feeds such as putaway).
+
+    The putaway backlog is summed over the ``days`` days ending ``end``.
+    """
     samples: dict[str, Callable[[], DataFrame]] = {
         "attendance": lambda: J.dist_attendance(spark, root),
         "pick_rate": lambda: J.dist_pick_rate(spark, root),
         "skips": lambda: J.dist_skip_rate(spark, root),
         "defects": lambda: J.dist_defect_rate(spark, root),
         "fefo": lambda: J.dist_fefo_rate(spark, root),
-        "putaway_delay": lambda: J.dist_putaway_breach(spark, root),
+        "putaway_delay": lambda: J.dist_putaway_breach(spark, root, end, days),
         "missing_inventory": lambda: J.dist_missing_inventory(spark, root),
         "stocktake": lambda: J.dist_stocktake_gap(spark, root),
         "audit": lambda: J.dist_audit_score(spark, root),
@@ -134,7 +139,7 @@ def threshold_calibration(
     extra_samples: dict | None = None,
 ) -> DataFrame:
     """The eight-day calibration report ending ``end``, written as a table and returned as written."""
-    report = calibration_report(spark, default_samples(spark, root, extra_samples), end, days).withColumn(
+    report = calibration_report(spark, default_samples(spark, root, extra_samples, end, days), end, days).withColumn(
         "window_end", F.lit(end)
     )
     path = target or warehouse_path(spark, "calibration_report")

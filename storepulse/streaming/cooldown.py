@@ -1,89 +1,60 @@
 """The 48-hour alert cooldown over a stream of candidates.
 
-State per key is the last emitted time plus the candidates not yet behind
-the watermark.  A candidate is decided only once the watermark has passed
-it, in event-time order (ties by id), so arrival order inside the watermark
-delay cannot change the result; suppressed candidates never restart the
-clock.  An event-time timeout wakes a key when the watermark passes its
-oldest pending candidate, even if no new row of that key arrives.  The state
-lives in the query's checkpoint, so a restarted query resumes where it
-stopped.  Only this step runs Python on the executors (Arrow batches per
-key); everything around it is built-in.
+A candidate that arrives late can change which later ones of its key are
+emitted, so no decision is final while rows may still come.  Each micro-batch
+is stored as it came, and every key it touches is replayed over all of that
+key's stored candidates.  The outcome is written beside the batch; a key's
+newest outcome is the valid one.  The result therefore equals the batch replay
+whatever the arrival order, however late a row is.  The stored candidates are
+the state of the keys: a restarted query finds them again, and a batch that is
+run again replaces its own folders.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from storepulse import config
-
-OUTPUT_SCHEMA = "id long, row_key string, tier int, drafted_at timestamp"
-STATE_SCHEMA = "last_us long, pending string"
-
-
-def _walk(key: str, pending: list, last_us, watermark_us: int, window_us: int):
-    """Decide every pending candidate behind the watermark; return emitted rows, what stays, and the clock."""
-    pending.sort(key=lambda c: (c[0], c[1]))
-    out, keep = [], []
-    for us, ident, tier in pending:
-        if us >= watermark_us:
-            keep.append([us, ident, tier])
-            continue
-        if last_us is None or us - last_us >= window_us:
-            out.append((ident, key, tier, us))
-            last_us = us
-    return out, keep, last_us
-
-
-def cooldown_state_fn(hours: float):
-    window_us = int(hours * 3_600_000_000)
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (row_key,) = key
-        if state.exists:
-            last_us, pending_text = state.get
-            pending = json.loads(pending_text)
-        else:
-            last_us, pending = None, []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pending += [[int(u), int(i), int(t)] for u, i, t in zip(pdf["us"], pdf["id"], pdf["tier"])]
-        watermark = state.getCurrentWatermarkMs()
-        watermark_us = watermark * 1000 if watermark and watermark > 0 else -(2**62)
-        out, keep, last_us = _walk(row_key, pending, last_us, watermark_us, window_us)
-        state.update((last_us, json.dumps(keep)))
-        if keep:
-            state.setTimeoutTimestamp(min(c[0] for c in keep) // 1000 + 1)
-        if out:
-            frame = pd.DataFrame(out, columns=["id", "row_key", "tier", "us"])
-            frame["drafted_at"] = pd.to_datetime(frame["us"], unit="us", utc=True)
-            yield frame[["id", "row_key", "tier", "drafted_at"]]
-
-    return fn
-
-
-def stream_cooldown(
-    candidates: DataFrame, hours: float = config.COOLDOWN_HOURS, delay: str = "1 hour", ts: str = "drafted_at"
-) -> DataFrame:
-    """Emitted candidates of a streaming frame of (id, row_key, tier, ``ts``), in append mode.
-
-    ``delay`` is the watermark delay: how far out of event-time order rows may
-    arrive.  A candidate is emitted once the watermark has passed it.
-    """
-    rows = candidates.select(
-        "id", "row_key", "tier", F.col(ts).cast("timestamp").alias("event_time"),
-        F.unix_micros(F.col(ts).cast("timestamp")).alias("us"),
-    ).withWatermark("event_time", delay)
-    return rows.groupBy("row_key").applyInPandasWithState(
-        cooldown_state_fn(hours),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+from storepulse.operators.alerts import cooldown_replay
+
+CANDIDATE = "id long, row_key string, tier int, drafted_at timestamp"
+STORED = f"{CANDIDATE}, batch_id long"
+
+
+def cooldown_batch(spark: SparkSession, candidates_path: str, emitted_path: str, hours: float = config.COOLDOWN_HOURS):
+    """The ``foreachBatch`` function: store the batch and replay the keys that it touches."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch_id={batch_id}"
+        batch.select("id", "row_key", "tier", "drafted_at").write.mode("overwrite").parquet(f"{candidates_path}/{folder}")
+        stored = spark.read.schema(STORED).parquet(candidates_path)
+        touched = stored.where(F.col("batch_id") == batch_id).select("row_key").distinct()
+        history = stored.drop("batch_id").join(touched, "row_key", "left_semi").select("id", "row_key", "tier", "drafted_at")
+        cooldown_replay(history, hours).write.mode("overwrite").parquet(f"{emitted_path}/{folder}")
+
+    return run
+
+
+def emitted_candidates(spark: SparkSession, emitted_path: str) -> DataFrame:
+    """The emitted candidates as of the last finished batch: each key's newest outcome."""
+    outcomes = spark.read.schema(STORED).parquet(emitted_path)
+    newest = outcomes.groupBy("row_key").agg(F.max("batch_id").alias("batch_id"))
+    return outcomes.join(newest, ["row_key", "batch_id"], "left_semi").select("id", "row_key", "tier", "drafted_at")
+
+
+def start_cooldown_stream(
+    candidates: DataFrame,
+    candidates_path: str,
+    emitted_path: str,
+    checkpoint: str,
+    hours: float = config.COOLDOWN_HOURS,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the cooldown over a stream of (id, row_key, tier, drafted_at); read it with :func:`emitted_candidates`."""
+    run = cooldown_batch(candidates.sparkSession, candidates_path, emitted_path, hours)
+    writer = candidates.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start()

@@ -2,7 +2,7 @@
 
 Each micro-batch is stored and the store-days it touches are recomputed (as
 in :mod:`storepulse.streaming.pick_rates`); the touched days among today and
-yesterday (today being the newest day of the batch) are then graded against
+yesterday (today being the newest day with rates so far) are then graded against
 the rolling peer cuts of the stored rates, wrapped as alerts and appended
 past the 48-hour cooldown.  Tiering never sees a micro-batch alone: it always
 reads whole recomputed days.  Alert ids derive from the batch id and key and
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,12 +49,13 @@ def monitor_batch(
         batch = batch.persist()
         store_batch(batch, batch_id, facts_path)
         days = touched_days(batch)
-        newest = batch.agg(F.max("loaded_at").alias("t"), F.max("date").alias("d")).first()
+        arrived = batch.agg(F.unix_micros(F.max(F.col("loaded_at").cast("timestamp")))).first()[0]
         batch.unpersist()
-        if not days:
+        if not days or arrived is None:
             return
         _replace(recompute_days(spark, facts_path, stores, days), rates_path, "day")
-        today = newest["d"]
+        # A batch of late rows alone doesn't turn an old day into today.
+        today = spark.read.parquet(rates_path).agg(F.max("day")).first()[0]
         views = [d for d in days if d in (today, today - dt.timedelta(days=1))]
         if not views:
             return
@@ -70,25 +72,26 @@ def monitor_batch(
             F.lit("store_"), F.when(F.col("day") == F.lit(today), F.lit("today")).otherwise(F.lit("yesterday"))
         )
         cands = alert_records(tiered.withColumn("sub_tab", view), monitor, names)
-        now = newest["t"].replace(tzinfo=None)
+        now = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=arrived)
         state = ledger.select(*ALERT_LEDGER.fieldNames())
         try:
             earlier = spark.read.parquet(alerts_path).where(F.col("batch_id") != batch_id)
             state = state.unionByName(earlier.select(*ALERT_LEDGER.fieldNames()))
-        except Exception:
-            pass
+        except AnalysisException as error:
+            # The first batch finds no alerts yet; any other failure must not switch the cooldown off.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         kept = al.alert_cooldown(cands, state, now, hours)
         new = kept.select(
             F.xxhash64(F.lit(f"stream-{batch_id}"), F.col("row_key")).alias("id"),
             "agent", "sub_tab", "ds_code", "vendor_shortcode", "row_key", "tier", "metric_name", "metric_value",
             "contribution_pct", "payload_json",
-            F.lit(newest["t"]).cast("timestamp").alias("drafted_at"),
+            F.timestamp_micros(F.lit(arrived)).alias("drafted_at"),
             F.lit(None).cast("string").alias("draft_id"),
             F.lit("breach").alias("status"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        new = al._cut_lineage(new, spark)
-        _replace(new, alerts_path, "batch_id")
+        # Computed before the write, which replaces the batch's folder even when a second try yields no alerts.
+        al._cut_lineage(new, spark).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
 
     return run
 

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.alerts import cooldown_replay
 from storepulse.sources.schemas import PICKING
-from storepulse.streaming.cooldown import stream_cooldown
+from storepulse.streaming.cooldown import CANDIDATE, emitted_candidates, start_cooldown_stream
+from storepulse.streaming.monitor import start_stream_monitor
 from storepulse.streaming.pick_rates import start_pick_rate_stream
 from storepulse.plans import store_jobs
 from storepulse.sources.tables import Tables
 
 from .conftest import data_dir
 
-SCHEMA = "id long, row_key string, tier int, drafted_at timestamp"
-
 
 def _rows(spark, rows):
     start = (dt.datetime(2026, 4, 1) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
@@ -25,31 +24,47 @@ def _rows(spark, rows):
     return df.select("id", "row_key", "tier", F.timestamp_micros((F.lit(start) + F.col("hour") * 3_600_000_000).cast("long")).alias("drafted_at"))
 
 
-def _run(spark, landing, out, ck):
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = (
-        stream_cooldown(stream, delay="6 hours").writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", ck).outputMode("append").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+def _run(spark, base):
+    stream = spark.readStream.schema(CANDIDATE).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing")
+    start_cooldown_stream(stream, f"{base}/candidates", f"{base}/emitted", f"{base}/ck").awaitTermination()
 
 
-def test_stream_cooldown_equals_replay_across_a_restart(spark, scratch_dir):
+def test_stream_cooldown_equals_replay_with_rows_days_late_and_a_restart(spark, scratch_dir):
     base = os.path.join(scratch_dir, "cooldown-stream")
-    landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
     hours = [0, 30, 48, 60, 96, 97, 150, 151, 200]
-    # Two keys; inside each file rows arrive out of order, within the watermark delay.
-    part1 = [(i, "k1", 1, float(h)) for i, h in enumerate(hours[:5])] + [(100, "k2", 3, 1.0), (101, "k2", 3, 50.0)]
-    part2 = [(i + 5, "k1", 1, float(h)) for i, h in enumerate(hours[5:])] + [(102, "k2", 3, 98.0)]
-    flush = [(-1, "~end", 0, 10_000.0)]
-    _rows(spark, list(reversed(part1))).coalesce(1).write.mode("append").parquet(landing)
-    _run(spark, landing, out, ck)
-    _rows(spark, list(reversed(part2))).coalesce(1).write.mode("append").parquet(landing)
-    _rows(spark, flush).coalesce(1).write.mode("append").parquet(landing)
-    _run(spark, landing, out, ck)
-    got = sorted(r.id for r in spark.read.schema(SCHEMA).parquet(out).where("row_key <> '~end'").collect())
-    want = sorted(r.id for r in cooldown_replay(_rows(spark, part1 + part2)).collect())
-    assert got == want
+    first = [(i, "k1", 1, float(h)) for i, h in enumerate(hours)] + [(100, "k2", 3, 1.0), (101, "k2", 3, 50.0)]
+    # A week late, and each changes which later candidates of its key are emitted.
+    late = [(50, "k1", 1, -20.0), (102, "k2", 3, -10.0), (103, "k3", 2, 5.0)]
+    for rows in (first, late):
+        _rows(spark, list(reversed(rows))).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        _run(spark, base)
+    got = sorted(tuple(r) for r in emitted_candidates(spark, f"{base}/emitted").collect())
+    assert got == sorted(tuple(r) for r in cooldown_replay(_rows(spark, first + late)).collect())
+    assert [r[0] for r in got] == [1, 4, 6, 8, 50, 101, 102, 103]
+
+
+def test_stream_monitor_grades_late_rows_as_the_day_they_belong_to(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "monitor-stream")
+    t = Tables(spark, data_dir("sf0.01"))
+    # The feed ends one day after the last day that has alerts.
+    graded = store_jobs.peer_pick_tiers(spark, data_dir("sf0.01"))
+    newest = graded.agg(F.max("day")).first()[0] + dt.timedelta(days=1)
+    # All rows up to the newest day first, then a batch with rows of yesterday and of a day long past only.
+    old = F.col("date").isin(newest - dt.timedelta(days=1), newest - dt.timedelta(days=5)) & (F.xxhash64("Employee_ID") % 2 == 0)
+    no_alerts = t.alert_ledger.where("false")
+    # The cuts look back seven days.
+    recent = t.picking.where(F.col("date").between(newest - dt.timedelta(days=9), newest))
+    for part in (recent.where(~F.coalesce(old, F.lit(False))), recent.where(old)):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        stream = spark.readStream.schema(PICKING).parquet(f"{base}/landing")
+        start_stream_monitor(
+            stream, t.stores, no_alerts, f"{base}/facts", f"{base}/rates", f"{base}/alerts", f"{base}/ck", hours=0
+        ).awaitTermination()
+    alerts = spark.read.parquet(f"{base}/alerts")
+    late = alerts.where("batch_id = 1")
+    assert {r[0] for r in late.select("sub_tab").distinct().collect()} == {"store_yesterday"}
+    want = {(r.ds_code, r.tier) for r in graded.where(F.col("day") == newest - dt.timedelta(days=1)).collect()}
+    assert {(r.ds_code, r.tier) for r in late.collect()} == want
 
 
 def test_stream_pick_rate_equals_batch(spark, scratch_dir):
