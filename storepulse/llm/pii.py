@@ -78,12 +78,27 @@ class Kind:
     context: str
 
 
+#: Characters of an account number by country, as the IBAN registry and the countries outside it that use the format set them.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Account numbers as long as their country's are, so that a match ends where the number does and not in the words after it."""
+    numbers = (rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(numbers)})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda value: F.lit(True), "@", 0.9, "mail|contact|write|kontakt|correo|courriel"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", byte_parts, ".", 0.6, "ip|host|server|address|adresse|login"),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", luhn, "", 0.8, "card|visa|master|credit|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", digit_count(8, 15), "+", 0.7, "phone|tel|call|mobile|anruf|llama|appel"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod_97, "", 0.8, "iban|account|bank|konto|cuenta|compte"),
+    Kind("iban", iban_pattern(), mod_97, "", 0.8, "iban|account|bank|konto|cuenta|compte"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda value: ~value.rlike("^(000|666|9)|-00-|-0000$"), "-", 0.3, "ssn|social|security"),
 )
 

@@ -45,6 +45,22 @@ def test_personal_data_is_found_and_hidden(spark):
     assert hidden[2] == "card <card> or 4111 1111 1111 1112"
 
 
+#: Account numbers made up for the test or taken from the format's own examples, and what may follow one.
+ACCOUNTS = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO9386011117947", "MT84MALT011000012345MTLCAST001S", "FR14 2004 1010 0505 0001 3M02 606"]
+FOLLOWING = ["", " Please pay", " BIC COBADEFFXXX", " 20", " 2024 EUR", ", A", "\nDE"]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    texts = [(account, f"IBAN {account}{after}") for account in ACCOUNTS for after in FOLLOWING]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {x.doc_id: [(s.kind, s.start, s.value) for s in x.spans] for x in find_personal_data(docs).collect()}
+    assert found == {i: [("iban", 5, account)] for i, (account, _) in enumerate(texts)}
+    hidden = {x.doc_id: x.text for x in hide_personal_data(docs).collect()}
+    assert hidden == {i: text.replace(account, "<iban>") for i, (account, text) in enumerate(texts)}
+    wrong = spark.createDataFrame([(0, "IBAN DE89370400440532013001 Please"), (1, "IBAN DE8937040044053201300 0X")], "doc_id long, text string")
+    assert all(x.spans == [] for x in find_personal_data(wrong).collect())
+
+
 def test_odd_documents_have_no_personal_data(odd_docs, no_docs):
     assert all(x.spans == [] for x in find_personal_data(odd_docs).collect())
     hidden = hide_personal_data(odd_docs)
