@@ -141,6 +141,8 @@ MISSING_INVENTORY_RULE = TierRule(metric="missing_value_pct", floor=0.10, cuts=(
 STOCKTAKE_RULE = TierRule(
     metric="adherence_gap_pct", floor=15, cuts=(15, 30, 50), count_col="jobs_created", count_min=5
 )
+#: Workers are compared with the peer cuts from so many items a day.
+WORKER_LEAST_ITEMS = 50
 
 
 # ---------------------------------------------------------------- percentiles

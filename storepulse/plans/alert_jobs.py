@@ -114,20 +114,8 @@ def latest_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return al.latest_thresholds(history)
 
 
-def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import sweep
-
-    return sweep.run_summary(spark, root)
-
-
 def latest_run(runs: DataFrame) -> DataFrame:
     """The most recently started run of each monitor in the recorded ``runs``, finished or not."""
     from storepulse.plans import sweep
 
     return sweep.latest_run(runs)
-
-
-def daily_monitor_sweep(spark: SparkSession, root: str) -> DataFrame:
-    from storepulse.plans import sweep
-
-    return sweep.daily_monitor_sweep(spark, root)

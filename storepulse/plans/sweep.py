@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from storepulse import config
 from storepulse.operators import alerts as al
+from storepulse.operators import attendance as att
 from storepulse.operators import inventory as inv
+from storepulse.operators import picking as pk
 from storepulse.operators import store_metrics as sm
 from storepulse.operators import tiering as tr
 from storepulse.plans import store_jobs as J
 from storepulse.sources.directories import warehouse_path
 from storepulse.sources.schemas import ALERT_LEDGER
-from storepulse.sources.tables import Tables, bounded_broadcast, store_dim
+from storepulse.sources.tables import Tables, bounded_broadcast, country_list, day_window_filter, store_countries, store_dim
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,7 @@ def _audit(spark, root, day):
     )
 
 
+#: The monitors of stores and pickers that need only the core tables; ``all_monitors`` adds the others.
 MONITORS: tuple[Monitor, ...] = (
     Monitor(
         "attendance", "absent_pct", _attendance,
@@ -167,6 +170,107 @@ MONITORS: tuple[Monitor, ...] = (
 )
 
 
+@dataclass(frozen=True)
+class Feeds:
+    """Feeds besides the core tables.  A monitor that lacks one reports that as its run's error.
+
+    ``vendors`` is the output of ``vendor_directory_load``.
+    """
+
+    putaway: DataFrame | None = None
+    adjustments: DataFrame | None = None
+    inventory: DataFrame | None = None
+    workers: DataFrame | None = None
+    vendors: DataFrame | None = None
+
+    def need(self, name: str) -> DataFrame:
+        feed = getattr(self, name)
+        if feed is None:
+            raise ValueError(f"no {name} feed")
+        return feed
+
+
+def _views(rows, view: str | None, offsets: tuple[int, ...]):
+    """The builder for one report day of a monitor with a range builder."""
+
+    def build(spark, root, day):
+        days = [day - dt.timedelta(days=o) for o in offsets]
+        tag = F.lit(None).cast("string") if view is None else _today_yesterday(view, day)
+        metrics, tiered = (_on(df, *days).withColumn("sub_tab", tag) for df in rows(spark, root, min(days), max(days)))
+        return metrics, tiered
+
+    return build
+
+
+def _peer_rows(store_rates, rates, countries, first, last, **tiers):
+    """The rates of the days, and their tiers by the cuts of the seven days of store rates before each."""
+    days = {"first_day": first, "last_day": last}
+    cuts = tr.rolling_pick_cuts(store_rates, countries, **days)
+    return rates.where(F.col("day").between(F.lit(first), F.lit(last))), tr.peer_tiers(rates, cuts, **tiers, **days)
+
+
+def _pick_worker_rows(spark, root, first, last):
+    t = Tables(spark, root, (first - dt.timedelta(days=7), last))
+    return _peer_rows(
+        pk.pick_rate_store(t.picking, t.stores), pk.pick_rate_worker(t.picking, t.stores), country_list(t.stores), first, last,
+        qty="outbound_qty", seconds="outbound_time", min_col="outbound_qty", min_value=tr.WORKER_LEAST_ITEMS, grain=("ds_code", "employee_id"),
+    )
+
+
+def feed_monitors(feeds: Feeds) -> tuple[Monitor, ...]:
+    """The monitors that read ``feeds``."""
+
+    def putaway(worker: bool):
+        def rows(spark, root, first, last):
+            stores = Tables(spark, root).stores
+            feed = day_window_filter(feeds.need("putaway"), "date", first - dt.timedelta(days=7), last)
+            # Putaway has no order volume, which leaves one bucket.
+            by_store = pk.putaway_rate_store(feed, stores).withColumn("opd", F.lit(None).cast("long"))
+            common = (country_list(stores), first, last)
+            if not worker:
+                return _peer_rows(by_store, by_store, *common, qty="putaway_qty", seconds="putaway_time")
+            rates = pk.putaway_rate_worker(feed, stores).withColumn("opd", F.lit(None).cast("long"))
+            return _peer_rows(
+                by_store, rates, *common, qty="putaway_qty", seconds="putaway_time",
+                min_col="putaway_qty", min_value=tr.WORKER_LEAST_ITEMS, grain=("ds_code", "id_user"),
+            )
+
+        return rows
+
+    def vendors(spark, root, first, last):
+        t = Tables(spark, root, (first, last))
+        rows = att.attendance_vendor(t.attendance, t.stores, feeds.need("workers"), feeds.need("vendors"))
+        # A vendor may work in several countries, and a short code may belong to several vendors.
+        rows = rows.withColumn("ds_code", F.lit(None).cast("string")).withColumn(
+            "vendor", F.concat_ws("|", "vendor_shortcode", "country", "id_vendor")
+        )
+        return rows, tr.gate_and_tier(rows, tr.ATTENDANCE_RULE, ["country", "day"], ["id_vendor"])
+
+    def adjustments(spark, root, first, last):
+        t = Tables(spark, root)
+        feed = day_window_filter(feeds.need("adjustments"), "put_date", first, last)
+        valuation = inv.inventory_valuation(feeds.need("inventory"), t.unit_costs)
+        rows = inv.adjustment_rate(feed, valuation, store_countries(t.stores))
+        return rows, tr.gate_and_tier(rows, tr.ADJUSTMENT_RULE, ["country", "day"], ["ds_code"])
+
+    def monitor(agent, metric, rows, view, offsets, entity=None):
+        return Monitor(agent, metric, _views(rows, view, offsets), entity=entity, rows=rows, offsets=offsets)
+
+    return (
+        monitor("putaway_rate", "iph", putaway(worker=False), "store", (0, 1)),
+        monitor("putaway_rate", "iph", putaway(worker=True), "worker", (0, 1), "id_user"),
+        monitor("attendance", "absent_pct", vendors, "vendor", (0, 1), "vendor"),
+        monitor("adjustments", "adj_pct", adjustments, None, (0,)),
+    )
+
+
+def all_monitors(feeds: Feeds = Feeds()) -> tuple[Monitor, ...]:
+    workers = Monitor(
+        "pick_rate", "iph", _views(_pick_worker_rows, "worker", (0, 1)), entity="employee_id", rows=_pick_worker_rows, offsets=(0, 1)
+    )
+    return (*MONITORS, workers, *feed_monitors(feeds))
+
+
 def row_key(agent: str, key_has_view: bool, entity: str | None) -> Column:
     """Monitor, view (``main`` when unnamed) and grain joined by ``|``; the putaway monitor's key has no view."""
     parts = [F.lit(agent)]
@@ -188,7 +292,7 @@ def alert_records(tiered: DataFrame, monitor: Monitor, names: DataFrame) -> Data
         F.lit(monitor.agent).alias("agent"),
         F.col("sub_tab").cast("string").alias("sub_tab"),
         "ds_code",
-        F.lit(None).cast("string").alias("vendor_shortcode"),
+        (F.col("vendor_shortcode") if "vendor_shortcode" in tiered.columns else F.lit(None).cast("string")).alias("vendor_shortcode"),
         row_key(monitor.agent, monitor.key_has_view, monitor.entity).alias("row_key"),
         F.col("tier").cast("int").alias("tier"),
         F.lit(monitor.metric).alias("metric_name"),
@@ -202,49 +306,47 @@ def _run_id(now: dt.datetime) -> str:
     return f"sweep-{now:%Y%m%dT%H%M%S}"
 
 
-def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors=MONITORS):
+def _message(errors: list[str] | None) -> str | None:
+    return "; ".join(dict.fromkeys(errors)) if errors else None
+
+
+def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors: tuple[Monitor, ...]):
     """Tiered candidates of every monitor, and per-monitor run counts before the cooldown.
 
-    A monitor whose plan cannot be built (a missing feed, say) contributes no
-    candidates and a run row carrying the error.
+    A view whose plan cannot be built (a missing feed, say) contributes no
+    candidates, and its monitor's run row carries the error.
     """
     t = Tables(spark, root)
     names = bounded_broadcast(store_dim(t.stores).select("ds_code", "ds_name"))
-    candidates, runs, tallies, errors = [], [], [], []
+    candidates, runs, errors = [], [], {}
     for m in monitors:
         try:
             metrics, tiered = m.build(spark, root, day)
             env = alert_records(tiered, m, names)
             env.schema
         except Exception as exc:
-            errors.append((m.agent, f"{type(exc).__name__}: {exc}"))
+            errors.setdefault(m.agent, []).append(f"{type(exc).__name__}: {exc}")
             continue
         candidates.append(env)
         # One narrow row per metric row and per candidate; counted below in one aggregation.
         runs.append(metrics.select(F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
         runs.append(env.select("agent", F.coalesce("tier", F.lit(0)).alias("tier")))
-        tallies.append(m.agent)
     cand = candidates[0]
     for c in candidates[1:]:
         cand = cand.unionByName(c)
     marks = runs[0]
     for r in runs[1:]:
         marks = marks.unionByName(r)
-    # Every monitor that built gets a run row even with no rows; two views of
-    # one monitor (skips by store and by picker) form one run.
-    agents = spark.createDataFrame([(a,) for a in dict.fromkeys(tallies)], "agent string")
+    # Every monitor gets one run row even with no rows, whatever the number of its views.
+    agents = spark.createDataFrame([(a, _message(errors.get(a))) for a in dict.fromkeys(m.agent for m in monitors)], "agent string, error_message string")
     counts = marks.groupBy("agent").agg(
         F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
         *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
     )
-    run_rows = F.broadcast(agents).join(counts, "agent", "left").withColumn("error_message", F.lit(None).cast("string"))
-    if errors:
-        err = spark.createDataFrame(errors, "agent string, error_message string")
-        run_rows = run_rows.unionByName(err, allowMissingColumns=True)
-    return cand, run_rows
+    return cand, F.broadcast(agents).join(counts, "agent", "left")
 
 
-def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monitors=MONITORS) -> DataFrame:
+def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monitors: tuple[Monitor, ...]) -> DataFrame:
     """Per report day and monitor: metric rows scanned and candidates per tier before the cooldown, or the error.
 
     A monitor with a range builder is built once over all the days the report
@@ -252,7 +354,7 @@ def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monit
     include its day (a small mapping joined by broadcast), so several nightly
     runs cost one plan per monitor rather than one per night.
     """
-    marks, built, errors = [], [], []
+    marks, errors = [], {}
     for m in monitors:
         try:
             if m.rows is not None and m.offsets is not None:
@@ -275,42 +377,34 @@ def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monit
             metrics.schema
             tiered.schema
         except Exception as exc:
-            errors += [(r, m.agent, f"{type(exc).__name__}: {exc}") for r in report_days]
+            errors.setdefault(m.agent, []).append(f"{type(exc).__name__}: {exc}")
             continue
         marks.append(metrics.select("report_day", F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
         marks.append(tiered.select("report_day", F.lit(m.agent).alias("agent"), F.coalesce(F.col("tier").cast("int"), F.lit(0)).alias("tier")))
-        built.append(m.agent)
     runs = spark.createDataFrame(
-        [(r, a) for r in report_days for a in dict.fromkeys(built)], "report_day date, agent string"
+        [(r, a, _message(errors.get(a))) for r in report_days for a in dict.fromkeys(m.agent for m in monitors)],
+        "report_day date, agent string, error_message string",
     )
-    out = runs.withColumn("error_message", F.lit(None).cast("string"))
-    if marks:
-        all_marks = marks[0]
-        for mk in marks[1:]:
-            all_marks = all_marks.unionByName(mk)
-        counts = all_marks.groupBy("report_day", "agent").agg(
-            F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
-            *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
-        )
-        out = F.broadcast(runs).join(counts, ["report_day", "agent"], "left").withColumn(
-            "error_message", F.lit(None).cast("string")
-        )
-    if errors:
-        err = spark.createDataFrame(errors, "report_day date, agent string, error_message string")
-        out = out.unionByName(err, allowMissingColumns=True)
-    return out
+    all_marks = marks[0]
+    for mk in marks[1:]:
+        all_marks = all_marks.unionByName(mk)
+    counts = all_marks.groupBy("report_day", "agent").agg(
+        F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
+        *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
+    )
+    return F.broadcast(runs).join(counts, ["report_day", "agent"], "left")
 
 
 def run_summary(
-    spark: SparkSession, root: str, day: dt.date = config.DEFAULT_REPORT_DAY, now: dt.datetime = config.DEFAULT_NOW
+    spark: SparkSession, root: str, day: dt.date = config.DEFAULT_REPORT_DAY, now: dt.datetime = config.DEFAULT_NOW, feeds: Feeds = Feeds()
 ) -> DataFrame:
     """Per monitor run: metric rows scanned and candidates per tier before the cooldown, with start, end and error."""
-    return _summaries(spark, root, {day: now})
+    return _summaries(spark, root, {day: now}, feeds)
 
 
-def _summaries(spark: SparkSession, root: str, runs: dict[dt.date, dt.datetime]) -> DataFrame:
+def _summaries(spark: SparkSession, root: str, runs: dict[dt.date, dt.datetime], feeds: Feeds) -> DataFrame:
     """Run records of one run per report day, the run of day ``d`` started at ``runs[d]``."""
-    counts = run_counts(spark, root, sorted(runs))
+    counts = run_counts(spark, root, sorted(runs), all_monitors(feeds))
     starts = spark.createDataFrame([(d, _run_id(t)) for d, t in runs.items()], "report_day date, run_id string")
     start_col = None
     for d, t in runs.items():
@@ -336,6 +430,7 @@ def daily_monitor_sweep(
     now: dt.datetime = config.DEFAULT_NOW,
     ledger_path: str | None = None,
     runs_path: str | None = None,
+    feeds: Feeds = Feeds(),
 ) -> DataFrame:
     """Run every monitor for ``day`` at ``now``, append new alerts and run records, and return the new alerts.
 
@@ -356,7 +451,7 @@ def daily_monitor_sweep(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
 
-    cand, runs = sweep_candidates(spark, root, day)
+    cand, runs = sweep_candidates(spark, root, day, all_monitors(feeds))
     kept = al.alert_cooldown(cand, state, now)
     new = kept.select(
         F.xxhash64(F.lit(run_id), F.col("row_key")).alias("id"),
@@ -387,10 +482,10 @@ def daily_monitor_sweep(
     return new.drop("run_id")
 
 
-def run_history(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 3) -> DataFrame:
+def run_history(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 3, feeds: Feeds = Feeds()) -> DataFrame:
     """Run records of one nightly sweep per day over the ``days`` ending ``end``, each started at midnight after its day."""
     report_days = [end - dt.timedelta(days=days - 1 - i) for i in range(days)]
-    return _summaries(spark, root, {d: dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0, 0)) for d in report_days})
+    return _summaries(spark, root, {d: dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0, 0)) for d in report_days}, feeds)
 
 
 def latest_run(runs: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def test_run_history_equals_one_summary_per_night(spark):
         start = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0, 0))
         nightly += [tuple(r) for r in sweep.run_summary(spark, root, day, start).collect()]
     assert history == sorted(nightly)
-    assert len({r[1] for r in history}) == 9
+    assert {r[1] for r in history} == set(config.MONITOR_NAMES)
 
 
 def test_top_drivers_with_an_all_zero_day(spark):
