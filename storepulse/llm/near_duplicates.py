@@ -142,20 +142,30 @@ def linked_pairs(shingles: np.ndarray, offsets: np.ndarray, side: np.ndarray) ->
     return links
 
 
-def links_within(families: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar documents of each family.
+def block_pairs(families: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each family member once for every pair of blocks it is in: ``call``, ``pair``, ``own`` (its block) and ``doc_id``.
 
-    A family is cut into blocks, and each pair of blocks is compared by
-    itself, so no task holds a large family.
+    The number of calls follows from these rows, which in a large family are
+    many more than its members, so a call's size doesn't grow with the family.
     """
     members = families.join(sizes, "doc_id")
-    cuts = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("cuts"))
+    cuts = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("cuts"), F.count("*").alias("members"))
+    cuts = stored(cuts, "family-blocks")
+    rows = cuts.agg(F.sum(F.col("members") * F.col("cuts"))).first()[0] or 0
     members = members.join(cuts, "leader").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     members = members.select("leader", "doc_id", "own", other.alias("other"))
-    members = members.withColumn("pair", F.struct("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    calls = F.lit(max(1, families.count() // CALL_ROWS))
-    texts = members.join(docs, "doc_id").select(F.pmod(F.xxhash64("pair"), calls).alias("call"), F.xxhash64("pair").alias("pair"), "own", "doc_id", "text")
+    pair = F.xxhash64(F.struct("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return members.select(F.pmod(pair, F.lit(max(1, rows // CALL_ROWS))).alias("call"), pair.alias("pair"), "own", "doc_id")
+
+
+def links_within(families: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar documents of each family.
+
+    A family is cut into blocks, and each pair of blocks is compared by
+    itself, so no task holds a large family.
+    """
+    texts = block_pairs(families, sizes).join(docs, "doc_id").select("call", "pair", "own", "doc_id", "text")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("pair", "ascending"), ("doc_id", "ascending")]).combine_chunks()

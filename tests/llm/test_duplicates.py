@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from storepulse.llm import near_duplicates
 from storepulse.llm.components import components
 from storepulse.llm.exact_dedup import copy_groups, drop_exact_copies
 from storepulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -52,6 +55,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {x.doc_id: x.component_id for x in found.collect()} == expected_components(rows)
 
 
+def test_calls_stay_small_in_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    # 2000 members of 200 shingles make 40 blocks of about 50.
+    members = spark.range(2000).select(F.lit(0).cast("long").alias("leader"), F.col("id").alias("doc_id"))
+    rows = near_duplicates.block_pairs(members, members.select("doc_id", F.lit(200).cast("long").alias("n_shingles")))
+    calls = [x["count"] for x in rows.groupBy("call").count().collect()]
+    assert sum(calls) == 2000 * 40
+    assert max(calls) < 5 * near_duplicates.CALL_ROWS
+    assert rows.groupBy("pair").agg(F.countDistinct("call").alias("n")).where("n > 1").count() == 0
+
+
 def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     found = near_duplicate_groups(odd_docs).collect()
     assert len(found) == len(TEXTS)
