@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, exact_dedup, packing, pii, quality_classifier, toxicity
+from storepulse.llm import bpe, exact_dedup, packing, pii, quality_classifier, sharding, tokenizer_alignment, toxicity
 from storepulse.llm import near_duplicates as near
+from storepulse.llm import periodic_runs as periodic
 from storepulse.llm import quality_rules as rules
 from storepulse.llm import token_files as files
 from storepulse.llm import url_filter as urls
@@ -134,3 +135,51 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.InsultModel:
     """Learn from those of ``docs`` that ``labels`` covers."""
     return toxicity.train_toxicity(training_texts(docs, table(docs.sparkSession, sf_dir, "labels"), "toxic"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per text: its number of periodic runs, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    rank = F.transform("runs", lambda x: F.struct((x["length"] / x["period"]).alias("exponent"), (-x["start"]).alias("start"), (-x["period"]).alias("period"), x["length"].alias("length")))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    found = periodic.find_runs(docs).withColumn("most", F.array_max(rank))
+    length, period = F.col("most.length"), -F.col("most.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", length * 1000, period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+#: Shards that the corpus is dealt to.
+SHARDS = 16
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus to shards of nearly equal bytes, and list each document's place as read from them."""
+    docs, folder = table(spark, sf_dir, "documents"), shared_folder(spark, "shards")
+    sharding.write_shards(docs, folder, SHARDS)
+    text = F.col("document.text")
+    return sharding.read_shards(spark, folder, docs.schema).select(
+        "document.doc_id",
+        sharding.size_of(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def tokenizer_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align each text's byte-level tokens with its word pieces, and weigh its links by how often the corpus has them."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = tokenizer_alignment.align_tokenizers(table(spark, sf_dir, "documents"), *paths)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", groups).drop("groups"), "alignments")
+    weighed = tokenizer_alignment.link_weights(aligned, *paths)
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
