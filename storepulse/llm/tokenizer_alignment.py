@@ -18,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from storepulse.llm.encoding import TextEncoder, byte_characters
+from storepulse.llm.encoding import byte_characters
 from storepulse.llm.shared import stored
 from storepulse.llm.text import blocks
 
 SPACE = "\u2581"
+#: Where byte-level vocabularies of this kind cut texts before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair of ids is frequent from this part of all links on, so there are no more frequent pairs than this.
 FREQUENT = 100_000
 #: The second id's place in a pair's number.
@@ -53,7 +57,7 @@ class Tokens:
 class Aligner:
     """Two tokenizers, and the table between their vocabularies."""
 
-    encoder: TextEncoder
+    encoder: Encoding
     pieces: SentencePieceProcessor
     first_bytes: pa.Array
     second_bytes: pa.Array
@@ -69,7 +73,7 @@ class Aligner:
             return Tokens(np.concatenate([np.zeros(0, np.int64), *ids]), np.array([len(x) for x in ids], np.int64), vocabulary)
 
         spaced = [f" {x}" for x in texts]
-        first = [np.frombuffer(self.encoder.encode(x), "<u4").astype(np.int64) for x in spaced]
+        first = [np.array(self.encoder.encode_ordinary(x), np.int64) for x in spaced]
         second = [np.array(x, np.int64) for x in self.pieces.encode(texts, num_threads=1)]
         a, b = flat(first, self.first_bytes), flat(second, self.second_bytes)
         kept = np.array([bool(text) and x == y == whole.encode() for text, whole, x, y in zip(texts, spaced, a.texts(), b.texts())], bool)
@@ -80,21 +84,26 @@ class Aligner:
 
 @cache
 def aligner(bytes_path: str, pieces_path: str) -> Aligner:
-    """This process's aligner, whose encoder keeps what it remembers from one task to the next."""
-    encoder = TextEncoder(bytes_path)
-    # Special tokens' strings are plain text here.
-    encoder.tokenizer.encode_special_tokens, encoder.special = True, []
+    """This process's aligner, loaded once.
+
+    The byte-level vocabulary's ids are in the order of its merges, so they
+    serve as ranks; its special tokens take no part.
+    """
+    tokenizer = Tokenizer.from_file(bytes_path)
     values = {x: b for b, x in byte_characters().items()}
-    first = [b""] * encoder.tokenizer.get_vocab_size()
-    for token, i in encoder.tokenizer.get_vocab().items():
-        first[i] = bytes(values[x] for x in token) if all(x in values for x in token) else token.encode()
+    special = tokenizer.get_added_tokens_decoder()
+    ranks = {bytes(values[x] for x in token): i for token, i in tokenizer.get_vocab().items() if i not in special}
+    encoder = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    first = [b""] * tokenizer.get_vocab_size()
+    for raw, i in ranks.items():
+        first[i] = raw
     pieces = SentencePieceProcessor(model_file=pieces_path)
     names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
     second = [bytes([int(x[3:5], 16)]) if pieces.is_byte(i) else x.replace(SPACE, " ").encode() for i, x in enumerate(names)]
     ids = {x: i for i, x in reversed(list(enumerate(second))) if not pieces.is_control(i)}
     shown = [f"{mark}{i}" for mark in MARKS for i in range(max(len(first), len(second)))]
     return Aligner(
-        encoder, pieces, pa.array(first, pa.large_binary()), pa.array(second, pa.large_binary()), np.array([ids.get(x, -1) for x in first]), pa.array(shown, pa.large_string())
+        encoder, pieces, pa.array(first, pa.large_binary()), pa.array(second, pa.large_binary()), np.array([ids.get(x, -1) if x else -1 for x in first]), pa.array(shown, pa.large_string())
     )
 
 
@@ -175,7 +184,7 @@ def pair_counts(aligned: DataFrame, bytes_path: str, pieces_path: str) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partner = aligner(bytes_path, pieces_path).partner
         total = np.zeros(len(partner), np.int64)
-        for batch in batches:
+        for batch in blocks(blocks(batches, "same"), "pairs"):
             total += np.bincount(joined(batch["same"], "<u4")[0], minlength=len(total))
             pairs, links = np.unique(joined(batch["pairs"], "<i8")[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
@@ -209,7 +218,7 @@ def link_weights(aligned: DataFrame, bytes_path: str, pieces_path: str) -> DataF
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partner = aligner(bytes_path, pieces_path).partner
-        for batch in batches:
+        for batch in blocks(blocks(batches, "same"), "pairs"):
             same, owner = joined(batch["same"], "<u4")
             others, others_owner = joined(batch["pairs"], "<i8")
             held, owner = np.r_[same | partner[same] << SHIFT, others], np.r_[owner, others_owner]
