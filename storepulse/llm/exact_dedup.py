@@ -18,14 +18,17 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def with_repeat_flag(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``may_repeat``: false only where no other row has the same text."""
+def with_repeat_flag(docs: DataFrame, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns of ``docs`` with ``may_repeat``: false only where no other row has the same text.
+
+    A filter too large to be broadcast shuffles these columns.
+    """
     blocks = block_count(docs.count())
     hashed = docs.select(F.xxhash64(text_or_empty()).alias("hashed"))
     bits = hashed.select(block_of(F.col("hashed"), blocks).alias("block"), F.explode(bits_of(F.col("hashed"))).alias("bit"))
     repeated = bits.groupBy("block", "bit").count().where("count > 1")
     words = repeated.groupBy("block").agg(F.bit_or(word_of(F.array("bit"))).alias("word"))
-    flagged = docs.withColumn("hashed", F.xxhash64(text_or_empty()))
+    flagged = docs.select(*kept, F.xxhash64(text_or_empty()).alias("hashed"))
     return may_hold(flagged, "hashed", stored(words, "repeated-bits"), blocks, "may_repeat").drop("hashed")
 
 
@@ -37,7 +40,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     its id are all marked as kept.  A row without an id is never kept beside
     one that has an id.  Other columns are not read.
     """
-    rows = with_repeat_flag(docs.select("doc_id", "text")).select("doc_id", F.sha2(text_or_empty(), 256).alias("text_sha256"), "may_repeat")
+    rows = with_repeat_flag(docs, "doc_id", F.sha2(text_or_empty(), 256).alias("text_sha256"))
     alone = rows.where(~F.col("may_repeat")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
@@ -53,7 +56,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Of rows with equal text and id, any one stays.  Only rows whose text may
     be repeated are shuffled, combined before they are sent.
     """
-    rows = with_repeat_flag(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    rows = with_repeat_flag(docs.select(F.struct("*").alias("row"), "doc_id", "text"), "row", "doc_id", "text")
     alone = rows.where(~F.col("may_repeat")).select("row.*")
     repeats = rows.where("may_repeat").groupBy(F.sha2(text_or_empty(), 256)).agg(F.max_by("row", F.struct("doc_id")).alias("row"))
     return alone.unionByName(repeats.select("row.*"))

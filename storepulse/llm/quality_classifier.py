@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.fitting import Adam, sigmoid, with_both_labels
+from storepulse.llm.labelled import described_rows
 from storepulse.llm.text import Words, blocks, mixed, string_hashes, sums, texts_of, words_of
 
 #: Words share this many rows of vectors by their hash.
@@ -27,6 +28,8 @@ FILLED = 2
 #: Neighbours on either side that count.
 REACH = 2
 HIDDEN = 32
+#: Steps from 0 to 1 in a vector's values; products of two fit in single precision.
+STEPS = 1 << 12
 #: Runs of symbols count as words of their own.
 SYMBOLS = r"([^\pL\pN\s.,;:!?'\"()-]+)"
 
@@ -68,7 +71,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     if len(found):
         vectors[found["row"]] = np.stack(found["vector"])
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+    # In whole steps, so that sums over a text are exact wherever it stands among others.
+    return (np.round(vectors / np.where(lengths > 0, lengths, 1) * STEPS) / STEPS).astype(np.float32)
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -127,22 +131,27 @@ def fit_network(features: np.ndarray, labels: np.ndarray, steps: int = 1500, dec
 
 
 def train_quality(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, Network]:
-    """Word vectors from all of ``docs``, and a network fitted on ``labelled`` (``text`` and ``label``, a bounded sample)."""
-    vectors = word_vectors(docs)
+    """Word vectors from all of ``docs``, and a network fitted on ``labelled`` (``doc_id``, ``text`` and ``label``, a bounded sample).
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            features = pooled(texts_of(block, "text"), vectors)
-            yield pa.RecordBatch.from_arrays([pa.array(list(features), pa.list_(pa.float64())), block["label"]], ["features", "label"])
+    The same rows give the same network in any order.  Without rows every text
+    scores 0.5; one label alone is a ``ValueError``.
+    """
+    vectors = word_vectors(docs)
 
-    rows = labelled.mapInArrow(describe, "features array<double>, label int").toPandas()
-    if rows.empty:
-        raise ValueError("no labelled documents to learn from")
-    return vectors, fit_network(np.stack(rows["features"]), rows["label"].to_numpy(float))
+    rows = described_rows(labelled, lambda texts: pa.array(list(pooled(texts, vectors)), pa.list_(pa.float64())), "array<double>")
+    if not rows.num_rows:
+        size = 3 * SIZE
+        return vectors, Network(np.zeros(size), np.ones(size), [np.zeros((size, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)])
+    return vectors, fit_network(np.stack(rows["features"].to_numpy()), rows["label"].to_numpy().astype(float))
 
 
 def score_quality(docs: DataFrame, vectors: np.ndarray, network: Network) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of good quality, for each row; null and empty texts are scored too."""
+    """``doc_id`` and ``score``, the probability of good quality, for each row.
+
+    Null and empty texts are scored as texts without words.  Repeated rows are
+    scored alike, an empty table gives an empty one, and other columns are not
+    read.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from storepulse.llm.fitting import Adam, calibrated, sigmoid, with_both_labels
+from storepulse.llm.labelled import described_rows
 from storepulse.llm.text import Words, blocks, flat_bytes, mixed, string_hashes, sums, texts_of, words_of
 
 #: Buckets for words and pairs of words, and as many again for runs of three bytes.
@@ -28,10 +29,16 @@ def ngram_buckets(texts: pa.Array, words: Words) -> list[tuple[np.ndarray, np.nd
     hashes = string_hashes(words.distinct)[words.codes]
     pairs = hashes.copy()
     pairs[:-1] ^= mixed(hashes[1:])
+    # A text's last word has no partner, and its last bytes have none from the next text.
+    last = words.offsets[1:][words.counts > 0] - 1
+    pairs[last] = hashes[last]
     raw, offsets = flat_bytes(texts)
     threes = np.zeros(len(raw), np.uint32)
     for place in range(3):
         threes[: max(0, len(raw) - place)] |= raw[place:].astype(np.uint32) << np.uint32(8 * place)
+    lengths = np.diff(offsets)
+    for place in (1, 2):
+        threes[offsets[1:][lengths >= place] - place] &= np.uint32((1 << 8 * place) - 1)
     threes *= np.uint32(2654435761)
     return [
         ((hashes % np.uint64(BUCKETS)).astype(np.int64), words.offsets),
@@ -85,18 +92,16 @@ def fit_ngrams(features: np.ndarray, labels: np.ndarray, steps: int = 300, decay
 
 
 def train_rules(labelled: DataFrame) -> NgramScore:
-    """Fit the n-gram score on ``labelled`` (``text`` and ``label``, 1 for good quality), a bounded sample."""
+    """Fit the n-gram score on ``labelled`` (``doc_id``, ``text`` and ``label``, 1 for good quality), a bounded sample.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            features = shares(texts_of(block, "text")).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in features], pa.binary()), block["label"]], ["features", "label"])
-
-    rows = labelled.mapInArrow(describe, "features binary, label int").toPandas()
-    if rows.empty:
-        raise ValueError("no labelled documents to learn from")
-    features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(len(rows), -1).astype(np.float32)
-    return fit_ngrams(features, rows["label"].to_numpy(float))
+    The same rows give the same score in any order.  Without rows every text
+    scores 0.5; one label alone is a ``ValueError``.
+    """
+    rows = described_rows(labelled, lambda texts: pa.array([x.tobytes() for x in shares(texts).astype(np.float16)], pa.binary()), "binary")
+    if not rows.num_rows:
+        return NgramScore(np.zeros(2 * BUCKETS), 1.0, 0.0)
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(rows.num_rows, -1).astype(np.float32)
+    return fit_ngrams(features, rows["label"].to_numpy().astype(float))
 
 
 def repeated_lines(texts: pa.Array) -> np.ndarray:
@@ -136,7 +141,8 @@ def judge_quality(docs: DataFrame, model: NgramScore, least: float = LEAST_SCORE
     Words are runs of characters without white space.  ``base_failed`` marks
     texts of fewer than 20 words and those with over 30 % of their words in
     repeated windows; ``kept`` texts pass that and score at least ``least``.
-    A null or empty text has no words and fails.
+    A null or empty text has no words and fails.  Repeated rows are judged
+    alike, an empty table gives an empty one, and other columns are not read.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,9 +60,10 @@ UNWANTED_HOSTS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam"]
 
 
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge every page's URL by rules, and by the list of addresses found on hosts of unwanted trades."""
+    """Judge every page's URL by rules, and by a list of addresses: those of thin pages and those on hosts of unwanted trades."""
     pages = table(spark, sf_dir, "pages")
-    return urls.filter_urls(pages, urls.with_host_terms(pages, UNWANTED_HOSTS), URL_RULES)
+    listed = urls.thin_pages(pages).unionByName(urls.with_host_terms(pages, UNWANTED_HOSTS))
+    return urls.filter_urls(pages, listed, URL_RULES)
 
 
 #: The kinds that plain patterns define; the others need context or a checksum of their own.

@@ -50,10 +50,11 @@ class Subsequences:
             total[held] += table.dtype.type(weight) * table[buckets]
         return (np.add.reduceat(total, self.offsets[:-1]).T / self.norms).T
 
-    def features(self) -> np.ndarray:
-        """Normalised features of few words, a row of ``BUCKETS`` values each."""
+    def table(self) -> np.ndarray:
+        """Normalised features of few words: a row for each of the ``BUCKETS`` values and a column for each word."""
         owner = np.repeat(np.arange(len(self.norms)), np.diff(self.offsets))
-        found = np.zeros((len(self.norms), BUCKETS), np.float32)
+        found = np.zeros((BUCKETS, len(self.norms)), np.float32)
         for weight, held, buckets in self.rows():
-            np.add.at(found, (owner[held], buckets), weight)
-        return found / self.norms[:, None].astype(np.float32)
+            np.add.at(found, (buckets, owner[held]), weight)
+        found /= self.norms.astype(np.float32)
+        return found

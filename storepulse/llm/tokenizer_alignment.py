@@ -30,6 +30,8 @@ SPACE = "\u2581"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair of ids is frequent from this part of all links on, so there are no more frequent pairs than this.
 FREQUENT = 100_000
+#: Bytes that are aligned at once.  Each takes some hundred bytes of arrays.
+BLOCK = 1 << 20
 #: The second id's place in a pair's number.
 SHIFT = 32
 #: What stands before an id in the groups' text: at the start, in the next group, in the other tokenizer's part, and after another.
@@ -140,7 +142,7 @@ def align_tokenizers(docs: DataFrame, bytes_path: str, pieces_path: str) -> Data
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(bytes_path, pieces_path)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK):
             a, b, kept = known.tokens([x or "" for x in block["text"].to_pylist()])
             counts = np.zeros((4, len(block)), np.int64)
             groups, same, pairs = ([empty] * len(block) for empty in ("", b"", b""))
@@ -184,7 +186,7 @@ def pair_counts(aligned: DataFrame, bytes_path: str, pieces_path: str) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partner = aligner(bytes_path, pieces_path).partner
         total = np.zeros(len(partner), np.int64)
-        for batch in blocks(blocks(batches, "same"), "pairs"):
+        for batch in blocks(blocks(batches, "same", BLOCK), "pairs", BLOCK):
             total += np.bincount(joined(batch["same"], "<u4")[0], minlength=len(total))
             pairs, links = np.unique(joined(batch["pairs"], "<i8")[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
@@ -218,7 +220,7 @@ def link_weights(aligned: DataFrame, bytes_path: str, pieces_path: str) -> DataF
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partner = aligner(bytes_path, pieces_path).partner
-        for batch in blocks(blocks(batches, "same"), "pairs"):
+        for batch in blocks(blocks(batches, "same", BLOCK), "pairs", BLOCK):
             same, owner = joined(batch["same"], "<u4")
             others, others_owner = joined(batch["pairs"], "<i8")
             held, owner = np.r_[same | partner[same] << SHIFT, others], np.r_[owner, others_owner]

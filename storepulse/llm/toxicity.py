@@ -9,7 +9,6 @@ landmark words stand for the kernel's whole feature space.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from storepulse.llm.fitting import Adam, calibrated, sigmoid, with_both_labels
+from storepulse.llm.labelled import described_rows
 from storepulse.llm.string_kernel import BUCKETS, Subsequences
 from storepulse.llm.text import blocks, texts_of, words_of
 
@@ -27,6 +27,8 @@ LANDMARKS = 320
 CLEAN_WORDS = 8_000
 FITS = 5
 CLEAN_WEIGHT = 5.0
+#: Words that are valued at once.
+PORTION = 50_000
 #: At least so many single letters in a row are read as one word with spaces put in.
 SPACED = 4
 
@@ -63,7 +65,8 @@ class InsultModel:
 
     def values(self, words: list[str]) -> np.ndarray:
         """Each word's distance from the border in margins; beyond one margin all words count alike."""
-        return np.clip(Subsequences(words).products(self.weights) + self.bias, -1, 1) if words else np.zeros(0)
+        parts = [Subsequences(words[i : i + PORTION]).products(self.weights) for i in range(0, len(words), PORTION)]
+        return np.clip(np.concatenate([np.zeros(0), *parts]) + self.bias, -1, 1)
 
     def greatest(self, texts: pa.Array) -> np.ndarray:
         words, places, owner = words_by_text(texts)
@@ -85,12 +88,12 @@ def with_insertions(words: list[str], random: np.random.Generator) -> list[str]:
 
 def fit_machine(insults: dict[str, float], others: dict[str, float], landmarks: list[str]) -> InsultModel:
     """A support vector machine in the space that the landmarks span, fitted on weighted words."""
-    marks = Subsequences(landmarks).features()
-    values, vectors = np.linalg.eigh(marks @ marks.T)
+    table = Subsequences(landmarks).table()
+    values, vectors = np.linalg.eigh(Subsequences(landmarks).products(table))
     kept = values > 1e-4 * values[-1]
-    axes = (vectors[:, kept] / np.sqrt(values[kept])).T @ marks
-    words, table = [*insults, *others], np.ascontiguousarray(axes.T, np.float32)
-    x = np.concatenate([Subsequences(words[i : i + 2000]).products(table) for i in range(0, len(words), 2000)])
+    axes = vectors[:, kept] / np.sqrt(values[kept])
+    words = [*insults, *others]
+    x = np.concatenate([Subsequences(words[i : i + 1000]).products(table) @ axes for i in range(0, len(words), 1000)])
     y = np.r_[np.ones(len(insults)), -np.ones(len(others))]
     toxic, clean = np.array([*insults.values()]), np.array([*others.values()])
     # A text has hundreds of words, any of which could condemn it by mistake.
@@ -101,63 +104,104 @@ def fit_machine(insults: dict[str, float], others: dict[str, float], landmarks:
         # Squared hinge loss: only words inside the margin pull.
         lack = np.maximum(1 - y * (x @ weights + shift), 0) * share * -2 * y
         optimiser.step([x.T @ lack + 1e-4 * weights, lack.sum(keepdims=True)])
-    return InsultModel(weights @ axes, float(shift[0]))
+    return InsultModel(table @ (axes @ weights).astype(np.float32), float(shift[0]))
 
 
-def fit_insults(texts: list[list[str]], labels: np.ndarray) -> InsultModel:
+@dataclass
+class WordSets:
+    """The distinct words of many texts: their places in ``words``, which are in alphabetical order."""
+
+    words: list[str]
+    places: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray) -> WordSets:
+        flat = pc.list_flatten(lists).combine_chunks()
+        distinct = pc.unique(flat)
+        distinct = distinct.take(pc.sort_indices(distinct))
+        lengths = pc.list_value_length(lists).to_numpy()
+        return cls(distinct.to_pylist(), pc.index_in(flat, distinct).to_numpy(zero_copy_only=False).astype(np.int64), np.r_[0, np.cumsum(lengths)])
+
+    def counts(self, texts: np.ndarray) -> np.ndarray:
+        """In how many of the marked texts each word is."""
+        return np.bincount(self.places[np.repeat(texts, np.diff(self.offsets))], minlength=len(self.words))
+
+    def most(self, values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The word of the greatest value in each marked text that has words; the first of equal ones."""
+        owner = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
+        held = texts[owner]
+        owner, places = owner[held], self.places[held]
+        order = np.lexsort((places, -values[places], owner))
+        return places[order][np.r_[True, np.diff(owner[order]) > 0]] if len(order) else places
+
+
+def commonest(counts: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` greatest counts above 0, the first of equal ones before the others."""
+    order = np.argsort(-counts, kind="stable")[:most]
+    return order[counts[order] > 0]
+
+
+def fit_insults(texts: WordSets, labels: np.ndarray) -> InsultModel:
     """Fit on texts given by their distinct words, with label 1 for toxic ones."""
     with_both_labels(labels)
     random = np.random.default_rng(3)
-    toxic = [x for x, y in zip(texts, labels) if y and x]
-    held = Counter(word for x in toxic for word in x)
-    clean = Counter(word for x, y in zip(texts, labels) if not y for word in x)
-    share = len(toxic) / len(texts)
-    expected = {word: (n + clean[word]) * share for word, n in held.items()}
-    worth = {word: (n - expected[word]) / np.sqrt(expected[word] + 1) for word, n in held.items()}
-    clean_words = list(clean)
-    common = near = [word for word, _ in clean.most_common(LANDMARKS // 4)]
-    chosen = common + [clean_words[i] for i in random.permutation(len(clean_words))[:CLEAN_WORDS]]
-    others = {word: float(np.sqrt(clean[word])) for word in chosen}
+    toxic = labels == 1
+    held, clean = texts.counts(toxic), texts.counts(~toxic)
+    expected = (held + clean) * toxic.mean()
+    worth = (held - expected) / np.sqrt(expected + 1)
+    clean_places = np.flatnonzero(clean)
+    common = near = commonest(clean, LANDMARKS // 4)
+    weight = np.zeros(len(texts.words))
+    chosen = np.r_[common, random.permutation(clean_places)[:CLEAN_WORDS]]
+    weight[chosen] = np.sqrt(clean[chosen])
+
+    def named(places: np.ndarray) -> list[str]:
+        return [texts.words[i] for i in places]
+
     model = InsultModel(np.zeros(BUCKETS))
     for _ in range(FITS):
-        named = Counter(max(x, key=worth.__getitem__) for x in toxic)
-        insults = [word for word, _ in named.most_common(2000)]
-        landmarks = list(dict.fromkeys([*insults[: LANDMARKS // 2], *near, *common]))
+        insults = named(commonest(np.bincount(texts.most(worth, toxic), minlength=len(worth)), 2000))
+        landmarks = list(dict.fromkeys([*insults[: LANDMARKS // 2], *named(near), *named(common)]))
         changed = dict.fromkeys(with_insertions(insults, random), 0.1)
-        model = fit_machine(changed | dict.fromkeys(insults, 1.0), others, landmarks)
-        worth = dict(zip(held, model.values(list(held))))
+        others = np.flatnonzero(weight)
+        model = fit_machine(changed | dict.fromkeys(insults, 1.0), dict(zip(named(others), weight[others])), landmarks)
+        worth = model.values(texts.words)
         # Clean words that come near to insults weigh more in the next fit.
-        values = model.values(clean_words)
-        near = [clean_words[i] for i in np.argsort(-values)[: LANDMARKS // 4]]
-        for i in np.flatnonzero(values > -0.2):
-            others[clean_words[i]] = others.get(clean_words[i], 0.0) + 4 * float(np.sqrt(clean[clean_words[i]]))
-    words = sorted({word for x in texts for word in x})
-    value = dict(zip(words, model.values(words)))
-    model.slope, model.shift = calibrated(np.array([max((value[w] for w in x), default=-1.0) for x in texts]), labels, even=True)
+        near = clean_places[np.argsort(-worth[clean_places], kind="stable")[: LANDMARKS // 4]]
+        close = clean_places[worth[clean_places] > -0.2]
+        weight[close] += 4 * np.sqrt(clean[close])
+    owner = np.repeat(np.arange(len(labels)), np.diff(texts.offsets))
+    model.slope, model.shift = calibrated(greatest(worth[texts.places], owner, len(labels), empty=-1.0), labels, even=True)
     return model
 
 
-def train_toxicity(labelled: DataFrame) -> InsultModel:
-    """Fit on ``labelled`` (``text`` and ``label``, 1 for toxic), a bounded sample."""
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words in lower case."""
+    words, places, owner = words_by_text(texts)
+    pairs = np.unique(owner * max(1, len(words)) + places)
+    cuts = np.searchsorted(pairs, np.arange(len(texts) + 1) * max(1, len(words)))
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(words, pa.string()).take(pa.array(pairs % max(1, len(words)))))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            words, places, owner = words_by_text(texts_of(block, "text"))
-            pairs = np.unique(owner * len(words) + places) if words else places
-            cuts = np.searchsorted(pairs, np.arange(len(block) + 1) * max(1, len(words)))
-            rows = [[words[i] for i in pairs[a:b] % len(words)] if b > a else [] for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.string())), block["label"]], ["words", "label"])
 
-    rows = labelled.mapInArrow(describe, "words array<string>, label int").toArrow()
+def train_toxicity(labelled: DataFrame) -> InsultModel:
+    """Fit on ``labelled`` (``doc_id``, ``text`` and ``label``, 1 for toxic), a bounded sample.
+
+    The same rows give the same model in any order.  A null text has no words.
+    Without rows no text counts as toxic; one label alone is a ``ValueError``.
+    """
+    rows = described_rows(labelled, distinct_words, "array<string>")
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
-    return fit_insults(rows["words"].to_pylist(), rows["label"].to_numpy().astype(float))
+        return InsultModel(np.zeros(BUCKETS), bias=-1.0)
+    return fit_insults(WordSets.of(rows["features"]), rows["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: InsultModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the whole text is toxic, for each row.
 
-    Null and empty texts get the score of a text without any insult.
+    Null and empty texts get the score of a text without any insult.  Repeated
+    rows are scored alike, an empty table gives an empty one, and other columns
+    are not read.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +213,10 @@ def score_toxicity(docs: DataFrame, model: InsultModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: InsultModel, least: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose text scores ``least`` or more; all columns stay."""
+    """``docs`` without the rows whose text scores ``least`` or more; all columns stay, whatever their names.
+
+    Null and empty texts stay, as they hold no insult.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):

@@ -84,3 +84,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataF
 def with_host_terms(pages: DataFrame, terms: list[str]) -> DataFrame:
     """URLs whose host name has one of ``terms`` as a word, to start a list from."""
     return pages.select("url").where(host_of(F.col("url")).rlike(rf"(^|[.-])({'|'.join(terms)})([.-]|$)"))
+
+
+def thin_pages(pages: DataFrame, most: int = 1) -> DataFrame:
+    """URLs of pages whose ``html`` has at most ``most`` paragraphs, so hardly any text beside their navigation."""
+    return pages.where(F.regexp_count(F.lower("html"), F.lit("<p[ >]")) <= most).select("url")

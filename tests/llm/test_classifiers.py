@@ -77,6 +77,25 @@ def test_toxicity_finds_changed_insults(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(no_docs, model).count() == 0
 
 
+def test_row_order_changes_no_score(spark):
+    learn, check = frame(spark, texts(1, insulted)), frame(spark, texts(2, insulted)[:50])
+    for train, score in (
+        (toxicity.train_toxicity, lambda model: toxicity.score_toxicity(check, model)),
+        (quality_rules.train_rules, lambda model: quality_rules.judge_quality(check, model)),
+        (lambda rows: quality_classifier.train_quality(learn, rows), lambda model: quality_classifier.score_quality(check, *model)),
+    ):
+        one, other = ({x.doc_id: x.score for x in score(train(rows)).collect()} for rows in (learn.coalesce(1), learn.repartition(5, "text")))
+        assert one == pytest.approx(other, abs=1e-9)
+
+
+def test_without_labels_texts_pass(spark, odd_docs, no_docs):
+    nothing = frame(spark, []).limit(0)
+    assert toxicity.drop_toxic(odd_docs, toxicity.train_toxicity(nothing)).count() == len(TEXTS)
+    assert {x.score for x in quality_rules.judge_quality(odd_docs, quality_rules.train_rules(nothing)).collect()} == {0.5}
+    vectors, network = quality_classifier.train_quality(no_docs, nothing)
+    assert {x.score for x in quality_classifier.score_quality(odd_docs, vectors, network).collect()} == {0.5}
+
+
 def test_one_label_alone_is_refused(spark):
     with pytest.raises(ValueError):
         quality_rules.train_rules(frame(spark, [(1, "a b", 1), (2, "c", 1)]))

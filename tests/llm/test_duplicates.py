@@ -27,6 +27,18 @@ def test_exact_copies_keep_the_greatest_id(odd_docs, no_docs):
     assert copy_groups(no_docs).count() == drop_exact_copies(no_docs).count() == 0
 
 
+def test_a_shuffled_filter_takes_no_texts_along(odd_docs, monkeypatch):
+    monkeypatch.setattr("storepulse.llm.bloom.BROADCAST_ROWS", 0)
+    groups = copy_groups(odd_docs.drop("label"))
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    joined = [x for x in plan.splitlines() if "Join" in x or "text#" in x]
+    assert any("Join" in x for x in joined)
+    assert groups.count() == len(TEXTS)
+    for join in plan.split("Join")[1:]:
+        # Below each join, texts are hashed before they could be shuffled.
+        assert "Project" in join.split("text#")[0]
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

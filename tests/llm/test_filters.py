@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from storepulse.llm.bloom import bits_of, block_count, block_of, may_hold, word_of
 from storepulse.llm.pii import find_personal_data, hide_personal_data
-from storepulse.llm.url_filter import Rule, filter_urls
+from storepulse.llm.url_filter import Rule, filter_urls, thin_pages
 
 from .conftest import TEXTS
 
@@ -22,6 +25,25 @@ def test_rules_come_before_the_list(spark):
     assert nothing.columns == ["page_id", "host", "path", "rule", "verdict"] and nothing.count() == 0
 
 
+def test_the_list_decides_where_the_filter_errs(spark, monkeypatch):
+    # One bit for each address fills the filter, so it lets nearly every page through to the list.
+    monkeypatch.setattr("storepulse.llm.bloom.BITS_PER_ITEM", 1)
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://same.example.net/"), "id").alias("url"))
+    listed = pages.where("page_id % 5 = 0").select("url")
+    blocks = block_count(200)
+    hashed = pages.select("page_id", F.xxhash64(F.substring_index("url", "//", -1)).alias("hashed"))
+    words = hashed.where("page_id % 5 = 0").groupBy(block_of(F.col("hashed"), blocks).alias("block")).agg(F.bit_or(word_of(bits_of(F.col("hashed")))).alias("word"))
+    assert may_hold(hashed, "hashed", words, blocks, "hit").where("hit and page_id % 5 != 0").count() > 100
+    found = filter_urls(pages, listed, []).where("verdict = 'block'").collect()
+    assert sorted(x.page_id for x in found) == list(range(0, 1000, 5))
+
+
+def test_thin_pages(spark):
+    # Made up for the test.
+    pages = [("a", "<ul><li>menu</ul><p>one"), ("b", "<P>one<p class='x'>two"), ("c", None), ("d", "<pre>no paragraph</pre>")]
+    assert sorted(x.url for x in thin_pages(spark.createDataFrame(pages, "url string, html string")).collect()) == ["a", "d"]
+
+
 #: Made up for the test; none belongs to anyone.
 PERSONAL = [
     "mail a@b.cc or x@y.z.w@v.u", "1.2.3.4.5.6.7.8 and 999.1.1.1", "card 4111 1111 1111 1111 or 4111 1111 1111 1112", "+1 (555) 123-4567 ) +12",
