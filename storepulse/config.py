@@ -15,8 +15,11 @@ COUNTRY_ALIASES = {"are": "ae", "sau": "sa", "egy": "eg", "bhr": "bh"}
 # Countries the network operates in; a scan for any other country is an error.
 KNOWN_COUNTRIES = ("ae", "sa", "eg", "bh")
 
-# Numeric country ids used by shared multi-country feeds.
-COUNTRY_IDS = {1: "ae", 2: "sa", 3: "eg", 4: "bh"}
+# Numeric ids of the countries that report through the shared regional feed; the others have a feed of their own.
+SHARED_FEED_COUNTRIES = {3: "eg", 4: "bh"}
+
+# The staffing vendor that stands for the network's own staff.
+OWN_STAFF_VENDOR = 143
 
 # Attendance status words.
 PRESENT_STATUSES = ("Punched Properly", "Single Punch")

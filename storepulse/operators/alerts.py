@@ -27,9 +27,14 @@ MICROS_PER_HOUR = 3_600_000_000
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+def micros(value: dt.datetime) -> int:
+    """Microseconds from 1970 to a naive UTC datetime."""
+    return (value - _EPOCH) // dt.timedelta(microseconds=1)
+
+
 def _utc_ts(value: dt.datetime) -> Column:
     """A naive UTC datetime as a timestamp literal, whatever the session time zone."""
-    return F.timestamp_micros(F.lit((value - _EPOCH) // dt.timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(micros(value)))
 
 
 def in_window(ts: Column, now: dt.datetime, hours: float) -> Column:
@@ -167,6 +172,35 @@ def alert_cooldown(
     return first.join(recent, "row_key", "left_anti")
 
 
+def cooldown_of_runs(candidates: DataFrame, ledger: DataFrame, times: list[dt.datetime], hours: float = config.COOLDOWN_HOURS) -> DataFrame:
+    """What several runs would log one after another, each at one of ``times``.
+
+    ``candidates`` carry their run's time as ``now``.  In a run the first row
+    per key wins, as in :func:`alert_cooldown`.  It goes when ``ledger`` has
+    its key within the ``hours`` up to then, or when one of the earlier runs
+    logged it so recently; a candidate that goes never restarts the wait.
+    """
+    wait = dt.timedelta(hours=hours)
+    order = Window.partitionBy("row_key", "now").orderBy(
+        F.col("tier").desc(), F.col("metric_value").desc_nulls_last(), F.col("ds_code").asc_nulls_last()
+    )
+    first = candidates.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn")
+    # The runs that each logged alert silences: few for any alert, however many runs there are.
+    runs = F.array(*[_utc_ts(x) for x in sorted(times)])
+    logged = F.col("drafted_at").cast("timestamp")
+    silenced = F.filter(runs, lambda now: (now >= logged) & (now < logged + F.expr(f"INTERVAL '{int(wait.total_seconds())}' SECOND")))
+    known = ledger.select("row_key", F.explode(silenced).alias("now")).distinct()
+    open_ = first.join(known, ["row_key", "now"], "left_anti")
+    # A key has one candidate for each run at most, so its list is no longer than ``times``.
+    due = F.aggregate(
+        F.array_sort(F.collect_set(F.unix_micros("now"))),
+        F.array().cast("array<long>"),
+        lambda kept, now: F.when((F.size(kept) == 0) | (now - F.element_at(kept, -1) >= micros(_EPOCH + wait)), F.concat(kept, F.array(now))).otherwise(kept),
+    )
+    kept = open_.groupBy("row_key").agg(due.alias("due")).select("row_key", F.explode(F.transform("due", F.timestamp_micros)).alias("now"))
+    return open_.join(kept, ["row_key", "now"], "left_semi")
+
+
 # ---------------------------------------------------------------- reads of the log
 
 
@@ -374,8 +408,7 @@ def top_driver_tiers(ledger: DataFrame, n: int = 3, share_min: float = 10.0) ->
 
 
 def latest_thresholds(history: DataFrame) -> DataFrame:
-    """The newest stored rolling cuts per monitor, country and volume bucket."""
-    cols = [c for c in history.columns if c not in ("agent", "country", "bucket")]
-    return history.groupBy("agent", "country", "bucket").agg(
-        F.max_by(F.struct(*cols), F.struct("computed_at", "day")).alias("t")
-    ).select("agent", "country", "bucket", "t.*")
+    """The newest stored rolling cuts per monitor, country and volume bucket: those of the last day, in their last version."""
+    keys = ["agent", "country", "bucket"]
+    rest = F.struct(*[c for c in history.columns if c not in keys])
+    return history.groupBy(*keys).agg(F.max_by(rest, F.struct("day", "valid_from")).alias("t")).select(*keys, "t.*")

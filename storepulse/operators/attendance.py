@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import config
-from storepulse.functions.columns import pct
+from storepulse.functions.columns import pct, trim_space
+from storepulse.sources.directories import vendor_directory_load, vendor_id
 from storepulse.sources.tables import store_dim, bounded_broadcast
 
 
@@ -163,104 +164,63 @@ def present_people(attendance: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def vendor_attribution(attendance: DataFrame, workers: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Give each temp punch a vendor id and how it was matched.
+def vendor_attribution(attendance: DataFrame, staffing: DataFrame) -> DataFrame:
+    """Give each punch of temp staff a vendor id and how it was matched.
 
-    First by trimmed, lower-cased full name against active workers (the lowest
-    vendor id wins for namesakes); otherwise when the employee id's leading
-    capitals equal the first three characters of an active external vendor's
-    short code; otherwise unknown.
+    First by full name (case and outer white space ignored) among active
+    accounts in the staffing export, even where the account's vendor is
+    inactive.  Otherwise the employee id's whole leading run of capitals must
+    equal the first three characters of an active external vendor's short code.
+    The lowest id wins among several candidates.  Otherwise unknown.
     """
-    active_workers = (
-        workers.where(F.col("is_active") == 1)
-        .select(
-            F.lower(F.trim(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))).alias("name_key"),
-            "id_vendor",
-        )
-        .groupBy("name_key")
-        .agg(F.min("id_vendor").alias("vendor_by_name"))
-    )
-    prefixes = (
-        vendors.where((F.col("is_active") == 1) & (F.lower(F.col("vendor_type")) == "external"))
-        .select(F.substring(F.upper("shortcode"), 1, 3).alias("prefix"), "id_vendor")
-        .groupBy("prefix")
-        .agg(F.min("id_vendor").alias("vendor_by_prefix"))
-    )
-    rows = attendance.withColumn("name_key", F.lower(F.trim("name"))).withColumn(
+    active = staffing.where(F.col("is_active")).withColumn("id", vendor_id()).where(F.col("id").isNotNull())
+
+    def lowest(record: Column, key: Column, name: str, found: str) -> DataFrame:
+        return bounded_broadcast(active.where(record).groupBy(key.alias(name)).agg(F.min("id").alias(found)))
+
+    full_name = F.lower(trim_space(F.concat_ws(" ", "first_name", "last_name")))
+    external = (F.col("record") == "vendor") & (F.lower(F.trim("vendor_type")) == "external")
+    by_name = lowest(F.col("record") == "worker", full_name, "name_key", "vendor_by_name")
+    by_prefix = lowest(external, F.substring("shortcode", 1, 3), "prefix", "vendor_by_prefix")
+    rows = attendance.withColumn("name_key", F.lower(trim_space("name"))).withColumn(
         "prefix", F.nullif(F.regexp_extract("employee_id", r"^([A-Z]{3})(?![A-Z])", 1), F.lit(""))
     )
-    joined = rows.join(bounded_broadcast(active_workers), "name_key", "left").join(
-        bounded_broadcast(prefixes), "prefix", "left"
+    method = F.when(F.col("vendor_by_name").isNotNull(), "name").when(F.col("vendor_by_prefix").isNotNull(), "id_prefix")
+    return (
+        rows.join(by_name, "name_key", "left")
+        .join(by_prefix, "prefix", "left")
+        .withColumn("id_vendor", F.coalesce("vendor_by_name", "vendor_by_prefix"))
+        .withColumn("match_method", method.otherwise("unknown"))
+        .drop("name_key", "prefix", "vendor_by_name", "vendor_by_prefix")
     )
-    return joined.withColumn("id_vendor", F.coalesce("vendor_by_name", "vendor_by_prefix")).withColumn(
-        "match_method",
-        F.when(F.col("vendor_by_name").isNotNull(), F.lit("name"))
-        .when(F.col("vendor_by_prefix").isNotNull(), F.lit("id_prefix"))
-        .otherwise(F.lit("unknown")),
-    ).drop("name_key", "prefix", "vendor_by_name", "vendor_by_prefix")
-
-
-def attendance_vendor(
-    attendance: DataFrame,
-    stores: DataFrame,
-    workers: DataFrame,
-    vendor_directory: DataFrame,
-) -> DataFrame:
+
+
+def attendance_vendor(attendance: DataFrame, stores: DataFrame, staffing: DataFrame, excluded_ids=(config.OWN_STAFF_VENDOR,)) -> DataFrame:
     """Per country, day and staffing vendor: rostered, present and absent temp staff across stores.
 
-    ``vendor_directory`` is the output of ``vendor_directory_load``; vendors out
-    of scope and unattributed staff are left out.  ``stores_affected`` counts
-    distinct stores with any of the vendor's staff.
+    Unattributed staff and those of excluded vendors are left out.
+    ``stores_affected`` counts distinct stores with any of the vendor's staff,
+    absent or not.  The vendor's names come from its directory row, and are
+    NULL where it has none.
     """
-    vendors = vendor_directory.select(
-        "id_vendor", "shortcode", "vendor_name", "vendor_email", "vendor_type", F.lit(1).alias("is_active"), "in_scope"
-    )
-    temp_rows = attendance.where(_is_temp())
-    attributed = vendor_attribution(temp_rows, workers, vendors.where(F.col("in_scope") == 1))
     dim = bounded_broadcast(store_dim(stores).select(F.col("ds_code").alias("wh_code"), "country"))
-    rows = attributed.where(F.col("id_vendor").isNotNull()).join(dim, "wh_code")
-    flags = status_flags()
+    # NULL for unattributed staff, which fails the test too.
+    rows = vendor_attribution(attendance.where(_is_temp()), staffing).where(~F.col("id_vendor").isin(*excluded_ids)).join(dim, "wh_code")
+    keys = ["country", "day", "id_vendor"]
     flagged = rows.select(
-        "country",
-        F.col("created_date").alias("day"),
-        "id_vendor",
-        "wh_code",
-        "employee_id",
-        *[c.alias(n) for n, c in flags.items()],
+        "country", F.col("created_date").alias("day"), "id_vendor", "wh_code", "employee_id", *[c.alias(n) for n, c in status_flags().items()]
     )
-    counts = roster_counts(flagged, ["country", "day", "id_vendor"])
-    stores_hit = flagged.select("country", "day", "id_vendor", "wh_code").distinct().groupBy(
-        "country", "day", "id_vendor"
-    ).agg(F.count(F.lit(1)).alias("stores_affected"))
-    # Staff matched by name to a vendor out of scope go here.
-    names = bounded_broadcast(vendors.where(F.col("in_scope") == 1).select("id_vendor", "shortcode", "vendor_name", "vendor_email"))
-    return (
-        counts.where(F.col("rostered") > 0)
-        .join(stores_hit, ["country", "day", "id_vendor"])
-        .join(names, "id_vendor")
-        .select(
-            "country",
-            "day",
-            "id_vendor",
-            F.col("shortcode").alias("vendor_shortcode"),
-            "vendor_name",
-            "vendor_email",
-            F.col("active").cast("long").alias("active"),
-            "present",
-            F.col("rostered").cast("long").alias("rostered"),
-            "absent_count",
-            pct("absent_count", "rostered", 1).alias("absent_pct"),
-            F.col("stores_affected").cast("long").alias("stores_affected"),
-        )
+    counts = roster_counts(flagged, keys).where(F.col("rostered") > 0)
+    stores_hit = flagged.select(*keys, "wh_code").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("stores_affected"))
+    names = bounded_broadcast(vendor_directory_load(staffing).select("id_vendor", "shortcode", "vendor_name", "vendor_email"))
+    return counts.join(stores_hit, keys).join(names, "id_vendor", "left").select(
+        "country", "day", "id_vendor", F.col("shortcode").alias("vendor_shortcode"), "vendor_name", "vendor_email",
+        F.col("active").cast("long").alias("active"), "present", F.col("rostered").cast("long").alias("rostered"), "absent_count",
+        pct("absent_count", "rostered", 1).alias("absent_pct"), "stores_affected",
     )
 
 
-def vendor_match_rate(
-    attendance: DataFrame,
-    stores: DataFrame,
-    workers: DataFrame,
-    vendor_directory: DataFrame,
-) -> DataFrame:
+def vendor_match_rate(attendance: DataFrame, stores: DataFrame, staffing: DataFrame) -> DataFrame:
     """Per country: temp staff and how many were attributed to a vendor by name, by id prefix, or not at all.
 
     A data-quality report on the attribution behind the vendor absence view.
@@ -268,11 +228,7 @@ def vendor_match_rate(
     any of their rows reached (name before id prefix before unknown), so
     spelling drift in one punch does not split a person.
     """
-    vendors = vendor_directory.where(F.col("in_scope") == 1).select(
-        "id_vendor", "shortcode", "vendor_type", F.lit(1).alias("is_active")
-    )
-    temp_rows = attendance.where(_is_temp() & F.col("employee_id").isNotNull())
-    attributed = vendor_attribution(temp_rows, workers, vendors)
+    attributed = vendor_attribution(attendance.where(_is_temp() & F.col("employee_id").isNotNull()), staffing)
     dim = bounded_broadcast(store_dim(stores).select(F.col("ds_code").alias("wh_code"), "country"))
     best = (
         F.when(F.col("match_method") == "name", F.lit(2))

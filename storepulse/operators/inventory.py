@@ -7,7 +7,7 @@ so they are joined by shuffle, never broadcast; facts are aggregated to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import config
@@ -19,70 +19,72 @@ def _zero_money():
     return F.lit(0).cast("decimal(18,4)")
 
 
-def inventory_valuation(inventory: DataFrame, unit_costs: DataFrame) -> DataFrame:
+def inventory_valuation(stock_book: DataFrame, unit_costs: DataFrame) -> DataFrame:
     """Per country and store: units on hand, their value at the newest unit cost, and the costed share of units.
 
     Stock is summed per store and SKU first, so the cost join sees one row per
     pair.  An unknown cost values at 0; ``cost_coverage_pct`` is the percent of
-    units that have a cost, to one place.
+    units that have a cost, to one place, and NULL without units.
     """
-    per_sku = inventory.groupBy(
-        normalize_country("country_code").alias("country"), F.col("warehouse").alias("ds_code"), F.col("zsku").alias("sku")
-    ).agg(F.sum("qty").alias("qty"))
+    stock = stock_book.where(F.col("record") == "stock")
+    per_sku = stock.groupBy(normalize_country("country_code").alias("country"), F.col("warehouse").alias("ds_code"), "sku").agg(
+        F.coalesce(F.sum("qty"), F.lit(0)).alias("qty")
+    )
     costs = latest_unit_cost(unit_costs).select("country", "sku", "cost_price")
-    valued = per_sku.join(costs, ["country", "sku"], "left")
-    agg = valued.groupBy("country", "ds_code").agg(
-        F.sum("qty").cast("long").alias("units"),
-        F.round(F.sum(F.col("qty") * F.coalesce("cost_price", _zero_money())), 2).alias("stock_value_dec"),
-        F.sum(F.when(F.col("cost_price").isNotNull(), F.col("qty")).otherwise(0)).cast("long").alias("costed_units"),
+    agg = per_sku.join(costs, ["country", "sku"], "left").groupBy("country", "ds_code").agg(
+        F.sum("qty").alias("live_inv_units"),
+        F.round(F.sum(F.col("qty") * F.coalesce("cost_price", _zero_money())), 2).alias("value"),
+        F.sum(F.when(F.col("cost_price").isNotNull(), F.col("qty")).otherwise(0)).alias("costed"),
     )
     return agg.select(
-        "country", "ds_code", "units", "costed_units",
-        F.col("stock_value_dec").cast("double").alias("stock_value"),
-        pct("costed_units", "units", 1).alias("cost_coverage_pct"),
-        "stock_value_dec",
+        "country", "ds_code", "live_inv_units", F.col("value").cast("double").alias("live_inv_value"),
+        pct("costed", "live_inv_units", 1).alias("cost_coverage_pct"),
     )
 
 
-def _adjustment_days(adjustments: DataFrame, stores_country: DataFrame) -> DataFrame:
-    rows = adjustments.join(stores_country, adjustments["wh_code"] == F.col("ds_code"))
+def _adjustment_days(stock_book: DataFrame, stores_country: DataFrame) -> DataFrame:
+    rows = stock_book.where(F.col("record") == "adjustment").withColumnRenamed("warehouse", "ds_code").join(stores_country, "ds_code")
+
+    def total(column: str, empty: Column) -> Column:
+        return F.coalesce(F.sum(column), empty)
+
     agg = rows.groupBy("country", F.col("put_date").alias("day"), "ds_code").agg(
-        F.coalesce(F.sum("positive_variance_units"), F.lit(0)).cast("long").alias("up_units"),
-        F.coalesce(F.sum("negative_variance_units"), F.lit(0)).cast("long").alias("down_units"),
-        F.coalesce(F.sum("positive_variance_value"), _zero_money()).alias("up_value_dec"),
-        F.coalesce(F.sum("negative_variance_value"), _zero_money()).alias("down_value_dec"),
+        total("positive_variance_units", F.lit(0)).alias("adj_up_units"),
+        total("negative_variance_units", F.lit(0)).alias("adj_down_units"),
+        total("positive_variance_value", _zero_money()).alias("up"),
+        total("negative_variance_value", _zero_money()).alias("down"),
     )
-    return agg.withColumn("adj_value_dec", F.round(F.col("up_value_dec") + F.col("down_value_dec"), 2))
+    return agg.withColumn("adjusted", F.round(F.col("up") + F.col("down"), 2)).where(F.col("adjusted") > 0)
 
 
-def adjustment_rate(adjustments: DataFrame, valuation: DataFrame, stores_country: DataFrame) -> DataFrame:
+def _stock_share(places: int) -> Column:
+    stock = F.col("live_inv_value").cast("decimal(28,2)")
+    return ratio_half_up("adjusted", stock, places, num_scale=2, den_scale=2)
+
+
+def adjustment_rate(stock_book: DataFrame, valuation: DataFrame, stores_country: DataFrame) -> DataFrame:
     """Per country, day and store: upward and downward adjustments and their value over stock value.
 
     Downward values are added as stored (the feed carries magnitudes).  Only
     days with a positive ``adj_value``; ``adj_pct`` to three places, NULL for a
     store without valued stock, which stays in the result.
     """
-    days = _adjustment_days(adjustments, stores_country).where(F.col("adj_value_dec") > 0)
-    stock = valuation.select("country", "ds_code", "stock_value_dec")
-    joined = days.join(stock, ["country", "ds_code"], "left")
-    return joined.select(
-        "country", "day", "ds_code", "up_units", "down_units",
-        F.round("up_value_dec", 2).cast("double").alias("up_value"),
-        F.round("down_value_dec", 2).cast("double").alias("down_value"),
-        F.col("adj_value_dec").cast("double").alias("adj_value"),
-        F.col("stock_value_dec").cast("double").alias("stock_value"),
-        ratio_half_up("adj_value_dec", "stock_value_dec", 3, num_scale=2, den_scale=2).alias("adj_pct"),
+    stock = valuation.select("country", "ds_code", "live_inv_value")
+    return _adjustment_days(stock_book, stores_country).join(stock, ["country", "ds_code"], "left").select(
+        "country", "day", "ds_code", "adj_up_units", "adj_down_units",
+        F.round("up", 2).cast("double").alias("adj_up_value"),
+        F.round("down", 2).cast("double").alias("adj_down_value"),
+        F.col("adjusted").cast("double").alias("adj_value"),
+        "live_inv_value",
+        _stock_share(3).alias("adj_pct"),
     )
 
 
-def adjustment_sample(adjustments: DataFrame, valuation: DataFrame, stores_country: DataFrame) -> DataFrame:
+def adjustment_sample(stock_book: DataFrame, valuation: DataFrame, stores_country: DataFrame) -> DataFrame:
     """Calibration sample: each day's adjustment value over current stock value, four places; both positive."""
-    days = _adjustment_days(adjustments, stores_country).where(F.col("adj_value_dec") > 0)
-    stock = valuation.where(F.col("stock_value_dec") > 0).select("country", "ds_code", "stock_value_dec")
-    return days.join(stock, ["country", "ds_code"]).select(
-        "country", "day", "ds_code",
-        ratio_half_up("adj_value_dec", "stock_value_dec", 4, num_scale=2, den_scale=2).alias("value"),
-    )
+    stock = valuation.where(F.col("live_inv_value") > 0).select("country", "ds_code", "live_inv_value")
+    rows = _adjustment_days(stock_book, stores_country).join(stock, ["country", "ds_code"])
+    return rows.select("country", "day", "ds_code", _stock_share(4).alias("value"))
 
 
 def stocktake_adherence(stock_counts: DataFrame, min_jobs: int = 5) -> DataFrame:

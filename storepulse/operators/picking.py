@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import config
 from storepulse.functions.columns import rate_per_hour, utc_day
+from storepulse.sources.directories import country_union
 from storepulse.sources.tables import store_countries
 
 
@@ -72,54 +73,36 @@ def pick_rate_worker(picking: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def putaway_country(putaway: DataFrame, stores: DataFrame) -> DataFrame:
-    """Attach a country to putaway rows: the feed's numeric id when present, else the store's."""
-    ids = None
-    for num, code in config.COUNTRY_IDS.items():
-        cond = F.col("country_code") == num
-        ids = F.when(cond, F.lit(code)) if ids is None else ids.when(cond, F.lit(code))
-    dim = store_countries(stores).withColumnRenamed("ds_code", "dist_partner_code")
-    return putaway.join(dim, "dist_partner_code").withColumn("country", F.coalesce(ids, F.col("country")))
+def putaway_sessions(putaway: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per putaway session of every country, as often as it occurs."""
+    return country_union(putaway, stores, "dist_partner_code").select(
+        "country", utc_day("date").alias("day"), F.col("dist_partner_code").alias("ds_code"), F.col("date").alias("worked_at"),
+        "id_user", "completed_count", "total_sec",
+    )
+
+
+def _putaway_rate(sessions: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    agg = sessions.groupBy("country", "day", *keys).agg(
+        F.coalesce(F.sum("completed_count"), F.lit(0)).alias("inbound_qty"),
+        F.coalesce(F.sum("total_sec"), F.lit(0)).alias("inbound_time"),
+        *more,
+    )
+    return agg.where(F.col("inbound_time") > 0).withColumn("iph", rate_per_hour("inbound_qty", "inbound_time"))
 
 
-def putaway_rate_store(putaway: DataFrame, stores: DataFrame) -> DataFrame:
+def putaway_rate_store(sessions: DataFrame) -> DataFrame:
     """Per country, day and store: items put away, seconds, unrounded items per hour and distinct workers.
 
-    Putaway has no order volume, so every store falls in the smallest volume
-    bucket unless a caller supplies one.
+    Sessions without a worker count in the sums.  Store-days without worked
+    time are left out.
     """
-    rows = putaway_country(putaway, stores)
-    agg = rows.groupBy("country", utc_day("date").alias("day"), F.col("dist_partner_code").alias("ds_code")).agg(
-        F.sum("completed_count").alias("putaway_qty"),
-        F.sum("total_sec").alias("putaway_time"),
-        F.countDistinct("id_user").alias("jobs"),
-    )
-    return agg.where(F.col("putaway_time") > 0).select(
-        "country",
-        "day",
-        "ds_code",
-        "putaway_qty",
-        "putaway_time",
-        rate_per_hour("putaway_qty", "putaway_time").alias("iph"),
-        F.col("jobs").cast("long").alias("jobs"),
-    )
+    rows = _putaway_rate(sessions, ["ds_code"], F.countDistinct("id_user").alias("jobs"))
+    return rows.select("country", "day", "ds_code", "inbound_qty", "inbound_time", "iph", "jobs")
 
 
-def putaway_rate_worker(putaway: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per country, day, store and putaway user: items put away, seconds and unrounded items per hour."""
-    rows = putaway_country(putaway, stores).where(F.col("id_user").isNotNull())
-    agg = rows.groupBy(
-        "country", utc_day("date").alias("day"), F.col("dist_partner_code").alias("ds_code"), "id_user"
-    ).agg(F.sum("completed_count").alias("putaway_qty"), F.sum("total_sec").alias("putaway_time"))
-    return agg.where(F.col("putaway_time") > 0).select(
-        "country",
-        "day",
-        "ds_code",
-        "id_user",
-        "putaway_qty",
-        "putaway_time",
-        rate_per_hour("putaway_qty", "putaway_time").alias("iph"),
-    )
+def putaway_rate_worker(sessions: DataFrame) -> DataFrame:
+    """Per country, day, store and putaway worker: items put away, seconds and unrounded items per hour."""
+    return _putaway_rate(sessions.where(F.col("id_user").isNotNull()), ["ds_code", "id_user"])
 
 
 def volume_bucket(opd_col: str = "opd"):

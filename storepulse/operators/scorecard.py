@@ -25,7 +25,7 @@ def daily_store_scorecard(
     picking: DataFrame,
     stock_counts: DataFrame,
     complaints: DataFrame,
-    putaway: DataFrame | None = None,
+    sessions: DataFrame,
 ) -> DataFrame:
     keys = ["ds_code", "day"]
     # Staffing: only a proper punch counts as present here.
@@ -50,8 +50,10 @@ def daily_store_scorecard(
         F.sum("outbound_qty").alias("items_picked"),
         F.sum(F.coalesce("outbound_time_picking", F.lit(0))).alias("pick_seconds"),
     )
+    # A line counts once its job is done or awaits approval, and the item was there.
+    counted = F.col("status_desc").isin(*config.STOCK_JOB_COUNTED) & F.col("job_line_status").isin(*config.STOCK_LINE_COUNTED)
     counts = stock_counts.groupBy(F.col("partner_warehouse_code").alias("ds_code"), F.col("created_date").alias("day")).agg(
-        F.count_if(F.coalesce(F.col("job_line_status") != "not_counted", F.lit(False))).alias("lines_counted"),
+        F.count_if(counted).alias("lines_counted"),
         F.sum("variance_").alias("net_variance"),
         F.sum(F.when(F.col("variance_") > 0, F.col("variance_")).otherwise(0)).alias("positive_variance"),
         F.sum(F.when(F.col("variance_") < 0, F.col("variance_")).otherwise(0)).alias("negative_variance"),
@@ -64,15 +66,10 @@ def daily_store_scorecard(
         complaints.select(F.col("partner_wh_code").alias("ds_code"), F.col("complain_date").alias("day"), "order_nr")
         .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("defective_orders"))
     )
-    if putaway is not None:
-        inbound = putaway.groupBy(F.col("dist_partner_code").alias("ds_code"), F.to_date("date").alias("day")).agg(
-            F.sum("completed_count").alias("inbound_units"), F.countDistinct("id_user").alias("inbound_users")
-        )
-    else:
-        inbound = None
+    inbound = sessions.groupBy(*keys).agg(F.sum("completed_count").alias("inbound_units"), F.countDistinct("id_user").alias("inbound_users"))
 
     card = staff.where(F.col("active") > 0)
-    for part in (logged, pick, pickers, counts, defects, def_orders) + ((inbound,) if inbound is not None else ()):
+    for part in (logged, pick, pickers, counts, defects, def_orders, inbound):
         card = card.join(part, keys, "left")
     dim = bounded_broadcast(store_dim(stores).select("ds_code", "country", "ds_name"))
     card = card.join(dim, "ds_code", "left")
@@ -89,8 +86,8 @@ def daily_store_scorecard(
         ratio_half_up(z("items_picked"), z("orders"), 2, mult=1).alias("items_per_order"),
         ratio_half_up(z("items_picked"), z("present"), 0, mult=1).alias("items_per_present"),
         ratio_half_up(z("items_picked"), z("pick_seconds"), 0, mult=3600).alias("iph"),
-        (z("inbound_units") if inbound is not None else F.lit(0).cast("long")).alias("inbound_units"),
-        (z("inbound_users") if inbound is not None else F.lit(0).cast("long")).alias("inbound_users"),
+        z("inbound_units").alias("inbound_units"),
+        z("inbound_users").alias("inbound_users"),
         z("lines_counted").alias("lines_counted"), z("net_variance").alias("net_variance"),
         z("positive_variance").alias("positive_variance"), z("negative_variance").alias("negative_variance"),
         pct(F.abs(z("net_variance")), z("lines_counted"), 2).alias("variance_pct"),

@@ -319,6 +319,26 @@ def backlog_age_buckets(backlog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 
+AUDIT_FIELDS = (
+    "score1", "DS_name", "area_name_en", "Fulfilment_AM", "lead_name", "logistic_head_name",
+    "score2", "score3", "score4", "audit_date", "country_code",
+)
+
+
+def _audit_columns(a: str) -> list[Column]:
+    scores = F.array(*[f"{a}.score{k}" for k in (1, 2, 3, 4)])
+    return [
+        F.col(f"{a}.audit_date").alias("audit_date"),
+        F.col(f"{a}.DS_name").alias("ds_name"),
+        F.col(f"{a}.area_name_en").alias("area_name_en"),
+        F.col(f"{a}.Fulfilment_AM").alias("fulfilment_am"),
+        F.col(f"{a}.lead_name").alias("lead_name"),
+        F.col(f"{a}.logistic_head_name").alias("logistic_head_name"),
+        *[F.col(f"{a}.score{k}").alias(f"score{k}") for k in (1, 2, 3, 4)],
+        F.size(F.filter(scores, lambda s: s < config.AUDIT_FAIL_CUT)).cast("int").alias("fails_in_4w"),
+    ]
+
+
 def audit_scores(audits: DataFrame, as_of=None) -> DataFrame:
     """Per store: its newest audit with a score (optionally on or before ``as_of``) and failing weekly scores.
 
@@ -330,31 +350,23 @@ def audit_scores(audits: DataFrame, as_of=None) -> DataFrame:
     if as_of is not None:
         scored = scored.where(F.col("audit_date") <= F.lit(as_of))
     newest_first = F.datediff(F.lit("9999-12-31").cast("date"), F.col("audit_date"))
-    picked = scored.groupBy("partner_wh_code").agg(
-        F.min(
-            F.struct(
-                newest_first.alias("k"),
-                "score1", "DS_name", "area_name_en", "Fulfilment_AM", "lead_name", "logistic_head_name",
-                "score2", "score3", "score4", "audit_date", "country_code",
-            )
-        ).alias("a")
-    )
-    scores = F.array("a.score1", "a.score2", "a.score3", "a.score4")
-    return picked.select(
-        normalize_country("a.country_code").alias("country"),
-        F.col("partner_wh_code").alias("ds_code"),
-        F.col("a.audit_date").alias("audit_date"),
-        F.col("a.DS_name").alias("ds_name"),
-        F.col("a.area_name_en").alias("area_name_en"),
-        F.col("a.Fulfilment_AM").alias("fulfilment_am"),
-        F.col("a.lead_name").alias("lead_name"),
-        F.col("a.logistic_head_name").alias("logistic_head_name"),
-        F.col("a.score1").alias("score1"),
-        F.col("a.score2").alias("score2"),
-        F.col("a.score3").alias("score3"),
-        F.col("a.score4").alias("score4"),
-        F.size(F.filter(scores, lambda s: s < config.AUDIT_FAIL_CUT)).cast("int").alias("fails_in_4w"),
-    )
+    picked = scored.groupBy("partner_wh_code").agg(F.min(F.struct(newest_first.alias("k"), *AUDIT_FIELDS)).alias("a"))
+    return picked.select(normalize_country("a.country_code").alias("country"), F.col("partner_wh_code").alias("ds_code"), *_audit_columns("a"))
+
+
+def audit_scores_by_day(audits: DataFrame, first, last) -> DataFrame:
+    """:func:`audit_scores` as of every ``day`` from ``first`` to ``last``, in one pass.
+
+    Of each store's audits on one date the same one counts as there; it holds
+    until the day before the store's next audit, so no days and audits need to
+    be compared with each other.
+    """
+    scored = audits.where(F.col("score1").isNotNull() & (F.col("audit_date") <= F.lit(last)))
+    dated = scored.groupBy("partner_wh_code", F.col("audit_date").alias("since")).agg(F.min(F.struct(*AUDIT_FIELDS)).alias("a"))
+    until = F.date_sub(F.lead("since").over(Window.partitionBy("partner_wh_code").orderBy("since")), 1)
+    held = dated.withColumn("until", F.coalesce(until, F.lit(last))).where(F.col("until") >= F.lit(first))
+    days = F.explode(F.sequence(F.greatest("since", F.lit(first)), "until"))
+    return held.select(normalize_country("a.country_code").alias("country"), days.alias("day"), F.col("partner_wh_code").alias("ds_code"), *_audit_columns("a"))
 
 
 def newest_audit_day_scores(audits: DataFrame) -> DataFrame:

@@ -266,13 +266,26 @@ def peer_tiers(
     below p10 is tier 3, below p20 tier 2, below p50 tier 1, and a zero cut
     never fires.  No floor or worst-N gate applies.
     """
-    rows = rates.where(F.col("day").between(F.lit(first_day), F.lit(last_day)) & (F.col(min_col) >= min_value))
-    rows = rows.withColumn("bucket", volume_bucket("opd")).withColumn(
-        "iph_r", rate_per_hour_rounded(qty, seconds, 1)
-    )
+    rows = rates.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return graded_by_peers(rows, cuts, qty=qty, seconds=seconds, min_col=min_col, min_value=min_value, grain=grain)
+
+
+def graded_by_peers(
+    rates: DataFrame,
+    cuts: DataFrame,
+    *,
+    qty: str,
+    seconds: str,
+    min_col: str = "jobs",
+    min_value: int = 10,
+    grain: Sequence[str] = ("ds_code",),
+    keys: Sequence[str] = ("country", "day"),
+) -> DataFrame:
+    """The rates below the cuts that have the same ``keys`` and volume bucket, with their tier; see :func:`peer_tiers`."""
+    rows = rates.where(F.col(min_col) >= min_value).withColumn("bucket", volume_bucket("opd")).withColumn("iph_r", rate_per_hour_rounded(qty, seconds, 1))
     # Cuts hold one row per country, report day and bucket, so adaptive execution
     # broadcasts them once their measured size is known.
-    joined = rows.join(cuts.select("country", "day", "bucket", "p10", "p20", "p50"), ["country", "day", "bucket"])
+    joined = rows.join(cuts.select(*keys, "bucket", "p10", "p20", "p50"), [*keys, "bucket"])
     r = F.col("iph_r")
     tier = (
         F.when((F.col("p10") > 0) & (r < F.col("p10")), F.lit(3))

@@ -2,9 +2,9 @@
 
 Every monitor contributes a sample of (country, day, store, value) rows; the
 samples are unioned and summarised with the exact nearest-rank percentiles of
-``tiering.exact_percentiles`` in one pass keyed by monitor.  A sample whose
-plan cannot be built (its feed is missing, say) yields an error row and leaves
-the others intact.  Suggested tier cuts are p50 / p75 / p90 for monitors where
+``tiering.exact_percentiles`` in one pass keyed by monitor.  A sample that
+fails, while planned or while run, yields an error row and leaves the others
+intact.  Suggested tier cuts are p50 / p75 / p90 for monitors where
 a higher value is worse; the rate and audit monitors keep their own rules.
 """
 
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from storepulse import config
 from storepulse.operators import tiering as tr
+from storepulse.plans import feed_jobs as FJ
 from storepulse.plans import store_jobs as J
+from storepulse.plans.branches import run_branches
 from storepulse.sources.directories import warehouse_path
 
 PERCENTILES = (5, 10, 20, 50, 75, 90, 95, 99)
@@ -42,14 +44,12 @@ OWN_RULES = {
 }
 
 
-def default_samples(
-    spark: SparkSession, root: str, extra: dict | None = None, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 8
-) -> dict[str, Callable[[], DataFrame]]:
-    """Sample builders per monitor; ``extra`` adds or replaces builders (for feeds such as putaway).
+Samples = dict[str, Callable[[], DataFrame]]
 
-    The putaway backlog is summed over the ``days`` days ending ``end``.
-    """
-    samples: dict[str, Callable[[], DataFrame]] = {
+
+def default_samples(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 8) -> Samples:
+    """Sample builders per monitor.  The putaway backlog is summed over the ``days`` days ending ``end``."""
+    return {
         "attendance": lambda: J.dist_attendance(spark, root),
         "pick_rate": lambda: J.dist_pick_rate(spark, root),
         "skips": lambda: J.dist_skip_rate(spark, root),
@@ -59,23 +59,14 @@ def default_samples(
         "missing_inventory": lambda: J.dist_missing_inventory(spark, root),
         "stocktake": lambda: J.dist_stocktake_gap(spark, root),
         "audit": lambda: J.dist_audit_score(spark, root),
-        "putaway_rate": _missing("putaway activity feed"),
-        "adjustments": _missing("stock adjustment and stock-on-hand feeds"),
+        "putaway_rate": lambda: FJ.dist_putaway_rate(spark, root),
+        "adjustments": lambda: FJ.dist_adjustment_rate(spark, root),
     }
-    samples.update(extra or {})
-    return samples
-
-
-def _missing(what: str) -> Callable[[], DataFrame]:
-    def build() -> DataFrame:
-        raise LookupError(f"no {what} was given")
-
-    return build
 
 
 def calibration_report(
     spark: SparkSession,
-    samples: dict[str, Callable[[], DataFrame]],
+    samples: Samples,
     end: dt.date | None = None,
     days: int = 8,
 ) -> DataFrame:
@@ -85,20 +76,19 @@ def calibration_report(
     there; samples without a day (already summed over a window, or one audit
     date) are used as they are.
     """
-    parts, errors = [], []
-    for monitor, build in samples.items():
-        try:
-            s = build()
-            if end is not None and "day" in s.columns:
-                s = s.where(F.col("day").between(F.lit(end - dt.timedelta(days=days - 1)), F.lit(end)))
-            s = s.select(F.lit(monitor).alias("monitor"), F.col("value").cast("double").alias("value"))
-            s.schema
-            parts.append(s)
-        except Exception as exc:
-            errors.append((monitor, f"{type(exc).__name__}: {str(exc)}"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+
+    def sample(build: Callable[[], DataFrame]) -> DataFrame:
+        rows = build()
+        if end is not None and "day" in rows.columns:
+            rows = rows.where(F.col("day").between(F.lit(end - dt.timedelta(days=days - 1)), F.lit(end)))
+        return rows.select(F.col("value").cast("double").alias("value"))
+
+    outcomes = run_branches({monitor: lambda build=build: sample(build) for monitor, build in samples.items()})
+    errors = [(monitor, x.error) for monitor, x in outcomes.items() if x.error]
+    union = spark.createDataFrame([], "monitor string, value double")
+    for monitor, x in outcomes.items():
+        if x.rows is not None:
+            union = union.unionByName(x.rows.withColumn("monitor", F.lit(monitor)))
     stats = tr.exact_percentiles(union, ["monitor"], "value", PERCENTILES)
 
     rules = [
@@ -125,7 +115,7 @@ def calibration_report(
     )
 
 
-def calibration_report_job(spark: SparkSession, root: str) -> DataFrame:
+def calibration_of_all_days(spark: SparkSession, root: str) -> DataFrame:
     """Calibration over every day of every sample."""
     return calibration_report(spark, default_samples(spark, root))
 
@@ -136,10 +126,9 @@ def threshold_calibration(
     end: dt.date = config.DEFAULT_REPORT_DAY,
     days: int = 8,
     target: str | None = None,
-    extra_samples: dict | None = None,
 ) -> DataFrame:
     """The eight-day calibration report ending ``end``, written as a table and returned as written."""
-    report = calibration_report(spark, default_samples(spark, root, extra_samples, end, days), end, days).withColumn(
+    report = calibration_report(spark, default_samples(spark, root, end, days), end, days).withColumn(
         "window_end", F.lit(end)
     )
     path = target or warehouse_path(spark, "calibration_report")

@@ -24,6 +24,11 @@ from storepulse.sources.tables import Tables, country_list
 DayWindow = tuple[dt.date, dt.date]
 
 
+def looked_back(window: DayWindow, days: int = 7) -> DayWindow:
+    """``window`` with the ``days`` before it, which rolling cuts are taken from."""
+    return window[0] - dt.timedelta(days=days), window[1]
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -130,6 +135,18 @@ def peer_pick_tiers(spark: SparkSession, root: str, window: DayWindow | None = N
     )
 
 
+def worker_pick_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    """Single pickers' rates tiered against the rolling store cuts of the volume bucket that their own orders fall in."""
+    first, last = window or (config.DEFAULT_FIRST_REPORT_DAY, config.DEFAULT_REPORT_DAY)
+    days, t = {"first_day": first, "last_day": last}, Tables(spark, root, looked_back((first, last)))
+    cuts = tr.rolling_pick_cuts(pk.pick_rate_store(t.picking, t.stores), country_list(t.stores), **days)
+    workers = pk.pick_rate_worker(Tables(spark, root, (first, last)).picking, t.stores)
+    return tr.peer_tiers(
+        workers, cuts, qty="outbound_qty", seconds="outbound_time", min_col="outbound_qty", min_value=tr.WORKER_LEAST_ITEMS,
+        grain=("ds_code", "employee_id", "outbound_qty"), **days,
+    ).select("country", "day", "ds_code", "employee_id", "bucket", "outbound_qty", "iph", "tier")
+
+
 def pick_rate_percentiles(spark: SparkSession, root: str) -> DataFrame:
     ps = [5, 10, 20, 50, 75, 90, 95, 99]
     return tr.exact_percentiles(pick_rate_store(spark, root), ["country"], "iph", ps)
@@ -328,17 +345,22 @@ def stocktake_adherence(spark: SparkSession, root: str, window: DayWindow | None
     return inv.stocktake_adherence(Tables(spark, root, window).stock_counts)
 
 
+def stocktake_tiers(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    """The stores that left the largest shares of their stock-count jobs unfinished, tiered per country and day."""
+    rows = stocktake_adherence(spark, root, window)
+    return tr.gate_and_tier(rows, tr.STOCKTAKE_RULE, ["country", "day"], ["ds_code"]).select(
+        "country", "day", "ds_code", "jobs_created", "jobs_completed", F.col("job_completion_pct").alias("jobs_adherence_pct"), "adherence_gap_pct", "tier"
+    )
+
+
 def dist_stocktake_gap(spark: SparkSession, root: str) -> DataFrame:
     """Calibration sample: the adherence gap of every store-day with five jobs or more."""
     return stocktake_adherence(spark, root).select("country", "day", "ds_code", F.col("adherence_gap_pct").alias("value"))
 
 
-def daily_store_scorecard(spark: SparkSession, root: str, putaway: DataFrame | None = None) -> DataFrame:
-    """One row per store and day with attendance: staffing, picking, inbound, stock counts and defects side by side.
-
-    ``putaway`` (a putaway activity feed) fills the inbound columns; without it they are 0.
-    """
+def daily_store_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per store and day with attendance: staffing, picking, inbound, stock counts and defects side by side."""
     from storepulse.operators.scorecard import daily_store_scorecard as card
 
     t = Tables(spark, root)
-    return card(t.attendance, t.stores, t.picking, t.stock_counts, t.complaints, putaway)
+    return card(t.attendance, t.stores, t.picking, t.stock_counts, t.complaints, pk.putaway_sessions(t.putaway, t.stores))

@@ -1,495 +1,214 @@
-"""The daily monitor sweep: every store and staff monitor for one report day.
-
-One lazy plan per monitor (metric -> gates -> tiers), each reading only the
-days its views need (the report day, the day before, or the pick-rate
-monitor's seven-day look-back), all unioned into one
-alert envelope, then the 48-hour cooldown against the ledger and one append.
-Re-running a sweep for the same ``now`` is safe: alert ids derive from the run
-id and key, the run's own earlier rows are left out of the cooldown, and the
-write replaces only the run's partition.
+"""Sweeps of all monitors: one report day at a time, or a range of days at once.
+
+Every monitor measures, grades and stores its candidates by itself, so one
+that fails leaves the others whole and its run record names the error.  The
+candidates of all report days then pass the 48-hour cooldown together, and
+what remains is appended to the alert log.  The log and the ledger that the
+feeds bring are one ledger to every reader (:func:`ledger`).
+
+A run replaces what it logged before, so running it again adds nothing.  One
+writer at a time may append to a log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+import zlib
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from storepulse import config
 from storepulse.operators import alerts as al
-from storepulse.operators import attendance as att
-from storepulse.operators import inventory as inv
-from storepulse.operators import picking as pk
-from storepulse.operators import store_metrics as sm
-from storepulse.operators import tiering as tr
-from storepulse.plans import store_jobs as J
+from storepulse.plans.branches import Outcome, run_branches, stored, utc_now
+from storepulse.plans.monitors import MONITORS, Monitor, alert_records, countries_of, shown
 from storepulse.sources.directories import warehouse_path
-from storepulse.sources.schemas import ALERT_LEDGER
-from storepulse.sources.tables import Tables, bounded_broadcast, country_list, day_window_filter, store_countries, store_dim
-
-
-@dataclass(frozen=True)
-class Monitor:
-    """A monitor: its name, metric, and a builder of (metric rows, tiered rows) for a report day.
-
-    Both frames carry ``sub_tab`` (NULL for single-view monitors) and
-    ``ds_code``; the tiered frame also ``tier`` and the metric column.
-    ``entity`` names an extra grain column (a picker, say) that joins the key.
-
-    ``rows`` builds the same (metric rows, tiered rows) with a ``day`` column
-    for every day of an inclusive range at once, and ``offsets`` says which
-    days a report day's views cover (report day minus each offset).  Monitors
-    whose rows are not a function of their day alone (the audit monitor looks
-    back to any earlier audit) have neither.
-    """
-
-    agent: str
-    metric: str
-    build: Callable[[SparkSession, str, dt.date], tuple[DataFrame, DataFrame]]
-    key_has_view: bool = True
-    entity: str | None = None
-    rows: Callable[[SparkSession, str, dt.date, dt.date], tuple[DataFrame, DataFrame]] | None = None
-    offsets: tuple[int, ...] | None = None
-
+from storepulse.sources.schemas import ALERT_LEDGER, RUN_EVENTS
+from storepulse.sources.tables import Tables, bounded_broadcast, store_dim
 
-def _days(day: dt.date) -> tuple[Column, Column]:
-    return F.lit(day), F.lit(day - dt.timedelta(days=1))
+LOG = StructType([*ALERT_LEDGER.fields, StructField("country", StringType()), StructField("report_day", DateType()), StructField("run_id", StringType())])
 
 
-def _today_yesterday(prefix: Column | str, day: dt.date) -> Column:
-    today, _ = _days(day)
-    p = F.lit(prefix) if isinstance(prefix, str) else prefix
-    return F.concat(p, F.lit("_"), F.when(F.col("day") == today, F.lit("today")).otherwise(F.lit("yesterday")))
+def own_table(spark: SparkSession, root: str, name: str) -> str:
+    """Where the jobs over the feeds at ``root`` keep a table of their own, under the session's warehouse folder."""
+    return warehouse_path(spark, f"{name}-{zlib.crc32(root.rstrip('/').encode()):08x}")
 
 
-def _on(df: DataFrame, *days: dt.date) -> DataFrame:
-    return df.where(F.col("day").isin(*[F.lit(d) for d in days]))
-
-
-def _attendance(spark, root, day):
-    both = (day, day - dt.timedelta(days=1))
-    window = (both[1], both[0])
-    metrics = _on(J.attendance_store(spark, root, window), *both).withColumn("sub_tab", _today_yesterday(F.col("segment"), day))
-    tiered = _on(J.attendance_tiers(spark, root, window), *both).withColumn("sub_tab", _today_yesterday(F.col("segment"), day))
-    return metrics, tiered
-
-
-def _pick_rate(spark, root, day):
-    both = (day, day - dt.timedelta(days=1))
-    window = (both[1], both[0])
-    metrics = _on(J.pick_rate_store(spark, root, window), *both).withColumn("sub_tab", _today_yesterday("store", day))
-    tiered = _on(J.peer_pick_tiers(spark, root, window), *both).withColumn("sub_tab", _today_yesterday("store", day))
-    return metrics, tiered
-
-
-def _single(metric_job, tier_job, view: str | None, offset: int):
-    def build(spark, root, day):
-        d = day - dt.timedelta(days=offset)
-        tag = F.lit(view).cast("string")
-        return (
-            _on(metric_job(spark, root, (d, d)), d).withColumn("sub_tab", tag),
-            _on(tier_job(spark, root, (d, d)), d).withColumn("sub_tab", tag),
-        )
+def read_if_there(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The table at ``path``, empty before its first write; any other failure to read is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    return build
 
+def logged_alerts(spark: SparkSession, log_path: str) -> DataFrame:
+    """The alerts that sweeps appended to the log."""
+    return read_if_there(spark, LOG, log_path).where(F.col("id").isNotNull())
 
-def _stocktake(spark, root, day):
-    rows = _on(inv.stocktake_adherence(Tables(spark, root, (day, day)).stock_counts), day)
-    tiered = tr.gate_and_tier(rows, tr.STOCKTAKE_RULE, ["country", "day"], ["ds_code"])
-    tag = F.lit(None).cast("string")
-    return rows.withColumn("sub_tab", tag), tiered.withColumn("sub_tab", tag)
 
+def ledger(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """All logged alerts: the ledger among the feeds, and with ``log_path`` those that sweeps appended."""
+    rows = Tables(spark, root).alert_ledger
+    return rows if log_path is None else rows.unionByName(logged_alerts(spark, log_path).select(*rows.columns))
 
-def _range_rows(metric_job, tier_job):
-    """A range builder from two jobs that take a day window."""
 
-    def rows(spark, root, first, last):
-        return metric_job(spark, root, (first, last)), tier_job(spark, root, (first, last))
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
-    return rows
 
+def run_id(now: dt.datetime) -> str:
+    return f"sweep-{now:%Y%m%dT%H%M%S}"
 
-def _stocktake_rows(spark, root, first, last):
-    rows = inv.stocktake_adherence(Tables(spark, root, (first, last)).stock_counts)
-    return rows, tr.gate_and_tier(rows, tr.STOCKTAKE_RULE, ["country", "day"], ["ds_code"])
 
+def _write_events(spark: SparkSession, runs_path: str, event: str, rows: list[tuple]) -> None:
+    """Replace one kind of event of these runs in the journal."""
+    columns = "run_id string, agent string, report_day date, at long, rows_scanned long, t1_count long, t2_count long, t3_count long, error_message string"
+    events = spark.createDataFrame([(*x[:3], al.micros(x[3]), *x[4:]) for x in rows], columns)
+    _replace_partitions(events.coalesce(1).withColumn("at", F.timestamp_micros("at")).withColumn("event", F.lit(event)), runs_path, "run_id", "event")
 
-def _audit(spark, root, day):
-    as_of = day - dt.timedelta(days=1)
-    scores = sm.audit_scores(Tables(spark, root).audits, as_of=as_of)
-    tiered = tr.audit_tiers(scores)
-    tag = F.lit(None).cast("string")
-    stamp = F.lit(as_of)
-    return (
-        scores.withColumn("sub_tab", tag).withColumn("day", stamp),
-        tiered.withColumn("sub_tab", tag).withColumn("day", stamp),
-    )
 
+def run_records(spark: SparkSession, runs_path: str) -> DataFrame:
+    """One row for each monitor and run in the journal.
 
-#: The monitors of stores and pickers that need only the core tables; ``all_monitors`` adds the others.
-MONITORS: tuple[Monitor, ...] = (
-    Monitor(
-        "attendance", "absent_pct", _attendance,
-        rows=_range_rows(J.attendance_store, J.attendance_tiers), offsets=(0, 1),
-    ),
-    Monitor(
-        "pick_rate", "iph", _pick_rate,
-        rows=_range_rows(J.pick_rate_store, J.peer_pick_tiers), offsets=(0, 1),
-    ),
-    Monitor(
-        "skips", "skip_pct", _single(J.skip_rate_store, J.skip_tiers, "store", 1),
-        rows=_range_rows(J.skip_rate_store, J.skip_tiers), offsets=(1,),
-    ),
-    Monitor(
-        "skips", "skips", _single(J.skips_by_picker, J.picker_skip_tiers, "picker", 1), entity="picker",
-        rows=_range_rows(J.skips_by_picker, J.picker_skip_tiers), offsets=(1,),
-    ),
-    Monitor(
-        "defects", "defect_rate_pct", _single(J.defect_rate, J.defect_tiers, None, 1),
-        rows=_range_rows(J.defect_rate, J.defect_tiers), offsets=(1,),
-    ),
-    Monitor(
-        "fefo", "fefo_pct_orders", _single(J.fefo_rate, J.fefo_tiers, None, 1),
-        rows=_range_rows(J.fefo_rate, J.fefo_tiers), offsets=(1,),
-    ),
-    Monitor(
-        "missing_inventory", "missing_value_pct", _single(J.missing_inventory, J.missing_inventory_tiers, None, 1),
-        rows=_range_rows(J.missing_inventory, J.missing_inventory_tiers), offsets=(1,),
-    ),
-    Monitor(
-        "putaway_delay", "breach_qty", _single(J.putaway_sla_breach, J.putaway_breach_tiers, None, 0),
-        key_has_view=False, entity="storage_class", rows=_range_rows(J.putaway_sla_breach, J.putaway_breach_tiers), offsets=(0,),
-    ),
-    Monitor("stocktake", "adherence_gap_pct", _stocktake, rows=_stocktake_rows, offsets=(0,)),
-    Monitor("audit", "score1", _audit),
-)
-
-
-@dataclass(frozen=True)
-class Feeds:
-    """Feeds besides the core tables.  A monitor that lacks one reports that as its run's error.
-
-    ``vendors`` is the output of ``vendor_directory_load``.
+    ``completed_at`` is NULL for a run that has not ended.  Rows scanned and
+    candidates per tier are counted before the cooldown; drafts are made later,
+    by the outbox.
     """
-
-    putaway: DataFrame | None = None
-    adjustments: DataFrame | None = None
-    inventory: DataFrame | None = None
-    workers: DataFrame | None = None
-    vendors: DataFrame | None = None
-
-    def need(self, name: str) -> DataFrame:
-        feed = getattr(self, name)
-        if feed is None:
-            raise ValueError(f"no {name} feed")
-        return feed
-
-
-def _views(rows, view: str | None, offsets: tuple[int, ...]):
-    """The builder for one report day of a monitor with a range builder."""
-
-    def build(spark, root, day):
-        days = [day - dt.timedelta(days=o) for o in offsets]
-        tag = F.lit(None).cast("string") if view is None else _today_yesterday(view, day)
-        metrics, tiered = (_on(df, *days).withColumn("sub_tab", tag) for df in rows(spark, root, min(days), max(days)))
-        return metrics, tiered
-
-    return build
-
-
-def _peer_rows(store_rates, rates, countries, first, last, **tiers):
-    """The rates of the days, and their tiers by the cuts of the seven days of store rates before each."""
-    days = {"first_day": first, "last_day": last}
-    cuts = tr.rolling_pick_cuts(store_rates, countries, **days)
-    return rates.where(F.col("day").between(F.lit(first), F.lit(last))), tr.peer_tiers(rates, cuts, **tiers, **days)
-
-
-def _pick_worker_rows(spark, root, first, last):
-    t = Tables(spark, root, (first - dt.timedelta(days=7), last))
-    return _peer_rows(
-        pk.pick_rate_store(t.picking, t.stores), pk.pick_rate_worker(t.picking, t.stores), country_list(t.stores), first, last,
-        qty="outbound_qty", seconds="outbound_time", min_col="outbound_qty", min_value=tr.WORKER_LEAST_ITEMS, grain=("ds_code", "employee_id"),
+    events = read_if_there(spark, RUN_EVENTS, runs_path)
+    started = events.where("event = 'start'").select("run_id", "agent", "report_day", F.col("at").alias("started_at"))
+    counts = [f"t{k}_count" for k in (1, 2, 3)]
+    ended = events.where("event = 'end'").select("run_id", "agent", F.col("at").alias("completed_at"), "rows_scanned", *counts, "error_message")
+    # A start without its end, or with that of an earlier try, is a run that has not ended.
+    rows = started.join(ended, ["run_id", "agent"], "left").withColumn("_own", F.coalesce(F.col("completed_at") >= F.col("started_at"), F.lit(False)))
+    return rows.select(
+        F.concat_ws(":", "run_id", "agent").alias("id"), "agent", "started_at", *[F.when(F.col("_own"), F.col(c)).alias(c) for c in ("completed_at", "rows_scanned", *counts)],
+        F.lit(0).cast("long").alias("drafts_created"), F.when(F.col("_own"), F.col("error_message")).alias("error_message"), "report_day",
     )
 
 
-def feed_monitors(feeds: Feeds) -> tuple[Monitor, ...]:
-    """The monitors that read ``feeds``."""
-
-    def putaway(worker: bool):
-        def rows(spark, root, first, last):
-            stores = Tables(spark, root).stores
-            feed = day_window_filter(feeds.need("putaway"), "date", first - dt.timedelta(days=7), last)
-            # Putaway has no order volume, which leaves one bucket.
-            by_store = pk.putaway_rate_store(feed, stores).withColumn("opd", F.lit(None).cast("long"))
-            common = (country_list(stores), first, last)
-            if not worker:
-                return _peer_rows(by_store, by_store, *common, qty="putaway_qty", seconds="putaway_time")
-            rates = pk.putaway_rate_worker(feed, stores).withColumn("opd", F.lit(None).cast("long"))
-            return _peer_rows(
-                by_store, rates, *common, qty="putaway_qty", seconds="putaway_time",
-                min_col="putaway_qty", min_value=tr.WORKER_LEAST_ITEMS, grain=("ds_code", "id_user"),
-            )
-
-        return rows
-
-    def vendors(spark, root, first, last):
-        t = Tables(spark, root, (first, last))
-        rows = att.attendance_vendor(t.attendance, t.stores, feeds.need("workers"), feeds.need("vendors"))
-        # A vendor may work in several countries, and a short code may belong to several vendors.
-        rows = rows.withColumn("ds_code", F.lit(None).cast("string")).withColumn(
-            "vendor", F.concat_ws("|", "vendor_shortcode", "country", "id_vendor")
-        )
-        return rows, tr.gate_and_tier(rows, tr.ATTENDANCE_RULE, ["country", "day"], ["id_vendor"])
-
-    def adjustments(spark, root, first, last):
-        t = Tables(spark, root)
-        feed = day_window_filter(feeds.need("adjustments"), "put_date", first, last)
-        valuation = inv.inventory_valuation(feeds.need("inventory"), t.unit_costs)
-        rows = inv.adjustment_rate(feed, valuation, store_countries(t.stores))
-        return rows, tr.gate_and_tier(rows, tr.ADJUSTMENT_RULE, ["country", "day"], ["ds_code"])
-
-    def monitor(agent, metric, rows, view, offsets, entity=None):
-        return Monitor(agent, metric, _views(rows, view, offsets), entity=entity, rows=rows, offsets=offsets)
-
-    return (
-        monitor("putaway_rate", "iph", putaway(worker=False), "store", (0, 1)),
-        monitor("putaway_rate", "iph", putaway(worker=True), "worker", (0, 1), "id_user"),
-        monitor("attendance", "absent_pct", vendors, "vendor", (0, 1), "vendor"),
-        monitor("adjustments", "adj_pct", adjustments, None, (0,)),
-    )
+def run_summary(spark: SparkSession, root: str, day: dt.date = config.DEFAULT_REPORT_DAY, runs_path: str | None = None) -> DataFrame:
+    """The newest sweep of ``day``: per monitor, metric rows scanned and candidates per tier, with start, end and error."""
+    rows = run_records(spark, runs_path or own_table(spark, root, "monitor_runs")).where(F.col("report_day") == F.lit(day))
+    return latest_run(rows)
 
 
-def all_monitors(feeds: Feeds = Feeds()) -> tuple[Monitor, ...]:
-    workers = Monitor(
-        "pick_rate", "iph", _views(_pick_worker_rows, "worker", (0, 1)), entity="employee_id", rows=_pick_worker_rows, offsets=(0, 1)
-    )
-    return (*MONITORS, workers, *feed_monitors(feeds))
-
-
-def row_key(agent: str, key_has_view: bool, entity: str | None) -> Column:
-    """Monitor, view (``main`` when unnamed) and grain joined by ``|``; the putaway monitor's key has no view."""
-    parts = [F.lit(agent)]
-    if key_has_view:
-        parts.append(F.coalesce(F.col("sub_tab"), F.lit("main")))
-    parts.append(F.coalesce(F.col("ds_code"), F.lit("")))
-    if entity:
-        parts.append(F.coalesce(F.col(entity).cast("string"), F.lit("")))
-    return F.concat_ws("|", *parts)
-
-
-def alert_records(tiered: DataFrame, monitor: Monitor, names: DataFrame) -> DataFrame:
-    """The alert envelope for one monitor's tiered rows: key, tier, metric and the whole row as JSON."""
-    with_name = tiered if "ds_name" in tiered.columns else tiered.join(names, "ds_code", "left")
-    payload_cols = [c for c in with_name.columns if c not in ("sub_tab",)]
-    return with_name.select(
-        "country",
-        F.col("day").cast("date").alias("day"),
-        F.lit(monitor.agent).alias("agent"),
-        F.col("sub_tab").cast("string").alias("sub_tab"),
-        "ds_code",
-        (F.col("vendor_shortcode") if "vendor_shortcode" in tiered.columns else F.lit(None).cast("string")).alias("vendor_shortcode"),
-        row_key(monitor.agent, monitor.key_has_view, monitor.entity).alias("row_key"),
-        F.col("tier").cast("int").alias("tier"),
-        F.lit(monitor.metric).alias("metric_name"),
-        F.col(monitor.metric).cast("double").alias("metric_value"),
-        F.lit(None).cast("double").alias("contribution_pct"),
-        F.to_json(F.struct(*[F.col(c) for c in payload_cols])).alias("payload_json"),
-    )
+def latest_run(runs: DataFrame) -> DataFrame:
+    """The most recently started run of each monitor, finished or not (ties to the greater id)."""
+    newest = F.max_by(F.struct(*runs.columns), F.struct("started_at", "id"))
+    return runs.groupBy("agent").agg(newest.alias("r")).select("r.*")
 
 
-def _run_id(now: dt.datetime) -> str:
-    return f"sweep-{now:%Y%m%dT%H%M%S}"
+def _candidates(spark: SparkSession, root: str, runs: dict[dt.date, dt.datetime], monitors: tuple[Monitor, ...]) -> tuple[dict[str, Outcome], dict[str, DataFrame]]:
+    """What every monitor found, by its place in ``monitors``, and its measured rows as shown on the report days."""
+    days = sorted(runs)
+    names = bounded_broadcast(store_dim(Tables(spark, root).stores).select("ds_code", "ds_name"))
+    countries, measured = countries_of(spark, root), {}
 
+    def branch(key: str, monitor: Monitor):
+        def build() -> DataFrame:
+            first, last = days[0] - dt.timedelta(days=max(monitor.offsets)), days[-1] - dt.timedelta(days=min(monitor.offsets))
+            rows = stored(monitor.measure(spark, root, first, last), f"{monitor.agent}-rows")
+            measured[key] = shown(rows, monitor, days)
+            return alert_records(shown(monitor.grade(rows, countries, first, last), monitor, days), monitor, names)
 
-def _message(errors: list[str] | None) -> str | None:
-    return "; ".join(dict.fromkeys(errors)) if errors else None
+        return build
 
+    return run_branches({f"{i}-{m.agent}": branch(f"{i}-{m.agent}", m) for i, m in enumerate(monitors)}), measured
 
-def sweep_candidates(spark: SparkSession, root: str, day: dt.date, monitors: tuple[Monitor, ...]):
-    """Tiered candidates of every monitor, and per-monitor run counts before the cooldown.
 
-    A view whose plan cannot be built (a missing feed, say) contributes no
-    candidates, and its monitor's run row carries the error.
-    """
-    t = Tables(spark, root)
-    names = bounded_broadcast(store_dim(t.stores).select("ds_code", "ds_name"))
-    candidates, runs, errors = [], [], {}
-    for m in monitors:
-        try:
-            metrics, tiered = m.build(spark, root, day)
-            env = alert_records(tiered, m, names)
-            env.schema
-        except Exception as exc:
-            errors.setdefault(m.agent, []).append(f"{type(exc).__name__}: {exc}")
-            continue
-        candidates.append(env)
-        # One narrow row per metric row and per candidate; counted below in one aggregation.
-        runs.append(metrics.select(F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
-        runs.append(env.select("agent", F.coalesce("tier", F.lit(0)).alias("tier")))
-    cand = candidates[0]
-    for c in candidates[1:]:
-        cand = cand.unionByName(c)
-    marks = runs[0]
-    for r in runs[1:]:
-        marks = marks.unionByName(r)
-    # Every monitor gets one run row even with no rows, whatever the number of its views.
-    agents = spark.createDataFrame([(a, _message(errors.get(a))) for a in dict.fromkeys(m.agent for m in monitors)], "agent string, error_message string")
-    counts = marks.groupBy("agent").agg(
-        F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
-        *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
-    )
-    return cand, F.broadcast(agents).join(counts, "agent", "left")
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
-def run_counts(spark: SparkSession, root: str, report_days: list[dt.date], monitors: tuple[Monitor, ...]) -> DataFrame:
-    """Per report day and monitor: metric rows scanned and candidates per tier before the cooldown, or the error.
+def sweep_days(
+    spark: SparkSession, root: str, runs: dict[dt.date, dt.datetime], log_path: str, runs_path: str, monitors: tuple[Monitor, ...] = MONITORS
+) -> DataFrame:
+    """Run the monitors for every report day of ``runs``, each at its time, and return the alerts as appended to the log.
 
-    A monitor with a range builder is built once over all the days the report
-    days cover, and each row is credited to every report day whose views
-    include its day (a small mapping joined by broadcast), so several nightly
-    runs cost one plan per monitor rather than one per night.
+    The result equals the runs one after another: the cooldown of each sees
+    the alerts of those before it.  Two events are journalled for each monitor
+    and report day, its start before any work and its end after it.
     """
-    marks, errors = [], {}
-    for m in monitors:
-        try:
-            if m.rows is not None and m.offsets is not None:
-                days = [r - dt.timedelta(days=o) for r in report_days for o in m.offsets]
-                metrics, tiered = m.rows(spark, root, min(days), max(days))
-                pairs = spark.createDataFrame(
-                    [(r, r - dt.timedelta(days=o)) for r in report_days for o in m.offsets],
-                    "report_day date, day date",
-                )
-                metrics = metrics.join(F.broadcast(pairs), "day")
-                tiered = tiered.join(F.broadcast(pairs), "day")
-            else:
-                parts = []
-                for r in report_days:
-                    mr, tr_ = m.build(spark, root, r)
-                    parts.append((mr.withColumn("report_day", F.lit(r)), tr_.withColumn("report_day", F.lit(r))))
-                metrics, tiered = parts[0]
-                for mr, tr_ in parts[1:]:
-                    metrics, tiered = metrics.unionByName(mr), tiered.unionByName(tr_)
-            metrics.schema
-            tiered.schema
-        except Exception as exc:
-            errors.setdefault(m.agent, []).append(f"{type(exc).__name__}: {exc}")
-            continue
-        marks.append(metrics.select("report_day", F.lit(m.agent).alias("agent"), F.lit(None).cast("int").alias("tier")))
-        marks.append(tiered.select("report_day", F.lit(m.agent).alias("agent"), F.coalesce(F.col("tier").cast("int"), F.lit(0)).alias("tier")))
-    runs = spark.createDataFrame(
-        [(r, a, _message(errors.get(a))) for r in report_days for a in dict.fromkeys(m.agent for m in monitors)],
-        "report_day date, agent string, error_message string",
-    )
-    all_marks = marks[0]
-    for mk in marks[1:]:
-        all_marks = all_marks.unionByName(mk)
-    counts = all_marks.groupBy("report_day", "agent").agg(
-        F.count_if(F.col("tier").isNull()).cast("long").alias("rows_scanned"),
-        *[F.count_if(F.col("tier") == k).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
-    )
-    return F.broadcast(runs).join(counts, ["report_day", "agent"], "left")
-
+    ids = spark.createDataFrame([(day, run_id(now), al.micros(now)) for day, now in runs.items()], "report_day date, run_id string, now long")
+    ids = F.broadcast(ids.withColumn("now", F.timestamp_micros("now")))
+    agents = list(dict.fromkeys(m.agent for m in monitors))
+    journal = [(run_id(now), agent, day) for day, now in runs.items() for agent in agents]
+    _write_events(spark, runs_path, "start", [(*x, utc_now(), None, None, None, None, None) for x in journal])
+
+    outcomes, measured = _candidates(spark, root, runs, monitors)
+    found = {key: x.rows for key, x in outcomes.items() if x.rows is not None}
+    counts = {}
+    if found:
+        candidates = stored(_union(list(found.values())), "candidates")
+        scanned = _union([measured[key].select("report_day", F.lit(key.split("-", 1)[1]).alias("agent"), F.lit(0).alias("tier")) for key in found])
+        tiers = scanned.unionByName(candidates.select("report_day", "agent", "tier")).groupBy("report_day", "agent").agg(
+            *[F.count_if(F.col("tier") == k) for k in range(4)]
+        )
+        # One row for each monitor and report day.
+        counts = {(r[0], r[1]): tuple(r[2:]) for r in tiers.collect()}
+        earlier = ledger(spark, root, log_path=None).select("row_key", "drafted_at").unionByName(
+            logged_alerts(spark, log_path).where(~F.col("run_id").isin([run_id(now) for now in runs.values()])).select("row_key", "drafted_at")
+        )
+        kept = al.cooldown_of_runs(candidates.join(ids, "report_day"), earlier, list(runs.values()))
+        new = kept.select(
+            F.xxhash64("run_id", "row_key").alias("id"), "agent", "sub_tab", "ds_code", "vendor_shortcode", "row_key", "tier", "metric_name",
+            "metric_value", "contribution_pct", "payload_json", F.col("now").alias("drafted_at"), F.lit(None).cast("string").alias("draft_id"),
+            F.lit("breach").alias("status"), "country", "report_day", "run_id",
+        )
+        # A row without an id marks each run, so that a run without alerts replaces its earlier ones too.
+        marks = ids.select("report_day", "run_id")
+        # Stored before the write, which replaces files that the cooldown reads.
+        _replace_partitions(stored(new, "new-alerts").unionByName(marks, allowMissingColumns=True), log_path, "report_day", "run_id")
 
-def run_summary(
-    spark: SparkSession, root: str, day: dt.date = config.DEFAULT_REPORT_DAY, now: dt.datetime = config.DEFAULT_NOW, feeds: Feeds = Feeds()
-) -> DataFrame:
-    """Per monitor run: metric rows scanned and candidates per tier before the cooldown, with start, end and error."""
-    return _summaries(spark, root, {day: now}, feeds)
-
-
-def _summaries(spark: SparkSession, root: str, runs: dict[dt.date, dt.datetime], feeds: Feeds) -> DataFrame:
-    """Run records of one run per report day, the run of day ``d`` started at ``runs[d]``."""
-    counts = run_counts(spark, root, sorted(runs), all_monitors(feeds))
-    starts = spark.createDataFrame([(d, _run_id(t)) for d, t in runs.items()], "report_day date, run_id string")
-    start_col = None
-    for d, t in runs.items():
-        cond = F.col("report_day") == F.lit(d)
-        start_col = F.when(cond, al._utc_ts(t)) if start_col is None else start_col.when(cond, al._utc_ts(t))
-    return counts.join(F.broadcast(starts), "report_day").select(
-        F.concat_ws(":", F.col("run_id"), F.col("agent")).alias("id"),
-        "agent",
-        start_col.alias("started_at"),
-        start_col.alias("completed_at"),
-        F.coalesce("rows_scanned", F.lit(0)).cast("long").alias("rows_scanned"),
-        *[F.coalesce(f"t{k}_count", F.lit(0)).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
-        F.lit(0).cast("long").alias("drafts_created"),
-        "error_message",
-        "report_day",
-    )
+    ends = []
+    for own_id, agent, day in journal:
+        own = [x for key, x in outcomes.items() if key.split("-", 1)[1] == agent]
+        errors = list(dict.fromkeys(x.error for x in own if x.error))
+        ends.append((own_id, agent, day, max(x.completed_at for x in own), *counts.get((day, agent), (0, 0, 0, 0)), "; ".join(errors) or None))
+    _write_events(spark, runs_path, "end", ends)
+    return logged_alerts(spark, log_path).join(ids.select("report_day", "run_id"), ["report_day", "run_id"], "left_semi")
 
 
 def daily_monitor_sweep(
     spark: SparkSession,
     root: str,
     day: dt.date = config.DEFAULT_REPORT_DAY,
-    now: dt.datetime = config.DEFAULT_NOW,
+    now: dt.datetime | None = None,
     ledger_path: str | None = None,
     runs_path: str | None = None,
-    feeds: Feeds = Feeds(),
+    monitors: tuple[Monitor, ...] = MONITORS,
 ) -> DataFrame:
-    """Run every monitor for ``day`` at ``now``, append new alerts and run records, and return the new alerts.
+    """Run every monitor for ``day`` at ``now`` (the midnight after it), append new alerts and run records, and return the new alerts."""
+    paths = ledger_path or own_table(spark, root, "alert_log"), runs_path or own_table(spark, root, "monitor_runs")
+    new = sweep_days(spark, root, {day: now or midnight_after(day)}, *paths, monitors)
+    return new.select(*ALERT_LEDGER.fieldNames())
 
-    The cooldown state is the feed ledger plus alerts appended by earlier
-    sweeps at ``ledger_path`` (default ``alert_log`` under the warehouse),
-    minus this run's own earlier rows.
-    """
-    ledger_path = ledger_path or warehouse_path(spark, "alert_log")
-    runs_path = runs_path or warehouse_path(spark, "monitor_runs")
-    run_id = _run_id(now)
-    base = Tables(spark, root).alert_ledger
-    state = base.select(*ALERT_LEDGER.fieldNames())
-    try:
-        appended = spark.read.parquet(ledger_path).where(F.col("run_id") != run_id)
-        state = state.unionByName(appended.select(*ALERT_LEDGER.fieldNames()))
-    except AnalysisException as error:
-        # The first sweep finds no log yet; any other failure must not switch the cooldown off.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-
-    cand, runs = sweep_candidates(spark, root, day, all_monitors(feeds))
-    kept = al.alert_cooldown(cand, state, now)
-    new = kept.select(
-        F.xxhash64(F.lit(run_id), F.col("row_key")).alias("id"),
-        "agent", "sub_tab", "ds_code", "vendor_shortcode", "row_key", "tier", "metric_name", "metric_value",
-        "contribution_pct", "payload_json",
-        al._utc_ts(now).alias("drafted_at"),
-        F.lit(None).cast("string").alias("draft_id"),
-        F.lit("breach").alias("status"),
-        F.lit(run_id).alias("run_id"),
-    )
-    # Materialise before writing into the folder the state was read from.
-    new = al._cut_lineage(new, spark)
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(ledger_path)
-
-    start = al._utc_ts(now)
-    records = runs.select(
-        F.concat_ws(":", F.lit(run_id), F.col("agent")).alias("id"),
-        "agent",
-        start.alias("started_at"),
-        F.current_timestamp().alias("completed_at"),
-        F.coalesce("rows_scanned", F.lit(0)).cast("long").alias("rows_scanned"),
-        *[F.coalesce(f"t{k}_count", F.lit(0)).cast("long").alias(f"t{k}_count") for k in (1, 2, 3)],
-        F.lit(0).cast("long").alias("drafts_created"),
-        "error_message",
-        F.lit(run_id).alias("run_id"),
-    )
-    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(runs_path)
-    return new.drop("run_id")
 
+def midnight_after(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
-def run_history(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 3, feeds: Feeds = Feeds()) -> DataFrame:
-    """Run records of one nightly sweep per day over the ``days`` ending ``end``, each started at midnight after its day."""
-    report_days = [end - dt.timedelta(days=days - 1 - i) for i in range(days)]
-    return _summaries(spark, root, {d: dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0, 0)) for d in report_days}, feeds)
 
+def monitor_backfill(
+    spark: SparkSession,
+    root: str,
+    first: dt.date = config.DEFAULT_FIRST_REPORT_DAY,
+    last: dt.date = config.DEFAULT_REPORT_DAY,
+    ledger_path: str | None = None,
+    runs_path: str | None = None,
+) -> DataFrame:
+    """Append the alerts that daily sweeps from ``first`` to ``last`` would have logged, each at the midnight after its day.
 
-def latest_run(runs: DataFrame) -> DataFrame:
-    """The most recently started run of each monitor, finished or not (ties to the greater id)."""
-    return runs.groupBy("agent").agg(F.max_by(F.struct(*runs.columns), F.struct("started_at", "id")).alias("r")).select(
-        "r.*"
+    Unit costs, stock on hand and directories are today's for all days.
+    """
+    paths = ledger_path or own_table(spark, root, "alert_log"), runs_path or own_table(spark, root, "monitor_runs")
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    new = sweep_days(spark, root, {day: midnight_after(day) for day in days}, *paths)
+    return new.select(
+        "report_day", F.col("agent").alias("monitor"), F.col("sub_tab").alias("view"), "row_key", "country", "ds_code", "tier", "metric_value"
     )

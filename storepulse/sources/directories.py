@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import config
 from storepulse.functions.columns import normalize_country, trim_space
-from storepulse.sources.tables import bounded_broadcast, store_dim
+from storepulse.sources.tables import bounded_broadcast, store_countries, store_dim
 
 
 def normalize_country_value(country: str) -> str:
@@ -43,23 +43,19 @@ def scoped_rows(
     ).select(*facts.columns, "country")
 
 
-def country_union(feeds: dict[str, DataFrame], shared: DataFrame | None = None, id_col: str = "country_code") -> DataFrame:
-    """One logical table from per-country feeds (keyed by country code) and an optional shared feed.
+def country_union(rows: DataFrame, stores: DataFrame, store_col: str) -> DataFrame:
+    """One table from the countries' own feed and the shared regional feed, each record in it once, plus ``country``.
 
-    The shared feed carries a numeric country id in ``id_col``; rows whose id
-    is not a known country are dropped rather than read as another country's.
+    ``rows`` carry ``feed`` (``own`` or ``shared``) and a numeric
+    ``country_code``.  Own rows take their store's country, and go where the
+    directory lacks the store.  The shared feed counts for those countries
+    alone that have no feed of their own; its other rows would be repeats.
     """
-    parts = [df.withColumn("country", F.lit(normalize_country_value(c))) for c, df in feeds.items()]
-    if shared is not None:
-        mapped = None
-        for num, code in config.COUNTRY_IDS.items():
-            cond = F.col(id_col) == num
-            mapped = F.when(cond, F.lit(code)) if mapped is None else mapped.when(cond, F.lit(code))
-        parts.append(shared.withColumn("country", mapped).where(F.col("country").isNotNull()).drop(id_col))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    ids = F.create_map(*[F.lit(x) for pair in config.SHARED_FEED_COUNTRIES.items() for x in pair])
+    shared = rows.where((F.col("feed") == "shared") & F.col("country_code").isin(*config.SHARED_FEED_COUNTRIES))
+    shared = shared.withColumn("country", F.element_at(ids, F.col("country_code").cast("int")))
+    own = rows.where(F.col("feed") == "own").join(store_countries(stores).withColumnRenamed("ds_code", store_col), store_col)
+    return own.unionByName(shared).drop("feed", "country_code")
 
 
 def live_store_scope(facts: DataFrame, stores: DataFrame, store_col: str) -> DataFrame:
@@ -102,28 +98,29 @@ def clean_store_directory(stores: DataFrame) -> DataFrame:
     return cleaned.groupBy("ds_code").agg(F.min(F.struct(*rest)).alias("r")).select("ds_code", "r.*")
 
 
-def vendor_directory_load(raw: DataFrame, excluded_ids=()) -> DataFrame:
-    """One row per integer vendor id from a vendor export.
+def vendor_id(id_vendor: Column | str = "id_vendor") -> Column:
+    """A vendor's id as a number; NULL where the export has no whole number."""
+    return F.expr(f"try_cast(trim({id_vendor}) AS BIGINT)")
 
-    Rows whose id is not an integer are dropped.  The address is the first
-    column whose name contains ``email``.  When an id repeats, the row with the
-    greatest ``row_no`` (the export's row ordinal) wins.  ``in_scope`` is 0 for
-    excluded ids, else 1.
+
+def vendor_directory_load(staffing: DataFrame, excluded_ids=(config.OWN_STAFF_VENDOR,)) -> DataFrame:
+    """One row per vendor of the staffing export, with its address.
+
+    Rows whose id is not a whole number are dropped, and the newest row
+    (greatest ``id_record``) wins where an id repeats.  ``in_scope`` is 0 for
+    ``excluded_ids``, else 1; ``is_active`` is the export's.
     """
-    email_col = next(c for c in raw.columns if "email" in c.lower())
-    rows = raw.withColumn("_id", F.expr("try_cast(trim(id_vendor) AS BIGINT)")).where(F.col("_id").isNotNull())
-    w = Window.partitionBy("_id").orderBy(F.col("row_no").desc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    excluded = [int(x) for x in excluded_ids]
+    rows = staffing.where(F.col("record") == "vendor").withColumn("_id", vendor_id()).where(F.col("_id").isNotNull())
+    kept = ["shortcode", "vendor_name", "vendor_email", "vendor_type", "is_active"]
+    latest = rows.groupBy("_id").agg(F.max_by(F.struct(*kept), "id_record").alias("v"))
     return latest.select(
         F.col("_id").alias("id_vendor"),
-        F.upper(F.trim("shortcode")).alias("shortcode"),
-        F.trim("vendor_name").alias("vendor_name"),
-        F.lower(F.trim(email_col)).alias("vendor_email"),
-        F.lower(F.trim("vendor_type")).alias("vendor_type"),
-        F.when(F.col("_id").isin(*excluded), F.lit(0)).otherwise(F.lit(1)).alias("in_scope")
-        if excluded
-        else F.lit(1).alias("in_scope"),
+        F.trim("v.shortcode").alias("shortcode"),
+        F.trim("v.vendor_name").alias("vendor_name"),
+        F.lower(F.trim("v.vendor_email")).alias("vendor_email"),
+        F.lower(F.trim("v.vendor_type")).alias("vendor_type"),
+        F.coalesce("v.is_active", F.lit(False)).alias("is_active"),
+        (~F.col("_id").isin(*excluded_ids)).cast("int").alias("in_scope"),
     )
 
 

@@ -72,41 +72,35 @@ ALERT_LEDGER = _schema(
     ("drafted_at", TS), ("draft_id", S), ("status", S),
 )
 
-# Feeds that some deployments have and others do not.
 PUTAWAY = _schema(
-    ("dist_partner_code", S), ("date", TS), ("id_user", L), ("completed_count", L), ("total_sec", L),
-    ("country_code", I),
+    ("dist_partner_code", S), ("feed", S), ("date", TS), ("id_user", L), ("completed_count", L), ("total_sec", L),
+    ("country_code", L),
 )
-ADJUSTMENTS = _schema(
-    ("wh_code", S), ("warehouse_name", S), ("put_date", D), ("sku", S), ("positive_variance_units", L),
-    ("negative_variance_units", L), ("positive_variance_value", MONEY), ("negative_variance_value", MONEY),
+STOCK_BOOK = _schema(
+    ("warehouse", S), ("sku", S), ("record", S), ("put_date", D), ("country_code", S), ("location", S), ("qty", L),
+    ("positive_variance_units", L), ("negative_variance_units", L), ("positive_variance_value", MONEY),
+    ("negative_variance_value", MONEY),
 )
-INVENTORY = _schema(("warehouse", S), ("zsku", S), ("location", S), ("qty", L), ("country_code", S))
-JOBS = _schema(
-    ("id_job", L), ("id_warehouse", L), ("id_status", I), ("id_job_subtype", I), ("created_at", TS),
+STAFFING_EXPORT = _schema(
+    ("id_record", L), ("record", S), ("id_vendor", S), ("first_name", S), ("last_name", S), ("is_active", B),
+    ("shortcode", S), ("vendor_name", S), ("vendor_email", S), ("vendor_type", S),
 )
-JOB_LINES = _schema(("id_job", L), ("id_status", I))
-JOB_SITES = _schema(("id_warehouse", L), ("partner_warehouse_code", S), ("id_country", I))
-VENDORS_RAW = _schema(
-    ("row_no", L), ("id_vendor", S), ("shortcode", S), ("vendor_name", S), ("vendor_email", S),
-    ("vendor_type", S), ("is_active", I),
-)
-WORKERS = _schema(("first_name", S), ("last_name", S), ("id_vendor", L), ("is_active", I))
 ORDER_TIMELINE = _schema(
-    ("order_nr", S), ("date_", D), ("country_code", S), ("fulfilling_at", TS), ("fulfilled_at", TS),
+    ("id_order", L), ("ds_code", S), ("date_", D), ("country_code", S), ("fulfilling_at", TS), ("fulfilled_at", TS),
     ("delivered_at", TS),
 )
+
+# Tables that some deployments have and others do not.
 ACTIONS = _schema(
     ("id", L), ("action_type", S), ("agent", S), ("row_key", S), ("alert_id", L), ("draft_id", S),
     ("created_at", TS),
 )
-RUNS = _schema(
-    ("id", S), ("agent", S), ("started_at", TS), ("completed_at", TS), ("rows_scanned", L),
-    ("t1_count", L), ("t2_count", L), ("t3_count", L), ("drafts_created", L), ("error_message", S),
+RUN_EVENTS = _schema(
+    ("run_id", S), ("agent", S), ("report_day", D), ("event", S), ("at", TS), ("rows_scanned", L), ("t1_count", L),
+    ("t2_count", L), ("t3_count", L), ("error_message", S),
 )
-THRESHOLDS = _schema(
-    ("agent", S), ("country", S), ("day", D), ("bucket", S), ("n", L), ("p10", DBL), ("p20", DBL),
-    ("p50", DBL), ("computed_at", TS),
+PICK_CUTS = _schema(
+    ("country", S), ("day", D), ("bucket", S), ("valid_from", TS), ("n", L), ("p10", DBL), ("p20", DBL), ("p50", DBL),
 )
 
 TABLES: dict[str, StructType] = {
@@ -123,15 +117,8 @@ TABLES: dict[str, StructType] = {
     "audits": AUDITS,
     "alert_ledger": ALERT_LEDGER,
     "putaway": PUTAWAY,
-    "adjustments": ADJUSTMENTS,
-    "inventory": INVENTORY,
-    "jobs": JOBS,
-    "job_lines": JOB_LINES,
-    "job_sites": JOB_SITES,
-    "vendors_raw": VENDORS_RAW,
-    "workers": WORKERS,
+    "stock_book": STOCK_BOOK,
+    "staffing_export": STAFFING_EXPORT,
     "order_timeline": ORDER_TIMELINE,
     "actions": ACTIONS,
-    "runs": RUNS,
-    "thresholds": THRESHOLDS,
 }

@@ -45,6 +45,8 @@ DAY_COLUMNS = {
     "site_sales": "created_date_uae",
     "backlog": "date",
     "stock_counts": "created_date",
+    "putaway": "date",
+    "order_timeline": "date_",
 }
 
 

@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 FEEDS = (
-    "stores attendance picking skips complaints expiry_log site_sales unit_costs backlog stock_counts audits alert_ledger"
+    "stores attendance picking skips complaints expiry_log site_sales unit_costs backlog stock_counts audits alert_ledger "
+    "putaway stock_book staffing_export order_timeline"
 ).split()
 
 

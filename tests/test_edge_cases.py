@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storepulse import config
 from storepulse.operators import notify
 from storepulse.operators.tiering import exact_percentiles
-from storepulse.plans import kpi_jobs, sweep
+from storepulse.plans import kpi_jobs
 
 from .conftest import data_dir
 
@@ -43,25 +43,16 @@ def test_html_escape(spark):
     assert df.select(notify.html_escape(F.col("s"))).first()[0] == "&lt;b&gt;&amp;&quot;&#39;"
 
 
-def test_sweep_is_idempotent_and_respects_the_cooldown(spark, scratch_dir):
-    root = data_dir("sf0.001")
-    paths = dict(ledger_path=f"{scratch_dir}/sweep/alerts", runs_path=f"{scratch_dir}/sweep/runs")
-    now = dt.datetime(2026, 5, 1)
-    first = sweep.daily_monitor_sweep(spark, root, now=now, **paths).count()
-    again = sweep.daily_monitor_sweep(spark, root, now=now, **paths).count()
-    later = sweep.daily_monitor_sweep(spark, root, now=now + dt.timedelta(hours=1), **paths).count()
-    assert first > 0
-    assert again == first
-    assert later == 0
-    assert spark.read.parquet(paths["ledger_path"]).count() == first
+def test_kpi_that_fails_gives_error_entries(spark, monkeypatch):
+    def broken(t):
+        # Fails only while it runs.
+        return t.withColumn("country", F.expr("raise_error('no times today')").cast("string"))
 
-
-def test_kpi_snapshot_reports_missing_feeds_as_errors(spark):
+    monkeypatch.setattr(kpi_jobs.K, "kpi_delivery_p95", broken)
     snap = kpi_jobs.network_kpi_snapshot(spark, data_dir("sf0.001"))
-    kpis = {r.kpi for r in snap.select("kpi").distinct().collect()}
-    assert len(kpis) == 10
-    errors = {r.kpi for r in snap.where(F.col("error").isNotNull()).select("kpi").distinct().collect()}
-    assert errors == {"fulfilment_p95", "delivery_p95"}
+    errors = {r.kpi: r.error for r in snap.where(F.col("error").isNotNull()).collect()}
+    assert set(errors) == {"delivery_p95"} and "no times today" in errors["delivery_p95"]
+    assert len({r.kpi for r in snap.select("kpi").distinct().collect()}) == 10
 
 
 def test_kpi_snapshot_rows_equal_each_kpi_job(spark):
@@ -85,19 +76,6 @@ def test_kpi_snapshot_rows_equal_each_kpi_job(spark):
         assert got == want, kpi
 
 
-def test_run_history_equals_one_summary_per_night(spark):
-    root = data_dir("sf0.001")
-    end = dt.date(2026, 4, 30)
-    history = sorted(tuple(r) for r in sweep.run_history(spark, root, end, 3).collect())
-    nightly = []
-    for back in (2, 1, 0):
-        day = end - dt.timedelta(days=back)
-        start = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0, 0))
-        nightly += [tuple(r) for r in sweep.run_summary(spark, root, day, start).collect()]
-    assert history == sorted(nightly)
-    assert {r[1] for r in history} == set(config.MONITOR_NAMES)
-
-
 def test_top_drivers_with_an_all_zero_day(spark):
     from storepulse.operators.alerts import top_driver_tiers
 
@@ -125,19 +103,35 @@ def test_outbox_keeps_earlier_notifications(spark, scratch_dir):
     assert sorted(r.alert_id for r in spark.read.parquet(path).collect()) == ids
 
 
-def test_putaway_alerts_of_each_storage_class_have_their_own_key():
-    monitor = next(m for m in sweep.MONITORS if m.agent == "putaway_delay")
-    assert monitor.entity == "storage_class"
-
-
-def test_sweep_raises_when_its_log_cannot_be_read(spark, scratch_dir):
-    import os
-
-    import pytest
-
-    # Made up: a log folder that holds no Parquet.
-    os.makedirs(f"{scratch_dir}/broken/run_id=x")
-    with open(f"{scratch_dir}/broken/run_id=x/part-0.parquet", "w") as file:
-        file.write("not a table")
-    with pytest.raises(Exception):
-        sweep.daily_monitor_sweep(spark, data_dir("sf0.001"), ledger_path=f"{scratch_dir}/broken", runs_path=f"{scratch_dir}/broken-runs")
+def test_vendor_alerts_name_their_vendor(spark):
+    # Made-up alert of a vendor, and a store's whose payload holds a value of the wrong kind and a missing one.
+    rows = [
+        (1, "attendance", "vendor_today", None, "QRS01", "k1", 3, "absent_pct", 50.0, '{"vendor_name": "Quick & Ready", "rostered": 4}', None, "breach"),
+        (2, "audit", None, "DSAE000001", None, "k2", 2, "score1", 0.86, '{"score1": 0.86, "score3": "n/a", "tier": "n/a", "country": "ae"}', None, "breach"),
+    ]
+    alerts = spark.createDataFrame(
+        rows, "id long, agent string, sub_tab string, ds_code string, vendor_shortcode string, row_key string, tier int, "
+        "metric_name string, metric_value double, payload_json string, draft_id string, status string",
+    ).withColumn("drafted_at", F.current_timestamp())
+    directory = spark.createDataFrame([], "ds_code string, country string, am_name string, am_email string, ds_name string")
+    drafts = {r.alert_id: r for r in notify.notification_outbox(notify.route_alerts(alerts, directory)).collect()}
+    assert drafts[1].subject == "[ATTENDANCE][--][Tier 3] vendor_today: QRS01 Quick & Ready"
+    assert "QRS01 Quick &amp; Ready, absent_pct = 50.000" in drafts[1].body_html and "null" not in drafts[1].body_html
+    assert "<th>Rostered</th><td>4</td>" in drafts[1].body_html
+    # Scores that a store lacks are left out.
+    assert "Score</th>" in drafts[2].body_html and "Week before" not in drafts[2].body_html
+    row = notify.alert_detail(alerts, directory, "audit", None).first()
+    assert (row.score1, row.score2, row.score3, row.payload_tier, row.payload_country) == (0.86, None, None, None, "ae")
+
+
+def test_audits_by_day_equal_those_as_of_each_day(spark):
+    from storepulse.operators.store_metrics import audit_scores, audit_scores_by_day
+    from storepulse.sources.tables import Tables
+
+    audits = Tables(spark, data_dir("odd")).audits
+    first, last = dt.date(2026, 3, 20), dt.date(2026, 4, 12)
+    by_day = audit_scores_by_day(audits, first, last)
+    for day in (first, dt.date(2026, 4, 1), last):
+        want = audit_scores(audits, as_of=day)
+        got = by_day.where(F.col("day") == F.lit(day)).select(*want.columns)
+        assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0

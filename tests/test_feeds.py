@@ -11,7 +11,7 @@ from storepulse.operators.alerts import alert_status
 from storepulse.operators.attendance import vendor_match_rate
 from storepulse.operators.inventory import adjustment_rate, inventory_valuation
 from storepulse.operators.kpis import kpi_fulfilment_p95
-from storepulse.operators.picking import putaway_rate_store
+from storepulse.operators.picking import putaway_rate_store, putaway_sessions
 
 UTC = dt.timezone.utc
 
@@ -28,25 +28,28 @@ def _stores(spark):
 
 
 def test_putaway_rate_store_matches_direct_sums(spark):
-    # Made-up putaway lines: two users at store 1, a late-evening UTC line, a zero-second day, an unknown store.
+    # Made-up sessions: two users at store 1, a late-evening UTC one, a zero-second day, an unknown store, and a
+    # shared feed whose rows count for the countries without a feed of their own only.
     rows = [
-        ("DSAE000001", dt.datetime(2026, 4, 2, 6, 0, tzinfo=UTC), 11, 120, 3600, None),
-        ("DSAE000001", dt.datetime(2026, 4, 2, 23, 59, tzinfo=UTC), 12, 30, 600, 1),
-        ("DSAE000001", dt.datetime(2026, 4, 2, 8, 0, tzinfo=UTC), 11, 10, 0, None),
-        ("DSAE000001", dt.datetime(2026, 4, 3, 0, 0, tzinfo=UTC), None, 50, 900, None),
-        ("DSSA000002", dt.datetime(2026, 4, 2, 9, 0, tzinfo=UTC), 21, 40, 0, None),
-        ("DSXX999999", dt.datetime(2026, 4, 2, 9, 0, tzinfo=UTC), 31, 40, 100, None),
+        ("DSAE000001", "own", dt.datetime(2026, 4, 2, 6, 0, tzinfo=UTC), 11, 120, 3600, None),
+        ("DSAE000001", "own", dt.datetime(2026, 4, 2, 23, 59, tzinfo=UTC), 12, 30, 600, None),
+        ("DSAE000001", "own", dt.datetime(2026, 4, 2, 8, 0, tzinfo=UTC), 11, 10, 0, None),
+        ("DSAE000001", "own", dt.datetime(2026, 4, 3, 0, 0, tzinfo=UTC), None, 50, 900, None),
+        ("DSSA000002", "own", dt.datetime(2026, 4, 2, 9, 0, tzinfo=UTC), 21, 40, 0, None),
+        ("DSXX999999", "own", dt.datetime(2026, 4, 2, 9, 0, tzinfo=UTC), 31, 40, 100, None),
+        ("DSAE000001", "shared", dt.datetime(2026, 4, 2, 9, 0, tzinfo=UTC), 11, 99, 99, 1),
+        ("DSEG000003", "shared", dt.datetime(2026, 4, 2, 9, 0, tzinfo=UTC), 41, None, 60, 3),
     ]
     putaway = spark.createDataFrame(
-        rows, "dist_partner_code string, date timestamp, id_user long, completed_count long, total_sec long, country_code int"
+        rows, "dist_partner_code string, feed string, date timestamp, id_user long, completed_count long, total_sec long, country_code long"
     )
-    got = {(r.ds_code, r.day): r for r in putaway_rate_store(putaway, _stores(spark)).collect()}
+    got = {(r.ds_code, r.day): r for r in putaway_rate_store(putaway_sessions(putaway, _stores(spark))).collect()}
     want = defaultdict(lambda: [0, 0, set()])
-    for code, ts, user, qty, sec, _ in rows:
-        if code == "DSXX999999":
+    for code, feed, ts, user, qty, sec, country in rows:
+        if code == "DSXX999999" or (feed == "shared" and country != 3):
             continue
         w = want[(code, ts.astimezone(UTC).date())]
-        w[0] += qty
+        w[0] += qty or 0
         w[1] += sec
         if user is not None:
             w[2].add(user)
@@ -54,8 +57,8 @@ def test_putaway_rate_store_matches_direct_sums(spark):
     assert set(got) == set(want)
     for key, (qty, sec, users) in want.items():
         r = got[key]
-        assert r.country == "ae"
-        assert (r.putaway_qty, r.putaway_time, r.jobs) == (qty, sec, len(users))
+        assert r.country == ("eg" if key[0] == "DSEG000003" else "ae")
+        assert (r.inbound_qty, r.inbound_time, r.jobs) == (qty, sec, len(users))
         assert abs(r.iph - 3600 * qty / sec) < 1e-9
 
 
@@ -122,18 +125,18 @@ def test_vendor_match_rate_counts_each_person_once_by_best_method(spark):
         "wh_code string, employee_id string, name string, HR_Desig string, punch_status string, "
         "valid_in_time timestamp, created_date date",
     )
-    workers = spark.createDataFrame(
-        [("Ana", "Lima", 1001, 1), ("Di", "Eve", 1002, 1), ("Gil", "Ho", 1002, 0)],
-        "first_name string, last_name string, id_vendor long, is_active int",
+    # Made-up export: workers' accounts, and vendors of which one is inactive.
+    staffing = spark.createDataFrame(
+        [(1, "worker", "1001", "Ana", "Lima", True, None, None, None, None), (2, "worker", "1002", "Di", "Eve", True, None, None, None, None),
+         (3, "worker", "1002", "Gil", "Ho", False, None, None, None, None), (4, "vendor", "1001", "A", "B", True, "ABC01", "ABC Staffing", "abc@example.com", "external"),
+         (5, "vendor", "1002", "C", "D", True, "QRS01", "QRS Staffing", "qrs@example.com", "external"),
+         (6, "vendor", "1003", "E", "F", False, "XYZ01", "XYZ Staffing", "xyz@example.com", "external")],
+        "id_record long, record string, id_vendor string, first_name string, last_name string, is_active boolean, "
+        "shortcode string, vendor_name string, vendor_email string, vendor_type string",
     )
-    directory = spark.createDataFrame(
-        [(1001, "ABC01", "ABC Staffing", "abc@example.com", "External", 1),
-         (1002, "QRS01", "QRS Staffing", "qrs@example.com", "External", 1)],
-        "id_vendor long, shortcode string, vendor_name string, vendor_email string, vendor_type string, in_scope int",
-    )
-    got = {r.country: r for r in vendor_match_rate(attendance, _stores(spark), workers, directory).collect()}
+    got = {r.country: r for r in vendor_match_rate(attendance, _stores(spark), staffing).collect()}
     ae, sa = got["ae"], got["sa"]
-    # ae: ABC0001 by name (its first row), ABC0002 by prefix, XYZ0003 unknown, XYZ0004 by name.
+    # ae: ABC0001 by name (its first row), ABC0002 by prefix, XYZ0003 unknown (its vendor is inactive), XYZ0004 by name.
     assert (ae.temp_staff, ae.by_name, ae.by_id_prefix, ae.unknown) == (4, 2, 1, 1)
     assert (ae.name_pct, ae.id_prefix_pct, ae.unknown_pct) == (50.0, 25.0, 25.0)
     # sa: the only name match is an inactive account, so the id prefix decides.
@@ -145,10 +148,10 @@ def test_inventory_valuation_uses_the_newest_positive_cost(spark):
 
     # Made-up stock lines: one SKU over two sites of a store, a SKU without a cost, another country's cost.
     inventory = spark.createDataFrame(
-        [("DSAE000001", "sku1", "WAE000001", 10, "AE"), ("DSAE000001", "sku1", "WAE000009", 5, " ae"),
-         ("DSAE000001", "sku2", "WAE000001", 4, "AE"), ("DSAE000001", "sku3", "WAE000001", 1, "ARE"),
-         ("DSSA000002", "sku1", "WSA000002", 2, "SA")],
-        "warehouse string, zsku string, location string, qty long, country_code string",
+        [("DSAE000001", "sku1", "stock", 10, "AE"), ("DSAE000001", "sku1", "stock", 5, " ae"),
+         ("DSAE000001", "sku2", "stock", 4, "AE"), ("DSAE000001", "sku3", "stock", 1, "ARE"),
+         ("DSSA000002", "sku1", "stock", 2, "SA"), ("DSSA000002", "sku1", "adjustment", 9, "SA")],
+        "warehouse string, sku string, record string, qty long, country_code string",
     )
     # Made-up costs: a newer month wins; zero, negative and NULL costs never count; sa has no cost for sku1.
     costs = spark.createDataFrame(
@@ -161,10 +164,10 @@ def test_inventory_valuation_uses_the_newest_positive_cost(spark):
     got = {r.ds_code: r for r in inventory_valuation(inventory, costs).collect()}
     ae, sa = got["DSAE000001"], got["DSSA000002"]
     # ae: sku1 15 units at 3.5, sku2 4 units uncosted, sku3 1 unit at 1.25.
-    assert (ae.country, ae.units, ae.costed_units) == ("ae", 20, 16)
-    assert ae.stock_value == 15 * 3.5 + 1.25
+    assert (ae.country, ae.live_inv_units) == ("ae", 20)
+    assert ae.live_inv_value == 15 * 3.5 + 1.25
     assert ae.cost_coverage_pct == 80.0
-    assert (sa.country, sa.units, sa.costed_units, sa.stock_value, sa.cost_coverage_pct) == ("sa", 2, 0, 0.0, 0.0)
+    assert (sa.country, sa.live_inv_units, sa.live_inv_value, sa.cost_coverage_pct) == ("sa", 2, 0.0, 0.0)
 
 
 def test_adjustment_rate_over_stock_value(spark):
@@ -172,24 +175,24 @@ def test_adjustment_rate_over_stock_value(spark):
 
     # Made-up valuation, store countries and adjustment lines.
     valuation = spark.createDataFrame(
-        [("ae", "DSAE000001", Decimal("200.0000"))], "country string, ds_code string, stock_value_dec decimal(18,4)"
+        [("ae", "DSAE000001", 200.0)], "country string, ds_code string, live_inv_value double"
     )
     countries = spark.createDataFrame([("DSAE000001", "ae"), ("DSAE000003", "ae")], "ds_code string, country string")
     d1, d2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
     adjustments = spark.createDataFrame(
-        [("DSAE000001", None, d1, "a", 3, 0, Decimal("1.5000"), Decimal("0.0000")),
-         ("DSAE000001", None, d1, "b", 0, 2, Decimal("0.0000"), Decimal("2.0050")),
-         ("DSAE000001", None, d2, "a", 0, 0, Decimal("0.0000"), Decimal("0.0000")),  # nothing moved: no row
-         ("DSAE000003", None, d1, "a", 1, 0, Decimal("4.0000"), None),  # no valued stock: percent is NULL
-         ("DSXX000009", None, d1, "a", 1, 0, Decimal("4.0000"), None)],  # unknown store: dropped
-        "wh_code string, warehouse_name string, put_date date, sku string, positive_variance_units long, "
+        [("DSAE000001", "adjustment", d1, "a", 3, 0, Decimal("1.5000"), Decimal("0.0000")),
+         ("DSAE000001", "adjustment", d1, "b", 0, 2, Decimal("0.0000"), Decimal("2.0050")),
+         ("DSAE000001", "adjustment", d2, "a", 0, 0, Decimal("0.0000"), Decimal("0.0000")),  # nothing moved: no row
+         ("DSAE000003", "adjustment", d1, "a", 1, 0, Decimal("4.0000"), None),  # no valued stock: percent is NULL
+         ("DSXX000009", "adjustment", d1, "a", 1, 0, Decimal("4.0000"), None)],  # unknown store: dropped
+        "warehouse string, record string, put_date date, sku string, positive_variance_units long, "
         "negative_variance_units long, positive_variance_value decimal(18,4), negative_variance_value decimal(18,4)",
     )
     got = {(r.ds_code, r.day): r for r in adjustment_rate(adjustments, valuation, countries).collect()}
     assert set(got) == {("DSAE000001", d1), ("DSAE000003", d1)}
     a = got[("DSAE000001", d1)]
-    assert (a.up_units, a.down_units, a.up_value, a.down_value) == (3, 2, 1.5, 2.01)
-    assert a.adj_value == 3.51 and a.stock_value == 200.0
+    assert (a.adj_up_units, a.adj_down_units, a.adj_up_value, a.adj_down_value) == (3, 2, 1.5, 2.01)
+    assert a.adj_value == 3.51 and a.live_inv_value == 200.0
     assert a.adj_pct == 1.755  # 100 * 3.51 / 200, three places
     b = got[("DSAE000003", d1)]
-    assert b.adj_value == 4.0 and b.stock_value is None and b.adj_pct is None
+    assert b.adj_value == 4.0 and b.live_inv_value is None and b.adj_pct is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.operators.alerts import cooldown_replay
 from storepulse.sources.schemas import PICKING
 from storepulse.streaming.cooldown import CANDIDATE, emitted_candidates, start_cooldown_stream
-from storepulse.streaming.monitor import start_stream_monitor
+from storepulse.streaming.monitor import monitor_alerts, start_stream_monitor
 from storepulse.streaming.pick_rates import start_pick_rate_stream
 from storepulse.plans import store_jobs
 from storepulse.sources.tables import Tables
@@ -43,28 +43,34 @@ def test_stream_cooldown_equals_replay_with_rows_days_late_and_a_restart(spark,
     assert [r[0] for r in got] == [1, 4, 6, 8, 50, 101, 102, 103]
 
 
-def test_stream_monitor_grades_late_rows_as_the_day_they_belong_to(spark, scratch_dir):
-    base = os.path.join(scratch_dir, "monitor-stream")
-    t = Tables(spark, data_dir("sf0.01"))
-    # The feed ends one day after the last day that has alerts.
-    graded = store_jobs.peer_pick_tiers(spark, data_dir("sf0.01"))
-    newest = graded.agg(F.max("day")).first()[0] + dt.timedelta(days=1)
-    # All rows up to the newest day first, then a batch with rows of yesterday and of a day long past only.
-    old = F.col("date").isin(newest - dt.timedelta(days=1), newest - dt.timedelta(days=5)) & (F.xxhash64("Employee_ID") % 2 == 0)
-    no_alerts = t.alert_ledger.where("false")
-    # The cuts look back seven days.
-    recent = t.picking.where(F.col("date").between(newest - dt.timedelta(days=9), newest))
-    for part in (recent.where(~F.coalesce(old, F.lit(False))), recent.where(old)):
-        part.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+def _monitor(spark, base, t, parts):
+    """The alerts after each part has landed and the stream has run, without a cooldown."""
+    for part in parts:
+        part.write.mode("append").parquet(f"{base}/landing")
         stream = spark.readStream.schema(PICKING).parquet(f"{base}/landing")
-        start_stream_monitor(
-            stream, t.stores, no_alerts, f"{base}/facts", f"{base}/rates", f"{base}/alerts", f"{base}/ck", hours=0
-        ).awaitTermination()
-    alerts = spark.read.parquet(f"{base}/alerts")
-    late = alerts.where("batch_id = 1")
-    assert {r[0] for r in late.select("sub_tab").distinct().collect()} == {"store_yesterday"}
-    want = {(r.ds_code, r.tier) for r in graded.where(F.col("day") == newest - dt.timedelta(days=1)).collect()}
-    assert {(r.ds_code, r.tier) for r in late.collect()} == want
+        query = start_stream_monitor(stream, t.stores, t.alert_ledger.where("false"), f"{base}/facts", f"{base}/alerts", f"{base}/ck", hours=0)
+        query.awaitTermination()
+    return monitor_alerts(spark, f"{base}/alerts")
+
+
+def test_many_nights_at_once_equal_a_run_each_night(spark, scratch_dir):
+    root = data_dir("sf0.1")
+    t = Tables(spark, root)
+    # Every night of two weeks that bring rows of the last of those days or of late ones.
+    picking = t.picking.where("date >= date'2026-04-12' and loaded_at >= timestamp'2026-04-13'")
+    nights = sorted(r[0] for r in picking.select(F.to_date("loaded_at")).distinct().collect())
+    early = picking.where(F.to_date("loaded_at") < F.lit(nights[-5]))
+    each = [early] + [picking.where(F.to_date("loaded_at") == F.lit(x)) for x in nights[-5:]]
+    one_by_one = _monitor(spark, os.path.join(scratch_dir, "monitor-nights"), t, each)
+    together = _monitor(spark, os.path.join(scratch_dir, "monitor-at-once"), t, [picking])
+    columns = ["night", "row_key", "tier", "metric_value", "payload_json"]
+    got, want = (sorted(map(tuple, x.select(*columns).collect())) for x in (together, one_by_one))
+    assert got == want and len({x[0] for x in got}) > 5
+    # A night's view of today that no late row touched later equals the batch job's day.
+    newest = max(x[0] for x in got)
+    graded = {(r.day, r.ds_code): r.tier for r in store_jobs.peer_pick_tiers(spark, root, (dt.date(2026, 4, 25), dt.date(2026, 4, 30))).collect()}
+    last = together.where(F.col("night") == F.lit(newest)).select("ds_code", "tier", F.get_json_object("payload_json", "$.day").cast("date").alias("day")).collect()
+    assert last and all(graded.get((r.day, r.ds_code)) == r.tier for r in last)
 
 
 def test_stream_pick_rate_equals_batch(spark, scratch_dir):
