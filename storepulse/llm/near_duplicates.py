@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +34,11 @@ PERCENT = 80
 #: Parts for each shingle of a band's largest set.
 PARTS = 0.4
 LEAST_PARTS = 16
-#: Families are compared in blocks of about so many shingles, and about so many texts share a task's call.
-BLOCK_SHINGLES = 1_000_000
+#: Families are compared in blocks of about so many shingles and texts at most, and about so many texts share a task's call.
+BLOCK_SHINGLES = 250_000
 CALL_ROWS = 500
+#: Bytes of text whose shingles are held at once; each takes some ten times as much.
+CALL_BYTES = 1 << 20
 
 
 def part_keys(shingles: np.ndarray, offsets: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +77,7 @@ def described(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, the two values ``s1`` and ``s2`` that stand for its set, and its ``keys``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", CALL_BYTES):
             shingles, offsets = shingle_sets(texts_of(block, "text"), WIDTH)
             sizes = np.diff(offsets)
             band = 2 ** np.ceil(np.log2(np.maximum(sizes, 1) + 1)).astype(np.int64) - 1
@@ -149,7 +152,8 @@ def block_pairs(families: DataFrame, sizes: DataFrame) -> DataFrame:
     many more than its members, so a call's size doesn't grow with the family.
     """
     members = families.join(sizes, "doc_id")
-    cuts = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("cuts"), F.count("*").alias("members"))
+    blocks_needed = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / CALL_ROWS))
+    cuts = members.groupBy("leader").agg(blocks_needed.cast("int").alias("cuts"), F.count("*").alias("members"))
     cuts = stored(cuts, "family-blocks")
     rows = cuts.agg(F.sum(F.col("members") * F.col("cuts"))).first()[0] or 0
     members = members.join(cuts, "leader").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int"))
@@ -170,12 +174,18 @@ def links_within(families: DataFrame, docs: DataFrame, sizes: DataFrame) -> Data
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("pair", "ascending"), ("doc_id", "ascending")]).combine_chunks()
         pair, side, ids = (table[x].to_numpy() for x in ("pair", "own", "doc_id"))
-        shingles, offsets = shingle_sets(texts_of(table.to_batches()[0], "text"), WIDTH)
         starts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
+        ends = np.r_[starts[1:], len(pair)]
+        size = np.cumsum(pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy().astype(np.int64))
+        # Whole pairs of blocks, as many as fit.
+        portion = size[ends - 1] // CALL_BYTES
         found = []
-        for a, b in zip(starts, np.r_[starts[1:], len(pair)]):
-            own = offsets[a : b + 1]
-            found += [(ids[a + x], ids[a + y]) for x, y in linked_pairs(shingles[own[0] : own[-1]], own - own[0], side[a:b])]
+        for group in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(portion)) + 1):
+            first, last = starts[group[0]], ends[group[-1]]
+            shingles, offsets = shingle_sets(texts_of(table.slice(first, last - first).to_batches()[0], "text"), WIDTH)
+            for a, b in zip(starts[group], ends[group]):
+                own = offsets[a - first : b - first + 1]
+                found += [(ids[a + x], ids[a + y]) for x, y in linked_pairs(shingles[own[0] : own[-1]], own - own[0], side[a:b])]
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     return texts.groupBy("call").applyInArrow(compare, "a long, b long")

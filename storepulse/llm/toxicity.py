@@ -28,7 +28,7 @@ CLEAN_WORDS = 8_000
 FITS = 5
 CLEAN_WEIGHT = 5.0
 #: Words that are valued at once.
-PORTION = 50_000
+PORTION = 10_000
 #: At least so many single letters in a row are read as one word with spaces put in.
 SPACED = 4
 
