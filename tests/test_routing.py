@@ -41,19 +41,21 @@ def test_recipients_fall_back_in_order(spark):
 def test_vendors_out_of_scope_are_left_out_even_when_matched_by_name(spark):
     day = dt.date(2026, 4, 2)
     attendance = spark.createDataFrame(
-        [("S1", "ABC0001", "Ana Lima", "Temp", "Punched Properly", None, day), ("S1", "XYZ0002", "Bo Chen", "Temp", "No Punch", None, day)],
+        [("S1", "ABC0001", "Ana Lima", "Temp", "Punched Properly", None, day), ("S1", "XYZ0002", "Bo Chen", "Temp", "No Punch", None, day),
+         ("S1", "INA0003", "Cy Diaz", "Temp", "No Punch", None, day)],
         "wh_code string, employee_id string, name string, HR_Desig string, punch_status string, valid_in_time timestamp, created_date date",
     )
     stores = spark.createDataFrame(
         [("S1", "W1", "Store", "Area", "AE")],
         "partner_wh_code string, wh_code string, ds_name string, area_name_en string, country_code string",
     )
-    workers = spark.createDataFrame(
-        [("Ana", "Lima", 1, 1), ("Bo", "Chen", 2, 1)], "first_name string, last_name string, id_vendor long, is_active int"
+    # Made-up export; the third vendor's capitals fit, but it is inactive.
+    staffing = spark.createDataFrame(
+        [(1, "worker", "1", "Ana", "Lima", True, None, None, None, None), (2, "worker", "2", "Bo", "Chen", True, None, None, None, None),
+         (3, "vendor", "1", "A", "A", True, "ABC01", "A", "a@example.com", "external"), (4, "vendor", "2", "X", "X", True, "XYZ01", "X", "x@example.com", "external"),
+         (5, "vendor", "3", "I", "I", False, "INA01", "I", "i@example.com", "external")],
+        "id_record long, record string, id_vendor string, first_name string, last_name string, is_active boolean, "
+        "shortcode string, vendor_name string, vendor_email string, vendor_type string",
     )
-    directory = spark.createDataFrame(
-        [(1, "ABC01", "A", "a@example.com", "external", 1), (2, "XYZ01", "X", "x@example.com", "external", 0)],
-        "id_vendor long, shortcode string, vendor_name string, vendor_email string, vendor_type string, in_scope int",
-    )
-    got = attendance_vendor(attendance, stores, workers, directory).collect()
+    got = attendance_vendor(attendance, stores, staffing, excluded_ids=(2,)).collect()
     assert [(r.id_vendor, r.rostered, r.present) for r in got] == [(1, 1, 1)]
