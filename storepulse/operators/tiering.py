@@ -85,12 +85,12 @@ def tier_column(rule: TierRule) -> Column:
 
 
 def floor_gate(df: DataFrame, rule: TierRule) -> DataFrame:
-    """Drop a NULL metric, a count below the minimum (NULL as 0) and a metric below the floor."""
+    """Drop a NULL metric, a count below the minimum (NULL as 0) and a metric below the floor, unless it meets the tier-1 test."""
     out = df.where(F.col(rule.metric).isNotNull())
     if rule.count_min is not None and rule.count_col is not None:
         out = out.where(F.coalesce(F.col(rule.count_col), F.lit(0)) >= F.lit(rule.count_min))
     if rule.floor is not None:
-        out = out.where(F.col(rule.metric) >= F.lit(rule.floor))
+        out = out.where((F.col(rule.metric) >= F.lit(rule.floor)) | tier_test(rule, 1))
     return out
 
 

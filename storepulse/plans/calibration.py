@@ -47,41 +47,32 @@ OWN_RULES = {
 Samples = dict[str, Callable[[], DataFrame]]
 
 
-def default_samples(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 8) -> Samples:
-    """Sample builders per monitor.  The putaway backlog is summed over the ``days`` days ending ``end``."""
-    return {
-        "attendance": lambda: J.dist_attendance(spark, root),
-        "pick_rate": lambda: J.dist_pick_rate(spark, root),
-        "skips": lambda: J.dist_skip_rate(spark, root),
-        "defects": lambda: J.dist_defect_rate(spark, root),
-        "fefo": lambda: J.dist_fefo_rate(spark, root),
-        "putaway_delay": lambda: J.dist_putaway_breach(spark, root, end, days),
-        "missing_inventory": lambda: J.dist_missing_inventory(spark, root),
-        "stocktake": lambda: J.dist_stocktake_gap(spark, root),
-        "audit": lambda: J.dist_audit_score(spark, root),
-        "putaway_rate": lambda: FJ.dist_putaway_rate(spark, root),
-        "adjustments": lambda: FJ.dist_adjustment_rate(spark, root),
-    }
+def default_samples(spark: SparkSession, root: str, window: J.DayWindow | None = None) -> Samples:
+    """Sample builders per monitor: of the days in ``window``, which are all that is read of the daily feeds, or of every day.
 
+    The audit sample is each country's newest audit date in either case, and
+    the putaway backlog is summed over eight days where no window is given.
+    """
+    jobs = {
+        "attendance": J.dist_attendance,
+        "pick_rate": J.dist_pick_rate,
+        "skips": J.dist_skip_rate,
+        "defects": J.dist_defect_rate,
+        "fefo": J.dist_fefo_rate,
+        "putaway_delay": J.dist_putaway_breach,
+        "missing_inventory": J.dist_missing_inventory,
+        "stocktake": J.dist_stocktake_gap,
+        "putaway_rate": FJ.dist_putaway_rate,
+        "adjustments": FJ.dist_adjustment_rate,
+    }
+    return {monitor: lambda job=job: job(spark, root, window) for monitor, job in jobs.items()} | {"audit": lambda: J.dist_audit_score(spark, root)}
 
-def calibration_report(
-    spark: SparkSession,
-    samples: Samples,
-    end: dt.date | None = None,
-    days: int = 8,
-) -> DataFrame:
-    """Per monitor: sample size, eight exact percentiles, current and suggested cuts, or an error.
 
-    With ``end`` given, day-keyed samples are cut to the ``days`` days ending
-    there; samples without a day (already summed over a window, or one audit
-    date) are used as they are.
-    """
+def calibration_report(spark: SparkSession, samples: Samples) -> DataFrame:
+    """Per monitor: sample size, eight exact percentiles, current and suggested cuts, or an error."""
 
     def sample(build: Callable[[], DataFrame]) -> DataFrame:
-        rows = build()
-        if end is not None and "day" in rows.columns:
-            rows = rows.where(F.col("day").between(F.lit(end - dt.timedelta(days=days - 1)), F.lit(end)))
-        return rows.select(F.col("value").cast("double").alias("value"))
+        return build().select(F.col("value").cast("double").alias("value"))
 
     outcomes = run_branches({monitor: lambda build=build: sample(build) for monitor, build in samples.items()})
     errors = [(monitor, x.error) for monitor, x in outcomes.items() if x.error]
@@ -128,9 +119,7 @@ def threshold_calibration(
     target: str | None = None,
 ) -> DataFrame:
     """The eight-day calibration report ending ``end``, written as a table and returned as written."""
-    report = calibration_report(spark, default_samples(spark, root, end, days), end, days).withColumn(
-        "window_end", F.lit(end)
-    )
+    report = calibration_report(spark, default_samples(spark, root, J.last_days(end, days))).withColumn("window_end", F.lit(end))
     path = target or warehouse_path(spark, "calibration_report")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

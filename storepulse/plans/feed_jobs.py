@@ -53,9 +53,9 @@ def putaway_rate_tiers(spark: SparkSession, root: str, window: DayWindow | None
     return by_store.select(result).unionByName(by_worker.select(result))
 
 
-def dist_putaway_rate(spark: SparkSession, root: str) -> DataFrame:
+def dist_putaway_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
     """Calibration sample: unrounded store-day putaway items per hour."""
-    return putaway_rate_store(spark, root).select("country", "day", "ds_code", F.col("iph").alias("value"))
+    return putaway_rate_store(spark, root, window).select("country", "day", "ds_code", F.col("iph").alias("value"))
 
 
 def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +83,8 @@ def adjustment_tiers(spark: SparkSession, root: str, window: DayWindow | None =
     )
 
 
-def dist_adjustment_rate(spark: SparkSession, root: str) -> DataFrame:
-    return inv.adjustment_sample(*_stock_book(spark, root, None))
+def dist_adjustment_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return inv.adjustment_sample(*_stock_book(spark, root, window))
 
 
 def vendor_directory_load(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,11 @@ def looked_back(window: DayWindow, days: int = 7) -> DayWindow:
     return window[0] - dt.timedelta(days=days), window[1]
 
 
+def last_days(end: dt.date, days: int = 8) -> DayWindow:
+    """The ``days`` days that end with ``end``."""
+    return end - dt.timedelta(days=days - 1), end
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -87,8 +92,8 @@ def attendance_tiers(spark: SparkSession, root: str, window: DayWindow | None =
     )
 
 
-def dist_attendance(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def dist_attendance(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     return att.core_absence_sample(t.attendance, t.stores)
 
 
@@ -105,8 +110,8 @@ def pick_rate_worker(spark: SparkSession, root: str) -> DataFrame:
     return pk.pick_rate_worker(t.picking, t.stores)
 
 
-def dist_pick_rate(spark: SparkSession, root: str) -> DataFrame:
-    return pick_rate_store(spark, root).select("country", "day", "ds_code", F.col("iph").alias("value"))
+def dist_pick_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return pick_rate_store(spark, root, window).select("country", "day", "ds_code", F.col("iph").alias("value"))
 
 
 def rolling_pick_cuts(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +199,8 @@ def contribution_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dist_skip_rate(spark: SparkSession, root: str) -> DataFrame:
-    return skip_rate_store(spark, root).select(
+def dist_skip_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return skip_rate_store(spark, root, window).select(
         "country", "day", "ds_code", pct("skips", "picked", 4).alias("value")
     )
 
@@ -214,8 +219,8 @@ def defect_tiers(spark: SparkSession, root: str, window: DayWindow | None = None
     )
 
 
-def dist_defect_rate(spark: SparkSession, root: str) -> DataFrame:
-    return defect_rate(spark, root).select(
+def dist_defect_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    return defect_rate(spark, root, window).select(
         "country", "day", "ds_code", pct("def_orders", "orders", 4).alias("value")
     )
 
@@ -243,8 +248,8 @@ def fefo_tiers(spark: SparkSession, root: str, window: DayWindow | None = None)
     )
 
 
-def dist_fefo_rate(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def dist_fefo_rate(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     rates = sm.fefo_rate(
         sm.latest_expiry_snapshot(t.expiry_log), sm.store_sales(t.site_sales, t.stores), exclude_categories=False
     )
@@ -279,8 +284,8 @@ def missing_inventory_tiers(spark: SparkSession, root: str, window: DayWindow |
     )
 
 
-def dist_missing_inventory(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def dist_missing_inventory(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    t = Tables(spark, root, window)
     variance = sm.stock_variance_value(t.stock_counts, t.unit_costs)
     sales = sm.store_sales(t.site_sales, t.stores).where(F.col("gmv") > 0)
     value = ratio_half_up("missing_value_exact", "gmv", 4, num_scale=4, den_scale=4)
@@ -309,11 +314,9 @@ def backlog_age_buckets(spark: SparkSession, root: str) -> DataFrame:
     return sm.backlog_age_buckets(Tables(spark, root).backlog)
 
 
-def dist_putaway_breach(spark: SparkSession, root: str, end: dt.date = config.DEFAULT_REPORT_DAY, days: int = 8) -> DataFrame:
-    """Positive breach quantities per store and class summed over the ``days`` ending on ``end``."""
-    rows = putaway_sla_breach(spark, root).where(
-        F.col("day").between(F.lit(end - dt.timedelta(days=days - 1)), F.lit(end)) & (F.col("breach_qty") > 0)
-    )
+def dist_putaway_breach(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
+    """Positive breach quantities per store and class, summed over ``window``: by default the eight days up to the report day."""
+    rows = putaway_sla_breach(spark, root, window or last_days(config.DEFAULT_REPORT_DAY)).where("breach_qty > 0")
     return rows.groupBy("country", "ds_code", "storage_class").agg(F.sum("breach_qty").cast("long").alias("value"))
 
 
@@ -353,9 +356,9 @@ def stocktake_tiers(spark: SparkSession, root: str, window: DayWindow | None = N
     )
 
 
-def dist_stocktake_gap(spark: SparkSession, root: str) -> DataFrame:
+def dist_stocktake_gap(spark: SparkSession, root: str, window: DayWindow | None = None) -> DataFrame:
     """Calibration sample: the adherence gap of every store-day with five jobs or more."""
-    return stocktake_adherence(spark, root).select("country", "day", "ds_code", F.col("adherence_gap_pct").alias("value"))
+    return stocktake_adherence(spark, root, window).select("country", "day", "ds_code", F.col("adherence_gap_pct").alias("value"))
 
 
 def daily_store_scorecard(spark: SparkSession, root: str) -> DataFrame:

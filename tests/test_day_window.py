@@ -26,6 +26,13 @@ WINDOWED_JOBS = (
     "missing_inventory_tiers",
     "putaway_breach_tiers",
     "stocktake_adherence",
+    "dist_attendance",
+    "dist_pick_rate",
+    "dist_skip_rate",
+    "dist_defect_rate",
+    "dist_fefo_rate",
+    "dist_missing_inventory",
+    "dist_stocktake_gap",
 )
 
 

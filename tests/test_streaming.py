@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from storepulse.operators.alerts import cooldown_replay
 from storepulse.sources.schemas import PICKING
-from storepulse.streaming.cooldown import CANDIDATE, emitted_candidates, start_cooldown_stream
+from storepulse.streaming.cooldown import CANDIDATE, STORED, emitted_candidates, start_cooldown_stream, stored_since
 from storepulse.streaming.monitor import monitor_alerts, start_stream_monitor
 from storepulse.streaming.pick_rates import start_pick_rate_stream
 from storepulse.plans import store_jobs
@@ -43,6 +44,22 @@ def test_stream_cooldown_equals_replay_with_rows_days_late_and_a_restart(spark,
     assert [r[0] for r in got] == [1, 4, 6, 8, 50, 101, 102, 103]
 
 
+def test_stream_cooldown_in_any_order_of_arrival_and_with_batches_without_keys(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "cooldown-any-order")
+    draw = random.Random(3)
+    rows = [(i, draw.choice(["a", "a", "a", "A", "b"]), 1, float(draw.randrange(0, 700, 6))) for i in range(90)]
+    draw.shuffle(rows)
+    parts = [[(900, None, 1, 5.0)], rows[:40], rows[40:70], rows[70:71], rows[71:]]
+    for part in parts:
+        _rows(spark, part).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        _run(spark, base)
+    got = sorted(r.id for r in emitted_candidates(spark, f"{base}/emitted").collect())
+    assert got == sorted(r.id for r in cooldown_replay(_rows(spark, rows)).collect())
+    # The scan skips the folders of earlier days.
+    plan = stored_since(spark, f"{base}/candidates", STORED, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(drafted_day" in plan
+
+
 def _monitor(spark, base, t, parts):
     """The alerts after each part has landed and the stream has run, without a cooldown."""
     for part in parts:
