@@ -181,12 +181,15 @@ def hide_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, least:
     Each kind is looked for in what the kinds before it left.  All rows and
     other columns stay as they are; a null text stays null.
     """
+    pieces = "pieces"
+    while pieces in map(str.lower, docs.columns):
+        pieces += "_"
     hidden = docs.withColumn("text", unmarked(F.col("text")))
     for kind in kinds:
-        hidden = hidden.withColumn("pieces in text", with_pieces(F.col("text"), kind))
-        hidden = hidden.withColumn("pieces in text", cut(F.col("pieces in text")))
-        joined = F.array_join(replaced(F.col("pieces in text"), kind, least), "")
-        hidden = hidden.withColumn("text", F.coalesce(joined, F.col("text"))).drop("pieces in text")
+        hidden = hidden.withColumn(pieces, with_pieces(F.col("text"), kind))
+        hidden = hidden.withColumn(pieces, cut(F.col(pieces)))
+        joined = F.array_join(replaced(F.col(pieces), kind, least), "")
+        hidden = hidden.withColumn("text", F.coalesce(joined, F.col("text"))).drop(pieces)
     return hidden
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder's path under ``spark.checkpoint.dir``; nothing is created yet.
 
-    Where the session names no such folder, as on a single machine, a temporary
-    one takes its place for the rest of the session.
+    Where a local session names no such folder, a temporary one takes its place
+    for the rest of the session; on a cluster that is a ``ValueError``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
