@@ -89,3 +89,8 @@ def test_odd_documents_have_no_personal_data(odd_docs, no_docs):
     assert hidden.columns == odd_docs.columns
     assert sorted((x.doc_id or 0, x.text or "") for x in hidden.collect()) == sorted((i or 0, text or "") for i, text in TEXTS)
     assert find_personal_data(no_docs).count() == 0
+
+
+def test_hiding_personal_data_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "write to a@b.org", "x", "y")], "doc_id long, text string, Pieces string, pieces_ string")
+    assert [tuple(x) for x in hide_personal_data(docs).collect()] == [(1, "write to <email>", "x", "y")]
