@@ -7,10 +7,10 @@ touches from the batch's first candidate of that key on, starting from the
 candidate emitted last before it, and logs what has changed: candidates that
 are emitted from now on, and earlier ones that no longer are.
 
-Candidates and changes are stored by the day they were drafted on.  A batch
-reads no day before its own first candidate but those within the cooldown, so
+Candidates and changes are stored by the week they were drafted in.  A batch
+reads no week before its own first candidate's but those within the cooldown, so
 its work doesn't grow with the stored history while rows come about in order;
-a late row costs the days since.  The result equals the batch replay whatever
+a late row costs the weeks since.  The result equals the batch replay whatever
 the arrival order.  A restarted query finds the stored tables again, and a
 batch that is run again replaces its own folders.
 """
@@ -23,17 +23,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse import config
 from storepulse.operators.alerts import MICROS_PER_HOUR, cooldown_replay
+from storepulse.plans.branches import stored
 
 CANDIDATE = "id long, row_key string, tier int, drafted_at timestamp"
-STORED = f"{CANDIDATE}, batch_id long, drafted_day int"
-CHANGES = f"{CANDIDATE}, emitted boolean, batch_id long, drafted_day int"
+STORED = f"{CANDIDATE}, batch_id long, drafted_week int"
+CHANGES = f"{CANDIDATE}, emitted boolean, batch_id long, drafted_week int"
 COLUMNS = ["id", "row_key", "tier", "drafted_at"]
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_WEEK = 7 * 24 * MICROS_PER_HOUR
 
 
-def _write_days(rows: DataFrame, path: str, batch_id: int) -> None:
-    day = F.floor(F.unix_micros("drafted_at") / MICROS_PER_DAY).cast("int")
-    rows.withColumn("drafted_day", day).write.mode("overwrite").partitionBy("drafted_day").parquet(f"{path}/batch_id={batch_id}")
+def _write_weeks(rows: DataFrame, path: str, batch_id: int) -> None:
+    week = F.floor(F.unix_micros("drafted_at") / MICROS_PER_WEEK).cast("int")
+    # A week has one file a batch.
+    rows.withColumn("drafted_week", week).repartition("drafted_week").write.mode("overwrite").partitionBy("drafted_week").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _newest(changes: DataFrame) -> DataFrame:
@@ -43,8 +45,8 @@ def _newest(changes: DataFrame) -> DataFrame:
 
 
 def stored_since(spark: SparkSession, path: str, schema: str, micros: int) -> DataFrame:
-    """Rows of a stored table from the day of ``micros`` on; earlier days' files are not read."""
-    return spark.read.schema(schema).parquet(path).where(F.col("drafted_day") >= micros // MICROS_PER_DAY)
+    """Rows of a stored table from the week of ``micros`` on; earlier weeks' files are not read."""
+    return spark.read.schema(schema).parquet(path).where(F.col("drafted_week") >= micros // MICROS_PER_WEEK)
 
 
 def cooldown_batch(spark: SparkSession, candidates_path: str, changes_path: str, hours: float = config.COOLDOWN_HOURS):
@@ -53,12 +55,12 @@ def cooldown_batch(spark: SparkSession, candidates_path: str, changes_path: str,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         usable = batch.select(*COLUMNS).where("row_key is not null and drafted_at is not null")
-        _write_days(usable, candidates_path, batch_id)
+        _write_weeks(usable, candidates_path, batch_id)
         arrived = spark.read.schema(STORED).parquet(candidates_path).where(F.col("batch_id") == batch_id)
-        touched = arrived.groupBy("row_key").agg(F.min("drafted_at").alias("since"))
+        touched = stored(arrived.groupBy("row_key").agg(F.min("drafted_at").alias("since")), "touched-keys")
         first = touched.agg(F.min(F.unix_micros("since"))).first()[0]
         if first is None:
-            _write_days(usable.withColumn("emitted", F.lit(True)), changes_path, batch_id)
+            _write_weeks(usable.withColumn("emitted", F.lit(True)), changes_path, batch_id)
             return
         follows = F.col("drafted_at") >= F.col("since")
         rows = stored_since(spark, candidates_path, STORED, first).where(F.col("batch_id") <= batch_id)
@@ -67,14 +69,15 @@ def cooldown_batch(spark: SparkSession, candidates_path: str, changes_path: str,
             before = spark.createDataFrame([], f"{CANDIDATE}, since timestamp")
         else:
             changes = stored_since(spark, changes_path, CHANGES, first - wait).where(F.col("batch_id") < batch_id)
-            before = _newest(changes.join(touched.select("row_key"), "row_key", "left_semi")).join(touched, "row_key")
+            before = stored(_newest(changes.join(touched.select("row_key"), "row_key", "left_semi")).join(touched, "row_key"), "emitted-before")
         # Of what was emitted before the batch's first candidate, only the last can suppress one.
         last = before.where(~follows).groupBy("row_key").agg(F.max_by(F.struct(*COLUMNS), F.struct("drafted_at", "id")).alias("row")).select("row.*")
-        replayed = cooldown_replay(rows.unionByName(last), hours).join(touched, "row_key").where(follows).select(*COLUMNS)
+        replayed = cooldown_replay(stored(rows.unionByName(last), "replayed-candidates"), hours)
+        replayed = stored(replayed.join(touched, "row_key").where(follows).select(*COLUMNS), "replayed")
         standing = before.where(follows).select(*COLUMNS)
         added = replayed.join(standing, "id", "left_anti").withColumn("emitted", F.lit(True))
         revoked = standing.join(replayed, "id", "left_anti").withColumn("emitted", F.lit(False))
-        _write_days(added.unionByName(revoked), changes_path, batch_id)
+        _write_weeks(added.unionByName(revoked), changes_path, batch_id)
 
     return run
 

@@ -55,9 +55,9 @@ def test_stream_cooldown_in_any_order_of_arrival_and_with_batches_without_keys(s
         _run(spark, base)
     got = sorted(r.id for r in emitted_candidates(spark, f"{base}/emitted").collect())
     assert got == sorted(r.id for r in cooldown_replay(_rows(spark, rows)).collect())
-    # The scan skips the folders of earlier days.
+    # The scan skips the folders of earlier weeks.
     plan = stored_since(spark, f"{base}/candidates", STORED, 0)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(drafted_day" in plan
+    assert "PartitionFilters: [isnotnull(drafted_week" in plan
 
 
 def _monitor(spark, base, t, parts):
