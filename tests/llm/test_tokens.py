@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from storepulse.llm import bpe, packing, token_files
 from storepulse.llm.configurations import pack_histogram
+from storepulse.llm.encoding import TextEncoder
 from storepulse.llm.shared import shared_folder, stored
 
 from .conftest import TEXTS
@@ -31,6 +32,16 @@ def test_token_files_give_back_every_text(spark, odd_docs, tokenizers_dir):
     assert found == sorted((i or 0, ids_of(path, text, [2])) for i, text in TEXTS)
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    encoder, seen = TextEncoder(path), []
+    encode_word = encoder.word
+    encoder.word = lambda word: seen.append(word) or encode_word(word)
+    text = "So Zanzibar, Zanzibar Zanzibar. Çédille! Çédille Zanzibar.\nÇédille, Zanzibar?\nÇédille  \n Zanzibar"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(path, text)
+    assert len(seen) == len(set(seen)) > 0
+
+
 def test_token_files_of_an_empty_table(spark, no_docs, tokenizers_dir):
     folder = shared_folder(spark, "tokens")
     token_files.write_token_files(no_docs, folder, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), end_id=2)
