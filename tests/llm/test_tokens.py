@@ -6,6 +6,7 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,36 @@ def test_a_word_is_encoded_once_whatever_marks_follow_it(tokenizers_dir):
     assert len(seen) == len(set(seen)) > 0
 
 
+def test_a_text_looks_each_distinct_piece_up_once(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    seen = []
+
+    class Watched(TextEncoder):
+        def __getitem__(self, piece):
+            seen.append(piece)
+            return super().__getitem__(piece)
+
+    text = "Over the hill, over the river, over the hill again.\n" * 50
+    assert np.frombuffer(Watched(path).encode(text), "<u4").tolist() == ids_of(path, text)
+    assert len(seen) == len(set(seen)) > 0
+
+
+#: Made up for the test: characters around which a tokenizer may cut a text or not.
+AROUND_CUTS = [
+    "a", "word", "é", "×", "ж", "Ω", "ʰ", "\u0345", "\u0301", "漢字", "😀", "1", "23", "²", "½", ",", ".", "_", "“", "·", "'", "'s", "'start", "<|endoftext|>",
+    " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\v", "\x00", "\x1c", "\x7f", "\x85", "\xa0", "\u2003", "\u200b", "\u3000",
+]
+
+
+def test_texts_of_odd_characters_match_the_library(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    library, random = Tokenizer.from_file(path), np.random.default_rng(1)
+    texts = [None, "", *("".join(random.choice(AROUND_CUTS, random.integers(1, 12))) for _ in range(5000)), "", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]).slice(1)
+    found = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(path).encode_all(batch, "text")]
+    assert found == [library.encode(x or "", add_special_tokens=False).ids for x in texts[1:]]
+
+
 def test_token_files_of_an_empty_table(spark, no_docs, tokenizers_dir):
     folder = shared_folder(spark, "tokens")
     token_files.write_token_files(no_docs, folder, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), end_id=2)
